@@ -1,0 +1,23 @@
+"""Cohort and activity jobs equal their reference SQL at sf0.01."""
+
+import pytest
+
+from omnilens.plans import cohorts
+from tests.compare import assert_same
+
+CASES = [
+    (cohorts.active_customers_query, cohorts.ACTIVE_CUSTOMERS_SQL),
+    (cohorts.active_ids_with_households_query, cohorts.ACTIVE_IDS_WITH_HOUSEHOLDS_SQL),
+    (cohorts.first_purchase_cohorts_query, cohorts.FIRST_PURCHASE_COHORTS_SQL),
+    (cohorts.cohort_second_purchase_query, cohorts.COHORT_SECOND_PURCHASE_SQL),
+    (cohorts.cohort_second_purchase_cumulative_query, cohorts.COHORT_SECOND_PURCHASE_CUMULATIVE_SQL),
+    (cohorts.cohort_second_purchase_line_grain_query, cohorts.COHORT_SECOND_PURCHASE_LINE_GRAIN_SQL),
+    (cohorts.cohort_retention_matrix_query, cohorts.COHORT_RETENTION_MATRIX_SQL),
+    (cohorts.quarterly_repeat_rate_query, cohorts.QUARTERLY_REPEAT_RATE_SQL),
+    (cohorts.quarterly_repeat_rate_unbounded_query, cohorts.QUARTERLY_REPEAT_RATE_UNBOUNDED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001) >= 0
