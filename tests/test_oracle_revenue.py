@@ -1,0 +1,27 @@
+"""Revenue and trend jobs equal their reference SQL at sf0.01."""
+
+import pytest
+
+from omnilens.plans import revenue as r
+from tests.compare import assert_same
+
+CASES = [
+    (r.pickup_never_above_query, r.PICKUP_NEVER_ABOVE_SQL),
+    (r.pickup_never_above_order_grain_query, r.PICKUP_NEVER_ABOVE_ORDER_GRAIN_SQL),
+    (r.cumulative_channel_revenue_query, r.CUMULATIVE_CHANNEL_REVENUE_SQL),
+    (r.cumulative_channel_revenue_calendar_order_query, r.CUMULATIVE_CHANNEL_REVENUE_CALENDAR_ORDER_SQL),
+    (r.vehicle_distribution_query, r.VEHICLE_DISTRIBUTION_SQL),
+    (r.vehicle_distribution_calendar_year_query, r.VEHICLE_DISTRIBUTION_CALENDAR_YEAR_SQL),
+    (r.rolling_spend_running_query, r.ROLLING_SPEND_RUNNING_SQL),
+    (r.rolling_spend_split_query, r.ROLLING_SPEND_SPLIT_SQL),
+    (r.daily_channel_trend_query, r.DAILY_CHANNEL_TREND_SQL),
+    (r.daily_channel_trend_union_query, r.DAILY_CHANNEL_TREND_UNION_SQL),
+    (r.daily_channel_trend_wide_query, r.DAILY_CHANNEL_TREND_WIDE_SQL),
+    (r.monthly_channel_kpis_query, r.MONTHLY_CHANNEL_KPIS_SQL),
+    (r.weekly_mdse_sales_query, r.WEEKLY_MDSE_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001) >= 0
