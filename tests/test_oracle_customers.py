@@ -1,0 +1,27 @@
+"""Customer-level jobs equal their reference SQL at sf0.01."""
+
+import pytest
+
+from omnilens.plans import customers as c
+from tests.compare import assert_same
+
+CASES = [
+    (c.tag_first_transaction_query, c.TAG_FIRST_TRANSACTION_SQL),
+    (c.tag_first_transaction_all_rows_query, c.TAG_FIRST_TRANSACTION_ALL_ROWS_SQL),
+    (c.rolling_new_repeat_query, c.ROLLING_NEW_REPEAT_SQL),
+    (c.single_order_label_query, c.SINGLE_ORDER_LABEL_SQL),
+    (c.spend_deciles_query, c.SPEND_DECILES_SQL),
+    (c.three_year_active_spend_query, c.THREE_YEAR_ACTIVE_SPEND_SQL),
+    (c.acquisition_vehicle_query, c.ACQUISITION_VEHICLE_SQL),
+    (c.average_basket_size_query, c.AVERAGE_BASKET_SIZE_SQL),
+    (c.platform_split_query, c.PLATFORM_SPLIT_SQL),
+    (c.customer_channel_split_query, c.CUSTOMER_CHANNEL_SPLIT_SQL),
+    (c.channel_overlap_query, c.CHANNEL_OVERLAP_SQL),
+    (c.new_customers_by_month_query, c.NEW_CUSTOMERS_BY_MONTH_SQL),
+    (c.customer_scorecard_query, c.CUSTOMER_SCORECARD_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
+def test_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001) >= 0
