@@ -1,0 +1,26 @@
+"""Store jobs and the store report loader equal their reference SQL at sf0.01."""
+
+import pytest
+
+from omnilens.plans import stores as s
+from omnilens.sources import store_report
+from tests.compare import assert_same
+
+CASES = [
+    (s.preferred_store_by_visits_query, s.PREFERRED_STORE_BY_VISITS_SQL),
+    (s.preferred_store_by_sales_query, s.PREFERRED_STORE_BY_SALES_SQL),
+    (s.preferred_store_share_query, s.PREFERRED_STORE_SHARE_SQL),
+    (s.preferred_store_share_per_customer_query, s.PREFERRED_STORE_SHARE_PER_CUSTOMER_SQL),
+    (s.store_status_report_query, s.STORE_STATUS_REPORT_SQL),
+    (s.store_status_households_query, s.STORE_STATUS_HOUSEHOLDS_SQL),
+    (s.tag_preferred_store_query, s.TAG_PREFERRED_STORE_SQL),
+    (s.store_scorecard_query, s.STORE_SCORECARD_SQL),
+    (s.snapshot_reconciliation_query, s.SNAPSHOT_RECONCILIATION_SQL),
+    (s.build_store_visits_query, s.BUILD_STORE_VISITS_SQL),
+    (store_report.load_store_report_query, store_report.LOAD_STORE_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
+def test_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001) >= 0
