@@ -1,0 +1,37 @@
+"""Product, churn, order-grain and data-quality jobs equal their reference SQL at sf0.01."""
+
+import pytest
+
+from omnilens.plans import churn as ch
+from omnilens.plans import orders as o
+from omnilens.plans import products as p
+from omnilens.plans import quality as q
+from tests.compare import assert_same
+
+CASES = [
+    (p.top_categories_query, p.TOP_CATEGORIES_SQL),
+    (p.bottom_categories_query, p.BOTTOM_CATEGORIES_SQL),
+    (p.mdse_order_list_query, p.MDSE_ORDER_LIST_SQL),
+    (p.mdse_order_count_query, p.MDSE_ORDER_COUNT_SQL),
+    (p.mdse_order_count_with_null_query, p.MDSE_ORDER_COUNT_WITH_NULL_SQL),
+    (p.subcat_share_of_top_query, p.SUBCAT_SHARE_OF_TOP_SQL),
+    (p.basket_affinity_query, p.BASKET_AFFINITY_SQL),
+    (p.cheapest_department_query, p.CHEAPEST_DEPARTMENT_SQL),
+    (ch.churn_rate_query, ch.CHURN_RATE_SQL),
+    (ch.inactive_customers_query, ch.INACTIVE_CUSTOMERS_SQL),
+    (ch.churned_baskets_query, ch.CHURNED_BASKETS_SQL),
+    (ch.orders_before_churn_query, ch.ORDERS_BEFORE_CHURN_SQL),
+    (ch.churn_by_order_number_query, ch.CHURN_BY_ORDER_NUMBER_SQL),
+    (ch.customers_to_date_query, ch.CUSTOMERS_TO_DATE_SQL),
+    (ch.churn_percent_query, ch.CHURN_PERCENT_SQL),
+    (ch.churn_percent_equal_date_query, ch.CHURN_PERCENT_EQUAL_DATE_SQL),
+    (o.build_orders_query, o.BUILD_ORDERS_SQL),
+    (q.txn_quality_report_query, q.TXN_QUALITY_REPORT_SQL),
+    (q.fiscal_calendar_check_query, q.FISCAL_CALENDAR_CHECK_SQL),
+    (q.base_consistency_check_query, q.BASE_CONSISTENCY_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
+def test_matches_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001) >= 0
