@@ -226,7 +226,9 @@ def basket_affinity(
 ) -> DataFrame:
     """Per store: top subcategory by units and the subcategories in at least
     ``min_rate`` of the baskets (distinct date and visit) that contain it."""
-    rows = _recent(txn, as_of, days).where(F.col("channel") == "STORE")
+    rows = _recent(txn, as_of, days).where(
+        (F.col("channel") == "STORE") & F.col("store_nbr").isNotNull()
+    )
     lines = distinct_lines(rows, ["store_nbr", "visit_date", "visit_nbr", "subcat", "qty"])
     per = lines.groupBy("store_nbr", "subcat").agg(F.sum("qty").alias("qty"))
     top = first_by(per, ["store_nbr"], [-F.col("qty"), F.col("subcat")], ["subcat"])
@@ -261,7 +263,7 @@ def basket_affinity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 BASKET_AFFINITY_SQL = """
 WITH l AS (
   SELECT DISTINCT line_id, store_nbr, visit_date, visit_nbr, subcat, qty FROM txn_lines
-  WHERE channel = 'STORE'
+  WHERE channel = 'STORE' AND store_nbr IS NOT NULL
     AND visit_date BETWEEN DATE '2018-03-31' - INTERVAL 90 DAY AND DATE '2018-03-31'),
 p AS (SELECT store_nbr, subcat, sum(qty) AS q FROM l GROUP BY ALL),
 t AS (SELECT store_nbr, subcat AS top_subcat FROM (

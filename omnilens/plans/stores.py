@@ -16,7 +16,8 @@ Jobs
 * ``build_store_visits``         - the snapshot lifted to one row per visit.
 
 A visit is a distinct (``visit_date``, ``visit_nbr``): the same number on two
-days is two visits.  One flagship store holds a large share of visits, so
+days is two visits.  Transaction lines without a store number cannot be
+attributed to a store and are left out of every store-level result.  One flagship store holds a large share of visits, so
 per-(customer, store) counts are hash aggregations keyed by the visit, and the
 preferred store is chosen with ``first_by`` (a struct ``min``), never with a
 window over the store's rows.  Store-level tables are bounded by the number
@@ -274,6 +275,7 @@ def tag_preferred_store(
     store_rows = txn.where(
         (F.col("channel") == "STORE")
         & F.col("individual_id").isNotNull()
+        & F.col("store_nbr").isNotNull()
         & cal.in_range("visit_date", start, end)
     )
     per = (
@@ -303,7 +305,7 @@ def tag_preferred_store_query(spark: SparkSession, tables_dir: str) -> DataFrame
 TAG_PREFERRED_STORE_SQL = """
 WITH v AS (
   SELECT DISTINCT individual_id, store_nbr, visit_date, visit_nbr FROM txn_lines
-  WHERE channel = 'STORE' AND individual_id IS NOT NULL
+  WHERE channel = 'STORE' AND individual_id IS NOT NULL AND store_nbr IS NOT NULL
     AND visit_date BETWEEN DATE '2018-03-31' - INTERVAL 365 DAY AND DATE '2018-03-31'),
 p AS (SELECT individual_id, store_nbr, count(*) AS n FROM v GROUP BY ALL),
 b AS (SELECT individual_id, arg_min(store_nbr, (-n, store_nbr)) AS preferred_store FROM p GROUP BY ALL),
@@ -317,7 +319,11 @@ SELECT l.*, b.preferred_store FROM l LEFT JOIN b USING (individual_id)
 
 def store_scorecard(txn: DataFrame, report_raw: DataFrame, fy: int = 2018) -> DataFrame:
     """One row per store with STORE lines in fiscal year ``fy``."""
-    rows = txn.where((F.col("channel") == "STORE") & (F.col("fiscal_year_nbr") == fy))
+    rows = txn.where(
+        (F.col("channel") == "STORE")
+        & (F.col("fiscal_year_nbr") == fy)
+        & F.col("store_nbr").isNotNull()
+    )
     lines = distinct_lines(rows, ["store_nbr", "qty", "total_auth_amount"])
     sums = lines.groupBy("store_nbr").agg(
         F.sum("qty").cast("bigint").alias("units"), F.sum("total_auth_amount").alias("sales")
@@ -372,7 +378,7 @@ def store_scorecard_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STORE_SCORECARD_SQL = """
 WITH r AS ({report}),
-t AS (SELECT * FROM txn_lines WHERE channel = 'STORE' AND fiscal_year_nbr = 2018),
+t AS (SELECT * FROM txn_lines WHERE channel = 'STORE' AND fiscal_year_nbr = 2018 AND store_nbr IS NOT NULL),
 l AS (SELECT DISTINCT line_id, store_nbr, qty, total_auth_amount FROM t),
 s AS (SELECT store_nbr, CAST(sum(qty) AS BIGINT) AS units, sum(total_auth_amount) AS sales FROM l GROUP BY ALL),
 v AS (SELECT store_nbr, count(DISTINCT (visit_date, visit_nbr)) AS visits,
@@ -401,7 +407,11 @@ def snapshot_reconciliation(
 ) -> DataFrame:
     """Visits and sales per (store, day) in the fact and in the snapshot, side by side."""
     start, end = cal.as_date(start), cal.as_date(end)
-    t_rows = txn.where((F.col("channel") == "STORE") & cal.in_range("visit_date", start, end))
+    t_rows = txn.where(
+        (F.col("channel") == "STORE")
+        & F.col("store_nbr").isNotNull()
+        & cal.in_range("visit_date", start, end)
+    )
     t_lines = distinct_lines(t_rows, ["store_nbr", "visit_date", "visit_nbr", "total_auth_amount"])
     fact = t_lines.groupBy("store_nbr", "visit_date").agg(
         F.count_distinct("visit_nbr").alias("txn_visits"),
@@ -435,7 +445,8 @@ def snapshot_reconciliation_query(spark: SparkSession, tables_dir: str) -> DataF
 SNAPSHOT_RECONCILIATION_SQL = """
 WITH t AS (
   SELECT DISTINCT line_id, store_nbr, visit_date, visit_nbr, total_auth_amount FROM txn_lines
-  WHERE channel = 'STORE' AND visit_date BETWEEN DATE '2016-07-01' AND DATE '2018-07-31'),
+  WHERE channel = 'STORE' AND store_nbr IS NOT NULL
+    AND visit_date BETWEEN DATE '2016-07-01' AND DATE '2018-07-31'),
 f AS (SELECT store_nbr, visit_date, count(DISTINCT visit_nbr) AS tv, sum(total_auth_amount) AS ts
       FROM t GROUP BY ALL),
 s AS (

@@ -145,7 +145,9 @@ def start_store_day_visits(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain visits, customers and sales per (store_nbr, visit_date) at ``root``."""
-    lines = txn_stream(spark, landing, files_per_batch).where(F.col("channel") == "STORE")
+    lines = txn_stream(spark, landing, files_per_batch).where(
+        (F.col("channel") == "STORE") & F.col("store_nbr").isNotNull()
+    )
     keys = [F.col("store_nbr"), F.col("visit_date")]
     sightings = _sightings(
         lines,
