@@ -12,6 +12,7 @@ concentrate the work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
@@ -30,3 +31,22 @@ def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 def distinct_scans(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``scan_id`` of the store visit snapshot."""
     return distinct_by(df, "scan_id", columns)
+
+
+def distinct_lines_within(df: DataFrame, group: list, columns: list[str]) -> DataFrame:
+    """Repeated lines removed inside fine-grained groups, with a single shuffle.
+
+    ``group`` are columns (or named expressions) of a small unit such as an
+    order, which holds a few dozen lines at most.  Rows are hash-partitioned
+    by the group once; both the de-duplication (group + ``line_id``) and any
+    later aggregation by the group reuse that partitioning, so the lines cross
+    the network once instead of twice.  Do not use it for coarse or skewed
+    groups (a channel, a month, a customer): one task would get them whole.
+    """
+    keyed = df.select(*group, "line_id", *columns)
+    names = [c for c in keyed.columns if c != "line_id"][: len(group)]
+    return (
+        keyed.repartition(*names)
+        .groupBy(*names, "line_id")
+        .agg(*[F.first(c).alias(c) for c in columns])
+    )

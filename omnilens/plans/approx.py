@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import cust_id, order_key
-from omnilens.operators import distinct_lines
+from omnilens.operators import distinct_lines, distinct_lines_within
 from omnilens.sources import tables
 
 # Relative standard deviation of the distinct-count sketch; 1 % keeps
@@ -50,12 +50,12 @@ def approx_order_count(txn: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
 
 def approx_median_basket_size(txn: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median units per order for each channel and fiscal year."""
-    lines = distinct_lines(
-        txn, ["channel", "fiscal_year_nbr", "visit_date", "group_order_nbr", "visit_nbr", "qty"]
+    lines = distinct_lines_within(
+        txn, ["channel", "fiscal_year_nbr", "visit_date", order_key().alias("ok")], ["qty"]
+    )
+    orders = lines.groupBy("channel", "fiscal_year_nbr", "visit_date", "ok").agg(
+        F.sum("qty").alias("units")
     )
-    orders = lines.groupBy(
-        "channel", "fiscal_year_nbr", "visit_date", order_key().alias("ok")
-    ).agg(F.sum("qty").alias("units"))
     return orders.groupBy("channel", "fiscal_year_nbr").agg(
         F.percentile_approx("units", 0.5, accuracy).cast("double").alias("median_units")
     )

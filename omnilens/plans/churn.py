@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import order_key
-from omnilens.operators import distinct_lines
+from omnilens.operators import distinct_lines_within
 from omnilens.sources import tables
 
 
@@ -106,8 +106,8 @@ def churned_baskets(
     """Units per order (all dates) of base customers inactive for ``days`` days."""
     inactive = _inactive(base, cal.as_date(as_of), days, channel).select("ugc_id")
     rows = txn.where(F.col("channel") == channel).join(inactive, "ugc_id", "left_semi")
-    lines = distinct_lines(rows, ["ugc_id", "group_order_nbr", "visit_nbr", "qty"])
-    return lines.groupBy("ugc_id", order_key().alias("order_key")).agg(
+    lines = distinct_lines_within(rows, ["ugc_id", order_key().alias("order_key")], ["qty"])
+    return lines.groupBy("ugc_id", "order_key").agg(
         F.sum("qty").cast("bigint").alias("basket_size")
     )
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import cust_id, order_key
-from omnilens.operators import distinct_lines, exact_ntile
+from omnilens.operators import distinct_lines, distinct_lines_within, exact_ntile
 from omnilens.sources import tables
 
 MONEY = "decimal(28,2)"
@@ -101,16 +101,23 @@ def tag_first_transaction_all_rows(
         txn,
         ["ugc_id", "visit_date", "group_order_nbr", "visit_nbr", "channel", "mdse_l0"],
     ).withColumn("order_key", order_key())
+    cols = ["line_id", "ugc_id", "visit_date", "order_key"]
+    # Store lines have no ugc_id: they cannot match and bypass the join, so
+    # they do not all meet in the one task that a null join key hashes to.
+    anonymous = lines.where(F.col("ugc_id").isNull()).select(
+        *cols, F.lit(0).alias("mdse_first_flag")
+    )
+    known = lines.where(F.col("ugc_id").isNotNull())
     on = (
-        (lines["ugc_id"] == first["f_ugc"])
-        & (lines["visit_date"] == first["f_date"])
-        & (lines["order_key"] == first["f_key"])
+        (known["ugc_id"] == first["f_ugc"])
+        & (known["visit_date"] == first["f_date"])
+        & (known["order_key"] == first["f_key"])
     )
-    tagged = lines.join(first, on, "left")
     flag = F.when(
         F.col("f_ugc").isNotNull() & (F.col("channel") == channel) & (F.col("mdse_l0") == mdse), 1
     ).otherwise(0)
-    return tagged.select("line_id", "ugc_id", "visit_date", "order_key", flag.alias("mdse_first_flag"))
+    tagged = known.join(first, on, "left").select(*cols, flag.alias("mdse_first_flag"))
+    return tagged.unionByName(anonymous)
 
 
 def tag_first_transaction_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,10 +410,10 @@ def average_basket_size(
         & F.col("service_id").isNotNull()
         & ~F.col("service_id").isin(*exclude)
     )
-    lines = distinct_lines(
-        rows, ["ugc_id", "service_id", "platform", "group_order_nbr", "visit_nbr", "qty"]
+    lines = distinct_lines_within(
+        rows, ["ugc_id", "service_id", "platform", order_key().alias("ok")], ["qty"]
     )
-    baskets = lines.groupBy("ugc_id", "service_id", "platform", order_key().alias("ok")).agg(
+    baskets = lines.groupBy("ugc_id", "service_id", "platform", "ok").agg(
         F.sum("qty").alias("basket_size")
     )
     return baskets.groupBy("ugc_id", "service_id", "platform").agg(

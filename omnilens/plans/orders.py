@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnilens.functions.keys import cust_id, order_key
-from omnilens.operators import distinct_lines
+from omnilens.operators import distinct_lines_within
 from omnilens.sources import tables
 
 
@@ -15,17 +15,16 @@ def build_orders(txn: DataFrame) -> DataFrame:
 
     ``order_key`` is the order number, or the visit number where it is null;
     store visits reuse numbers on other days, hence the date in the key.  The
-    key has at most a few dozen lines, so the aggregation is balanced even
-    for a customer or store with very many orders.
+    key has at most a few dozen lines, so the lines are shuffled once by it,
+    de-duplicated and summed in place; the work stays balanced even for a
+    customer or store with very many orders.
     """
-    lines = distinct_lines(
+    lines = distinct_lines_within(
         txn,
-        [
-            "channel", "visit_date", "group_order_nbr", "visit_nbr", "ugc_id",
-            "individual_id", "store_nbr", "qty", "total_auth_amount",
-        ],
+        ["channel", "visit_date", order_key().alias("order_key")],
+        ["ugc_id", "individual_id", "store_nbr", "qty", "total_auth_amount"],
     )
-    return lines.groupBy("channel", "visit_date", order_key().alias("order_key")).agg(
+    return lines.groupBy("channel", "visit_date", "order_key").agg(
         F.max(cust_id()).alias("cust_id"),
         F.max("store_nbr").alias("store_nbr"),
         F.count(F.lit(1)).alias("lines"),

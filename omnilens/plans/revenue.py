@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import cust_id, order_key
-from omnilens.operators import distinct_lines
+from omnilens.operators import distinct_lines, distinct_lines_within
 from omnilens.sources import tables
 
 MONEY = "decimal(28,2)"
@@ -74,10 +74,10 @@ def pickup_never_above(
     if grain == "line":
         amounts = rows.select("ugc_id", F.col("total_auth_amount").alias("amount"))
     elif grain == "order":
-        lines = distinct_lines(
-            rows, ["ugc_id", "visit_date", "group_order_nbr", "visit_nbr", "total_auth_amount"]
+        lines = distinct_lines_within(
+            rows, ["ugc_id", "visit_date", order_key().alias("ok")], ["total_auth_amount"]
         )
-        amounts = lines.groupBy("ugc_id", "visit_date", order_key().alias("ok")).agg(
+        amounts = lines.groupBy("ugc_id", "visit_date", "ok").agg(
             F.sum("total_auth_amount").alias("amount")
         )
     else:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
-from omnilens.operators import distinct_lines, distinct_scans, first_by
+from omnilens.operators import distinct_lines, distinct_scans, first_by, left_join_spread_nulls
 from omnilens.sources import tables
 from omnilens.sources.store_report import LOAD_STORE_REPORT_SQL, report_stores
 
@@ -269,7 +269,8 @@ def tag_preferred_store(
 
     The preference counts distinct STORE visits over the last ``days`` days,
     ties to the lowest store number.  Lines without ``individual_id`` (all
-    online lines) bypass the join instead of meeting in one null-key task.
+    online lines) are spread over the join by a salt instead of meeting in
+    the one task a null key hashes to.
     """
     start, end = cal.rolling_bounds(as_of, days)
     store_rows = txn.where(
@@ -287,15 +288,9 @@ def tag_preferred_store(
     pref = first_by(
         per, ["individual_id"], [-F.col("num_visits"), F.col("store_nbr")], ["store_nbr"]
     ).withColumnRenamed("store_nbr", "preferred_store")
-    lines = distinct_lines(txn)
     cols = [f.name for f in tables.TXN_LINES.fields]
-    known = lines.where(F.col("individual_id").isNotNull()).join(pref, "individual_id", "left")
-    unknown = lines.where(F.col("individual_id").isNull()).withColumn(
-        "preferred_store", F.lit(None).cast("int")
-    )
-    return known.select(*cols, "preferred_store").unionByName(
-        unknown.select(*cols, "preferred_store")
-    )
+    tagged = left_join_spread_nulls(distinct_lines(txn), pref, "individual_id", "line_id")
+    return tagged.select(*cols, "preferred_store")
 
 
 def tag_preferred_store_query(spark: SparkSession, tables_dir: str) -> DataFrame:
