@@ -45,35 +45,39 @@ def fiscal_mismatch() -> Column:
 def txn_quality_report(txn: DataFrame, as_of: str | dt.date = "2018-03-31") -> DataFrame:
     """One row per check (all nine, 0 when clean) with the number of rows hit.
 
-    One shuffle: lines are grouped by ``line_id`` (counting copies) and all
-    checks are conditional counts of a single aggregation.
+    Every check is evaluated on the raw rows as a 0/1 flag, so the one shuffle
+    (by ``line_id``, to count each line once) carries a few small integers
+    per row instead of the text columns; copies of a line are identical, so
+    the maximum flag of a line is its flag.
     """
     as_of = cal.as_date(as_of)
-    cols = [
-        "visit_date", "channel", "ugc_id", "individual_id", "group_order_nbr", "qty",
-        "fiscal_year_nbr", "wm_week_nbr", "cat", "subcat", "loaded_at",
-    ]
-    lines = txn.groupBy("line_id").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in cols]
-    )
     online = F.col("channel").isin("DOTCOM", "OG")
     untrimmed = F.col("cat").rlike(r"^\s|\s$") | F.col("subcat").rlike(r"^\s|\s$")
+    flags = {
+        "late_rows": F.datediff(utc_date(F.col("loaded_at")), F.col("visit_date")) > 1,
+        "null_customer": (online & F.col("ugc_id").isNull())
+        | ((F.col("channel") == "STORE") & F.col("individual_id").isNull()),
+        "null_order": online & F.col("group_order_nbr").isNull(),
+        "negative_qty": F.col("qty") < 0,
+        "zero_qty": F.col("qty") == 0,
+        "future_rows": F.col("visit_date") > F.lit(as_of),
+        "fiscal_mismatch": fiscal_mismatch(),
+        "untrimmed_text": untrimmed,
+    }
+    marked = txn.select(
+        "line_id", *[F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in flags.items()]
+    )
+    lines = marked.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.max(n).alias(n) for n in flags]
+    )
     counts = lines.agg(
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-        F.count_if(F.datediff(utc_date(F.col("loaded_at")), F.col("visit_date")) > 1).alias("late_rows"),
-        F.count_if(
-            (online & F.col("ugc_id").isNull())
-            | ((F.col("channel") == "STORE") & F.col("individual_id").isNull())
-        ).alias("null_customer"),
-        F.count_if(online & F.col("group_order_nbr").isNull()).alias("null_order"),
-        F.count_if(F.col("qty") < 0).alias("negative_qty"),
-        F.count_if(F.col("qty") == 0).alias("zero_qty"),
-        F.count_if(F.col("visit_date") > F.lit(as_of)).alias("future_rows"),
-        F.count_if(fiscal_mismatch()).alias("fiscal_mismatch"),
-        F.count_if(untrimmed).alias("untrimmed_text"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"), *[F.sum(n).alias(n) for n in flags]
     )
     pairs = F.array(
-        *[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows")) for c in CHECKS]
+        *[
+            F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows"))
+            for c in CHECKS
+        ]
     )
     return counts.select(F.explode(pairs).alias("p")).select("p.check", "p.rows")
 
