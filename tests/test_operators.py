@@ -54,3 +54,47 @@ def test_first_by_breaks_ties_by_order(spark):
     df = spark.createDataFrame(rows, "k int, store int, visits int, tag string")
     got = first_by(df, ["k"], [-F.col("visits"), F.col("store")], ["store", "tag"])
     assert sorted(map(tuple, got.collect())) == [(1, 3, "y"), (2, 2, "v")]
+
+
+def test_distinct_lines_within_equals_plain_dedup(spark):
+    from omnilens.operators import distinct_lines, distinct_lines_within
+
+    rng = random.Random(5)
+    rows = []
+    for line in range(400):
+        order = line // 7
+        row = (line, order % 13, order, rng.randint(-2, 9))
+        rows.extend([row] * rng.choice([1, 1, 1, 2, 3]))
+    df = spark.createDataFrame(rows, "line_id long, ugc_id long, ok long, qty int")
+    a = distinct_lines_within(df, ["ugc_id", "ok"], ["qty"]).groupBy("ugc_id", "ok").agg(F.sum("qty").alias("q"))
+    b = distinct_lines(df).groupBy("ugc_id", "ok").agg(F.sum("qty").alias("q"))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_left_join_spread_nulls_equals_left_join(spark):
+    from omnilens.operators import left_join_spread_nulls
+
+    left = spark.createDataFrame(
+        [(i, None if i % 3 else i % 5) for i in range(60)], "line_id long, k long"
+    )
+    right = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (7, "z")], "k long, v string")
+    got = left_join_spread_nulls(left, right, "k", "line_id", buckets=7)
+    want = left.join(right, "k", "left").select("line_id", "k", "v")
+    assert sorted(map(tuple, got.select("line_id", "k", "v").collect()), key=str) == sorted(
+        map(tuple, want.collect()), key=str
+    )
+
+
+def test_customer_sample_keeps_whole_customers(spark):
+    from omnilens.operators import customer_sample
+
+    df = spark.createDataFrame(
+        [(i % 200 if i % 11 else None, i) for i in range(2000)], "ugc_id long, line_id long"
+    )
+    sample = customer_sample(df, 10)
+    chosen = {r.ugc_id for r in sample.select("ugc_id").distinct().collect()}
+    assert 0 < len(chosen) < 200
+    kept = sample.groupBy("ugc_id").count().collect()
+    full = dict(df.groupBy("ugc_id").count().collect())
+    assert all(full[r.ugc_id] == r["count"] for r in kept)
+    assert {r.ugc_id for r in customer_sample(df, 10).select("ugc_id").distinct().collect()} == chosen
