@@ -54,3 +54,39 @@ def test_upsert_twice_changes_nothing(spark, sf0001):
     two = cb.upsert_customer_base(spark, root, txn)
     assert sorted(map(tuple, two.collect())) == rows_one
     assert one.where(F.col("fp_dt") > F.col("lp_dt")).count() == 0
+
+
+def test_store_report_reload_replaces(spark, sf0001):
+    from omnilens.sources import store_report
+
+    target = tempfile.mkdtemp(prefix="report-")
+    raw = tables.store_report_raw(spark, sf0001)
+    first = store_report.load_store_report(spark, raw, target).count()
+    again = store_report.load_store_report(spark, raw, target)
+    assert again.count() == first == again.select("store_nbr").distinct().count()
+
+
+def test_partitioned_copy_keeps_other_partitions(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="partitioned-") + "/copy"
+    txn = tables.txn_lines(spark, sf0001)
+    early = partitioned.write_store_partitioned(spark, txn, target, as_of="2017-03-31")
+    early_keys = {(r.wm_week_nbr, r.mdse_l0): r.rows for r in early.collect()}
+    late = partitioned.write_store_partitioned(spark, txn, target, as_of="2018-03-31")
+    late_keys = {(r.wm_week_nbr, r.mdse_l0) for r in late.collect()}
+    table = spark.read.parquet(target)
+    kept = table.groupBy("wm_week_nbr", "mdse_l0").count().collect()
+    for r in kept:
+        key = (r.wm_week_nbr, r.mdse_l0)
+        if key not in late_keys:
+            assert r["count"] == early_keys[key]
+
+
+def test_upsert_respects_loaded_until(spark, sf0001):
+    txn = tables.txn_lines(spark, sf0001)
+    base = tables.channel_base(spark, sf0001)
+    cut = "2016-06-30 00:00:00"
+    merged = cb.merge_customer_base(base, txn, loaded_until=cut)
+    early = txn.where(F.col("loaded_at") <= F.lit(cut).cast("timestamp"))
+    expected = cb.merge_customer_base(base, early)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, expected.collect()))
+    assert merged.count() >= base.count()
