@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from omnilens.functions import calendar as cal
 from omnilens.sources import tables
 
 _next_id = [1000]
@@ -83,4 +82,4 @@ def report_raw(spark, lines: list[str]):
     )
 
 
-__all__ = ["txn", "scans", "base", "report_raw", "cal"]
+__all__ = ["txn", "scans", "base", "report_raw"]
