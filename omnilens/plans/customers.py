@@ -17,6 +17,10 @@ Jobs
 * ``channel_overlap``           - base customers in DOTCOM only, OG only or both.
 * ``new_customers_by_month``    - new base customers per fiscal month.
 * ``customer_scorecard``        - one summary row per online customer.
+* ``channel_migration``         - online channel mix last fiscal year versus
+  this one, customers per cell.
+* ``customer_lifetime_value``   - projected twelve-month spend from order rate
+  and average order value.
 
 Skew: one online account can hold a large share of all lines.  "First order
 of a customer" is a ``min`` over a struct inside a hash aggregation, and
@@ -30,7 +34,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
@@ -649,3 +653,165 @@ SELECT ugc_id, min(visit_date) AS first_order_date, max(visit_date) AS last_orde
        CASE WHEN date_diff('day', max(visit_date), DATE '2018-03-31') >= 365 THEN 1 ELSE 0 END AS churned
 FROM l GROUP BY ugc_id
 """
+
+
+# ------------------------------------------------------ channel migration
+
+
+def _channel_mix(dotcom: Column, og: Column) -> Column:
+    return (
+        F.when((dotcom == 1) & (og == 1), "BOTH")
+        .when(dotcom == 1, "DOTCOM")
+        .when(og == 1, "OG")
+        .otherwise("NONE")
+    )
+
+
+def channel_migration(txn: DataFrame, fy: int = 2018) -> DataFrame:
+    """Online customers by the channels they used in ``fy - 1`` and in ``fy``.
+
+    Each customer active online in either year falls in one cell of a 4 x 4
+    matrix: ``DOTCOM``, ``OG``, ``BOTH`` or ``NONE`` (no online order that
+    year) last year, the same this year.  ``share_of_from`` is the cell's
+    share of its origin row, so the row ``DOTCOM`` reads "of last year's
+    DOTCOM-only customers, this share moved to ...".  Store visits are not
+    part of the mix: store customers carry a different id, so a store visit
+    cannot be matched to an online account.
+
+    One hash aggregation per customer (map-side partial aggregation keeps a
+    heavy account to one buffer per task) and a second one over at most 16
+    cells.
+    """
+    rows = txn.where(
+        F.col("fiscal_year_nbr").isin(fy - 1, fy)
+        & F.col("channel").isin("DOTCOM", "OG")
+        & F.col("ugc_id").isNotNull()
+    )
+
+    def used(year: int, channel: str) -> Column:
+        hit = (F.col("fiscal_year_nbr") == year) & (F.col("channel") == channel)
+        return F.max(hit.cast("int"))
+
+    per = rows.groupBy("ugc_id").agg(
+        used(fy - 1, "DOTCOM").alias("d0"),
+        used(fy - 1, "OG").alias("o0"),
+        used(fy, "DOTCOM").alias("d1"),
+        used(fy, "OG").alias("o1"),
+    )
+    cells = per.groupBy(
+        _channel_mix(F.col("d0"), F.col("o0")).alias("from_channels"),
+        _channel_mix(F.col("d1"), F.col("o1")).alias("to_channels"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    origin = Window.partitionBy("from_channels")
+    return cells.select(
+        F.lit(fy - 1).alias("from_fiscal_year"),
+        "from_channels",
+        F.lit(fy).alias("to_fiscal_year"),
+        "to_channels",
+        "customers",
+        (F.col("customers") / F.sum("customers").over(origin)).alias("share_of_from"),
+    )
+
+
+def channel_migration_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_migration(tables.txn_lines(spark, tables_dir))
+
+
+CHANNEL_MIGRATION_SQL = """
+WITH per AS (
+  SELECT ugc_id,
+         max(CASE WHEN fiscal_year_nbr = 2017 AND channel = 'DOTCOM' THEN 1 ELSE 0 END) AS d0,
+         max(CASE WHEN fiscal_year_nbr = 2017 AND channel = 'OG' THEN 1 ELSE 0 END) AS o0,
+         max(CASE WHEN fiscal_year_nbr = 2018 AND channel = 'DOTCOM' THEN 1 ELSE 0 END) AS d1,
+         max(CASE WHEN fiscal_year_nbr = 2018 AND channel = 'OG' THEN 1 ELSE 0 END) AS o1
+  FROM txn_lines
+  WHERE fiscal_year_nbr IN (2017, 2018) AND channel IN ('DOTCOM', 'OG') AND ugc_id IS NOT NULL
+  GROUP BY ugc_id),
+cells AS (
+  SELECT CASE WHEN d0 = 1 AND o0 = 1 THEN 'BOTH' WHEN d0 = 1 THEN 'DOTCOM' WHEN o0 = 1 THEN 'OG' ELSE 'NONE' END AS from_channels,
+         CASE WHEN d1 = 1 AND o1 = 1 THEN 'BOTH' WHEN d1 = 1 THEN 'DOTCOM' WHEN o1 = 1 THEN 'OG' ELSE 'NONE' END AS to_channels,
+         count(*) AS customers
+  FROM per GROUP BY ALL)
+SELECT 2017 AS from_fiscal_year, from_channels, 2018 AS to_fiscal_year, to_channels, customers,
+       customers / sum(customers) OVER (PARTITION BY from_channels) AS share_of_from
+FROM cells
+"""
+
+
+# ------------------------------------------------------- lifetime value
+
+
+def customer_lifetime_value(
+    txn: DataFrame,
+    as_of: str | dt.date = "2018-03-31",
+    channel: str = "DOTCOM",
+    min_days: int = 90,
+) -> DataFrame:
+    """Projected spend of the next twelve months for each recently active customer.
+
+    For every customer with an order in the last twelve months (``as_of - 365
+    .. as_of``): orders and spend in that window, the average order value, and
+    an annual order rate.  The rate counts the window's orders over the days
+    the customer has been observed - from the first order ever to ``as_of``,
+    at most 365 and at least ``min_days`` so a customer first seen last week
+    is not extrapolated from a handful of days.  The projection is average
+    order value times annual order rate; for customers known for a full year
+    it equals their last twelve months' spend.
+
+    Lines are de-duplicated on ``line_id`` before the sums; orders are distinct
+    (date, order key).  A single hash aggregation per customer.
+    """
+    as_of = cal.as_date(as_of)
+    rows = txn.where(
+        (F.col("channel") == channel)
+        & F.col("ugc_id").isNotNull()
+        & (F.col("visit_date") <= F.lit(as_of))
+    )
+    lines = distinct_lines(
+        rows, ["ugc_id", "visit_date", "group_order_nbr", "visit_nbr", "total_auth_amount"]
+    )
+    recent = cal.days_before("visit_date", as_of) <= 365
+    per = lines.groupBy("ugc_id").agg(
+        F.min("visit_date").alias("first_order_date"),
+        F.count_distinct(F.when(recent, F.col("visit_date")), order_key()).alias("orders_12m"),
+        F.sum(F.when(recent, F.col("total_auth_amount"))).cast(MONEY).alias("spend_12m"),
+    ).where(F.col("orders_12m") > 0)
+    observed = F.least(
+        F.lit(365), F.greatest(F.lit(min_days), cal.days_before("first_order_date", as_of) + 1)
+    )
+    aov = F.col("spend_12m").cast("double") / F.col("orders_12m")
+    rate = F.col("orders_12m") * 365.0 / observed
+    return per.select(
+        "ugc_id",
+        "first_order_date",
+        "orders_12m",
+        "spend_12m",
+        aov.alias("avg_order_value"),
+        rate.alias("annual_order_rate"),
+        (aov * rate).alias("projected_12m_spend"),
+    )
+
+
+def customer_lifetime_value_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_lifetime_value(tables.txn_lines(spark, tables_dir))
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+WITH l AS (
+  SELECT DISTINCT line_id, ugc_id, visit_date, coalesce(group_order_nbr, visit_nbr) AS ok,
+         total_auth_amount, date_diff('day', visit_date, DATE '2018-03-31') AS d
+  FROM txn_lines
+  WHERE channel = 'DOTCOM' AND ugc_id IS NOT NULL AND visit_date <= DATE '2018-03-31'),
+per AS (
+  SELECT ugc_id, min(visit_date) AS first_order_date,
+         count(DISTINCT (visit_date, ok)) FILTER (WHERE d <= 365) AS orders_12m,
+         CAST(sum(total_auth_amount) FILTER (WHERE d <= 365) AS DECIMAL(28,2)) AS spend_12m
+  FROM l GROUP BY ugc_id HAVING count(*) FILTER (WHERE d <= 365) > 0),
+r AS (
+  SELECT *, CAST(spend_12m AS DOUBLE) / orders_12m AS aov,
+         orders_12m * 365.0 / least(365, greatest(90, date_diff('day', first_order_date, DATE '2018-03-31') + 1)) AS rate
+  FROM per)
+SELECT ugc_id, first_order_date, orders_12m, spend_12m, aov AS avg_order_value,
+       rate AS annual_order_rate, aov * rate AS projected_12m_spend
+FROM r
+"""

@@ -4,6 +4,8 @@ Jobs
 ----
 * ``pickup_never_above``          - pickup customers whose pickups never exceeded
   a dollar threshold (judged per line, or per order total).
+* ``pickup_adoption``             - first pickup orders per fiscal month, and how
+  many of those customers had ordered with another service before.
 * ``cumulative_channel_revenue``  - running revenue through a fiscal year, per
   channel, in fiscal order (or calendar order as first written).
 * ``vehicle_distribution``        - sales and units per marketing vehicle for the
@@ -131,6 +133,74 @@ FROM m
 """
 
 
+def pickup_adoption(
+    txn: DataFrame,
+    fy: int = 2018,
+    pickup_services: tuple[int, ...] = (8, 11),
+    channel: str = "DOTCOM",
+) -> DataFrame:
+    """Customers whose first pickup order fell in each fiscal month of ``fy``.
+
+    A customer adopts pickup on the date of their first order with a pickup
+    service (store pickup or ship-to-store) over the whole history up to the
+    end of ``fy``.  ``converted`` counts adopters who had ordered with another
+    known service on an earlier date (a same-day order does not count as
+    earlier); ``converted_share`` is their share of the month's adopters.
+    Orders without a service id say nothing about the service and are left out.
+
+    One hash aggregation per customer with two conditional minimums; a heavy
+    account costs one partial buffer per task.
+    """
+    start, end = cal.fiscal_year_bounds(fy)
+    rows = txn.where(
+        (F.col("channel") == channel)
+        & F.col("ugc_id").isNotNull()
+        & F.col("service_id").isNotNull()
+        & (F.col("visit_date") <= F.lit(end))
+    )
+    pickup = F.col("service_id").isin(*pickup_services)
+    per = rows.groupBy("ugc_id").agg(
+        F.min(F.when(pickup, F.col("visit_date"))).alias("first_pickup"),
+        F.min(F.when(~pickup, F.col("visit_date"))).alias("first_other"),
+    )
+    adopters = per.where(cal.in_range("first_pickup", start, end))
+    return (
+        adopters.groupBy(cal.fiscal_month("first_pickup").alias("fiscal_month"))
+        .agg(
+            F.count(F.lit(1)).alias("adopters"),
+            F.count_if(F.col("first_other") < F.col("first_pickup")).alias("converted"),
+        )
+        .select(
+            F.lit(fy).alias("fiscal_year"),
+            "fiscal_month",
+            "adopters",
+            "converted",
+            (F.col("converted") / F.col("adopters")).alias("converted_share"),
+        )
+    )
+
+
+def pickup_adoption_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pickup_adoption(tables.txn_lines(spark, tables_dir))
+
+
+PICKUP_ADOPTION_SQL = """
+WITH per AS (
+  SELECT ugc_id,
+         min(visit_date) FILTER (WHERE service_id IN (8, 11)) AS first_pickup,
+         min(visit_date) FILTER (WHERE service_id NOT IN (8, 11)) AS first_other
+  FROM txn_lines
+  WHERE channel = 'DOTCOM' AND ugc_id IS NOT NULL AND service_id IS NOT NULL
+    AND visit_date <= DATE '2018-01-31'
+  GROUP BY ugc_id)
+SELECT 2018 AS fiscal_year, (month(first_pickup) + 10) % 12 + 1 AS fiscal_month,
+       count(*) AS adopters, count(*) FILTER (WHERE first_other < first_pickup) AS converted,
+       count(*) FILTER (WHERE first_other < first_pickup) / count(*) AS converted_share
+FROM per WHERE first_pickup BETWEEN DATE '2017-02-01' AND DATE '2018-01-31'
+GROUP BY ALL
+"""
+
+
 # ------------------------------------------------------- cumulative revenue
 
 

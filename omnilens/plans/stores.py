@@ -14,6 +14,8 @@ Jobs
 * ``snapshot_reconciliation``    - visits and sales per store and day in the
   transaction fact versus the visit snapshot.
 * ``build_store_visits``         - the snapshot lifted to one row per visit.
+* ``store_visit_frequency``      - distribution of days between a customer's
+  consecutive visits to the same store.
 
 A visit is a distinct (``visit_date``, ``visit_nbr``): the same number on two
 days is two visits.  Transaction lines without a store number cannot be
@@ -481,3 +483,69 @@ SELECT visit_date, visit_nbr, max(store_nbr) AS store_nbr,
        count(*) AS items, sum(retail_price) AS sales
 FROM s GROUP BY ALL
 """
+
+
+# --------------------------------------------------------- visit frequency
+
+
+def store_visit_frequency(txn: DataFrame, fy: int = 2018) -> DataFrame:
+    """How many days pass between a customer's consecutive visits to a store.
+
+    Within ``fy``, each (store customer, store) pair's visit days are put in
+    order and every pair of consecutive days gives one gap.  The result is the
+    distribution of gaps over all pairs: ``days_between``, the number of
+    ``gaps`` of that length, their ``share`` and the ``cumulative_share`` up to
+    that length.  Several visits on one day are one visit day; lines without a
+    customer or store are left out.
+
+    One shuffle: the pair's distinct visit days are gathered by a hash
+    aggregation with map-side combining (``collect_set``), which holds at most
+    the 366 days of a fiscal year however often the customer shops, then
+    ordered and differenced as an array.  The gap histogram has at most 365
+    rows, so its running share is computed over one small partition.
+    """
+    start, end = cal.fiscal_year_bounds(fy)
+    rows = txn.where(
+        (F.col("channel") == "STORE")
+        & cal.in_range("visit_date", start, end)
+        & F.col("individual_id").isNotNull()
+        & F.col("store_nbr").isNotNull()
+    )
+    per_pair = rows.groupBy("individual_id", "store_nbr").agg(
+        F.array_sort(F.collect_set("visit_date")).alias("days")
+    )
+    steps = F.transform(
+        F.sequence(F.lit(2), F.size("days")),
+        lambda i: F.datediff(F.element_at("days", i), F.element_at("days", i - 1)),
+    )
+    gaps = per_pair.where(F.size("days") >= 2).select(F.explode(steps).alias("days_between"))
+    hist = gaps.groupBy("days_between").agg(F.count(F.lit(1)).alias("gaps"))
+    total = Window.partitionBy()
+    running = Window.orderBy("days_between").rowsBetween(Window.unboundedPreceding, 0)
+    return hist.select(
+        "days_between",
+        "gaps",
+        (F.col("gaps") / F.sum("gaps").over(total)).alias("share"),
+        (F.sum("gaps").over(running) / F.sum("gaps").over(total)).alias("cumulative_share"),
+    )
+
+
+def store_visit_frequency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_visit_frequency(tables.txn_lines(spark, tables_dir))
+
+
+STORE_VISIT_FREQUENCY_SQL = """
+WITH d AS (
+  SELECT DISTINCT individual_id, store_nbr, visit_date FROM txn_lines
+  WHERE channel = 'STORE' AND visit_date BETWEEN DATE '2017-02-01' AND DATE '2018-01-31'
+    AND individual_id IS NOT NULL AND store_nbr IS NOT NULL),
+g AS (
+  SELECT date_diff('day', lag(visit_date) OVER (PARTITION BY individual_id, store_nbr ORDER BY visit_date),
+                   visit_date) AS days_between
+  FROM d),
+h AS (SELECT days_between, count(*) AS gaps FROM g WHERE days_between IS NOT NULL GROUP BY days_between)
+SELECT days_between, gaps, gaps / sum(gaps) OVER () AS share,
+       sum(gaps) OVER (ORDER BY days_between ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(gaps) OVER () AS cumulative_share
+FROM h
+"""

@@ -44,6 +44,7 @@ CASES = [
     (r.daily_channel_trend_wide_query, r.DAILY_CHANNEL_TREND_WIDE_SQL),
     (r.monthly_channel_kpis_query, r.MONTHLY_CHANNEL_KPIS_SQL),
     (r.weekly_mdse_sales_query, r.WEEKLY_MDSE_SALES_SQL),
+    (r.pickup_adoption_query, r.PICKUP_ADOPTION_SQL),
     (cu.tag_first_transaction_query, cu.TAG_FIRST_TRANSACTION_SQL),
     (cu.tag_first_transaction_all_rows_query, cu.TAG_FIRST_TRANSACTION_ALL_ROWS_SQL),
     (cu.rolling_new_repeat_query, cu.ROLLING_NEW_REPEAT_SQL),
@@ -57,6 +58,8 @@ CASES = [
     (cu.channel_overlap_query, cu.CHANNEL_OVERLAP_SQL),
     (cu.new_customers_by_month_query, cu.NEW_CUSTOMERS_BY_MONTH_SQL),
     (cu.customer_scorecard_query, cu.CUSTOMER_SCORECARD_SQL),
+    (cu.channel_migration_query, cu.CHANNEL_MIGRATION_SQL),
+    (cu.customer_lifetime_value_query, cu.CUSTOMER_LIFETIME_VALUE_SQL),
     (s.preferred_store_by_visits_query, s.PREFERRED_STORE_BY_VISITS_SQL),
     (s.preferred_store_by_sales_query, s.PREFERRED_STORE_BY_SALES_SQL),
     (s.preferred_store_share_query, s.PREFERRED_STORE_SHARE_SQL),
@@ -67,6 +70,7 @@ CASES = [
     (s.store_scorecard_query, s.STORE_SCORECARD_SQL),
     (s.snapshot_reconciliation_query, s.SNAPSHOT_RECONCILIATION_SQL),
     (s.build_store_visits_query, s.BUILD_STORE_VISITS_SQL),
+    (s.store_visit_frequency_query, s.STORE_VISIT_FREQUENCY_SQL),
     (store_report.load_store_report_query, store_report.LOAD_STORE_REPORT_SQL),
     (p.top_categories_query, p.TOP_CATEGORIES_SQL),
     (p.bottom_categories_query, p.BOTTOM_CATEGORIES_SQL),
