@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,13 +80,17 @@ def with_positions(
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(c) for c in by] + list(order)
-    ranged = (
+    numbered = (
         df.repartitionByRange(n_parts, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Writing the checkpoint reads the persisted partitions instead of
+    # sorting them again; afterwards only the checkpoint files are used.
+    ranged = numbered.checkpoint(eager=True)
+    numbered.unpersist()
     blocks = ranged.groupBy("_part", *by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
     )

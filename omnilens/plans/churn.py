@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import order_key
-from omnilens.operators import distinct_lines_within
+from omnilens.operators import distinct_lines_within, with_positions
 from omnilens.sources import tables
 
 
@@ -248,20 +248,18 @@ FROM channel_base WHERE channel = 'DOTCOM' GROUP BY fp_dt
 
 
 def _running_per_number(events: DataFrame) -> DataFrame:
-    """Add ``running``: events of the same txn_number up to this one by (date, ugc_id)."""
-    per_day = events.groupBy("txn_number", "visit_date").agg(F.count(F.lit(1)).alias("k"))
-    # One row per order number and day: bounded by numbers x calendar days.
-    before = Window.partitionBy("txn_number").orderBy("visit_date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_day = per_day.select(
-        "txn_number", "visit_date", F.coalesce(F.sum("k").over(before), F.lit(0)).alias("before")
-    )
-    in_day = Window.partitionBy("txn_number", "visit_date").orderBy("ugc_id")
-    ranked = events.withColumn("pos", F.row_number().over(in_day))
-    return ranked.join(F.broadcast(per_day), ["txn_number", "visit_date"]).withColumn(
-        "running", F.col("before") + F.col("pos")
+    """Add ``running``: events of the same txn_number up to this one by (date, ugc_id).
+
+    Order numbers 1-3 hold most churn events and a single day can hold many
+    of them, so neither a window per order number nor one per (number, day)
+    is balanced.  ``with_positions`` range-partitions on (number, date,
+    customer) and spreads any group over all tasks; (ugc_id, txn_number) is
+    unique, so the order is total.
+    """
+    ranked = with_positions(
+        events, ["txn_number"], [F.col("visit_date"), F.col("ugc_id")], "_pos"
     )
+    return ranked.withColumn("running", F.col("_pos") + 1).drop("_pos")
 
 
 def churn_percent(
@@ -294,9 +292,12 @@ def churn_percent(
         )
     if denominator != "as_of":
         raise ValueError("denominator must be 'as_of' or 'equal_date'")
+    # Positions first: the ranked events are materialised once and also give
+    # the event days, so the transactions are read a single time.
+    ranked = _running_per_number(events)
     # As-of lookup over day tables: union event days with first-purchase days
     # and carry the running customer count forward in date order.
-    event_days = events.select("visit_date").distinct().select(
+    event_days = ranked.select("visit_date").distinct().select(
         F.col("visit_date").alias("d"), F.lit(None).cast("bigint").alias("c"), F.lit(1).alias("e")
     )
     base_days = to_date.select(
@@ -311,7 +312,8 @@ def churn_percent(
     lookup = carried.where(F.col("e") == 1).select(
         F.col("d").alias("visit_date"), "denominator"
     )
-    ranked = _running_per_number(events).join(F.broadcast(lookup), "visit_date")
+    # One row per calendar day with an event: bounded by the calendar.
+    ranked = ranked.join(F.broadcast(lookup), "visit_date")
     return ranked.select(
         "txn_number",
         "visit_date",

@@ -104,6 +104,25 @@ def test_churn_percent_denominator_is_as_of(spark):
     assert collect(equal, "ugc_id", "churn_percent") == [(1, 1.0)]
 
 
+def test_churn_running_count_over_one_crowded_day(spark):
+    # Most customers churn after an order on the same day; the running count
+    # inside an order number must still follow (date, customer) exactly.
+    crowded = [{"ugc_id": u, "visit_date": "2016-01-05", "group_order_nbr": u} for u in range(400, 0, -1)]
+    others = [{"ugc_id": u, "visit_date": "2016-01-04", "group_order_nbr": 1000 + u} for u in (1000, 1001)]
+    late = [{"ugc_id": 2000, "visit_date": "2016-01-06", "group_order_nbr": 3000}]
+    # Customer 7 ordered before, so its crowded-day order is its second.
+    earlier = [{"ugc_id": 7, "visit_date": "2015-06-01", "group_order_nbr": 8}]
+    t = R.txn(spark, crowded + others + late + earlier)
+    b = R.base(spark, [(1, "DOTCOM", "2015-01-01", "2015-01-01")])
+    out = churn.churn_percent(t, b, as_of="2018-03-31")
+    got = {(r.txn_number, r.ugc_id): r.churn_percent for r in out.collect()}
+    firsts = [(d, u) for u, d in [(1000, "2016-01-04"), (1001, "2016-01-04"), (2000, "2016-01-06")]]
+    firsts += [("2016-01-05", u) for u in range(1, 401) if u != 7]
+    expected = {(1, u): float(i + 1) for i, (_, u) in enumerate(sorted(firsts))}
+    expected[(2, 7)] = 1.0
+    assert got == expected
+
+
 def test_store_ties_and_repeated_visit_numbers(spark):
     s = R.scans(spark, [
         {"store_nbr": 7, "visit_date": "2017-03-01", "visit_nbr": 1, "retail_price": "1.00"},
