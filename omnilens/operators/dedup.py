@@ -3,16 +3,18 @@
 Raw transaction lines and scans may arrive more than once; rows that share
 their id are complete copies.  Jobs that sum amounts or quantities therefore
 de-duplicate on the id *after* filtering and projecting, so the shuffle moves
-only the narrow rows a job needs.  The de-duplication is a hash aggregation on
-the id: map-side partial aggregation removes copies inside a task before the
-shuffle, and the id key spreads evenly, so a hot customer or store does not
+only the narrow rows a job needs.  Because copies are equal in every column,
+the de-duplication is a ``distinct`` over the id and the kept columns: a hash
+aggregation whose map side removes copies inside a task before the shuffle.
+(``dropDuplicates([id])`` would keep ``first`` of each other column, which
+Spark plans as a sort-based aggregation when a string is among them.)  The id
+is part of the key and spreads evenly, so a hot customer or store does not
 concentrate the work.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
@@ -20,7 +22,7 @@ def distinct_by(df: DataFrame, key: str, columns: list[str] | None = None) -> Da
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
         df = df.select(*keep)
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -45,8 +47,6 @@ def distinct_lines_within(df: DataFrame, group: list, columns: list[str]) -> Dat
     """
     keyed = df.select(*group, "line_id", *columns)
     names = [c for c in keyed.columns if c != "line_id"][: len(group)]
-    return (
-        keyed.repartition(*names)
-        .groupBy(*names, "line_id")
-        .agg(*[F.first(c).alias(c) for c in columns])
-    )
+    # The distinct's keys include ``names``, so the hash partitioning on them
+    # already clusters it: no second exchange.
+    return keyed.repartition(*names).distinct()

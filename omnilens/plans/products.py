@@ -298,10 +298,13 @@ def cheapest_department(txn: DataFrame, channel: str = "DOTCOM") -> DataFrame:
             "avg_item_price"
         ),
     )
-    lowest = per.agg(F.min("avg_item_price").alias("lowest"))
-    # One-row minimum: broadcast.
-    return per.join(F.broadcast(lowest), F.col("avg_item_price") == F.col("lowest")).select(
-        "dept", "avg_item_price"
+    # One row per department: the minimum over all of them is a window on a
+    # handful of rows, and the lines are aggregated only once.
+    lowest = F.min("avg_item_price").over(Window.partitionBy())
+    return (
+        per.withColumn("lowest", lowest)
+        .where(F.col("avg_item_price") == F.col("lowest"))
+        .select("dept", "avg_item_price")
     )
 
 
