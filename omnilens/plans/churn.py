@@ -12,6 +12,8 @@ Jobs
 * ``churn_percent``         - running churners per order number over the
   customers acquired up to the event date (as-of denominator, or only on
   dates that are some customer's first purchase).
+* ``reactivated_customers`` - per fiscal month, active, new and won-back
+  customers (an order a year or more after the previous one).
 
 Scale notes
 -----------
@@ -19,10 +21,11 @@ Orders are numbered from per-(customer, day) counts: the running count over a
 customer's *days* gives the number of the day's last order, and only the last
 order of a day can be followed by a long gap.  Windows therefore run over at
 most one row per calendar day of a customer, however many orders a hot
-account places.  The running churner count per order number is split the same
-way: events are counted per (order number, day), accumulated over days, and
-only ranked by customer inside one day.  Date-level tables (first purchases
-per day, event days) are bounded by the calendar and are broadcast.
+account places.  The running churner count per order number is a position
+inside the order number by (day, customer), computed by ``with_positions``
+over range partitions, so neither order number 1 nor a crowded day is one
+task.  Date-level tables (first purchases per day, event days) are bounded by
+the calendar and are broadcast.
 """
 
 from __future__ import annotations
@@ -350,3 +353,77 @@ k AS (SELECT e.* , c.number_of_customers FROM e JOIN c ON e.visit_date = c.fp_dt
 r AS (SELECT *, row_number() OVER (PARTITION BY txn_number ORDER BY visit_date, ugc_id) AS running FROM k)
 SELECT txn_number, visit_date, ugc_id, running / number_of_customers AS churn_percent FROM r
 """
+
+
+# ------------------------------------------------------- reactivation
+
+
+def reactivated_customers(
+    txn: DataFrame, fy: int = 2018, days: int = 365, channel: str = "DOTCOM"
+) -> DataFrame:
+    """Monthly customer flow of ``fy``: active, new and won-back customers.
+
+    For each fiscal month: customers with an order in the month, those whose
+    first order ever falls in it (``new_customers``), and those with an order
+    placed ``days`` or more after their previous one - customers who had
+    churned and came back (``reactivated_customers``, the mirror image of a
+    churn event).  ``reactivated_share`` is their share of the month's active
+    customers.  History before ``fy`` is read so the previous order is known.
+
+    Rows are reduced to one per (customer, day) before the window, so a
+    customer with a very large share of all lines still has at most one row
+    per calendar day in its window partition.  Both following aggregations
+    combine on the map side.
+    """
+    start, end = cal.fiscal_year_bounds(fy)
+    rows = txn.where(
+        (F.col("channel") == channel)
+        & F.col("ugc_id").isNotNull()
+        & (F.col("visit_date") <= F.lit(end))
+    )
+    daily = rows.select("ugc_id", "visit_date").distinct()
+    by_day = Window.partitionBy("ugc_id").orderBy("visit_date")
+    prev = F.lag("visit_date").over(by_day)
+    flagged = daily.select(
+        "ugc_id",
+        "visit_date",
+        prev.isNull().cast("int").alias("is_new"),
+        F.coalesce((F.datediff("visit_date", prev) >= days).cast("int"), F.lit(0)).alias("is_back"),
+    ).where(cal.in_range("visit_date", start, end))
+    per_customer = flagged.groupBy("ugc_id", cal.fiscal_month("visit_date").alias("fiscal_month")).agg(
+        F.max("is_new").alias("is_new"), F.max("is_back").alias("is_back")
+    )
+    return per_customer.groupBy("fiscal_month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("is_new").cast("bigint").alias("new_customers"),
+        F.sum("is_back").cast("bigint").alias("reactivated_customers"),
+    ).select(
+        F.lit(fy).alias("fiscal_year"),
+        "fiscal_month",
+        "active_customers",
+        "new_customers",
+        "reactivated_customers",
+        (F.col("reactivated_customers") / F.col("active_customers")).alias("reactivated_share"),
+    )
+
+
+def reactivated_customers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reactivated_customers(tables.txn_lines(spark, tables_dir))
+
+
+REACTIVATED_CUSTOMERS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ugc_id, visit_date FROM txn_lines
+  WHERE channel = 'DOTCOM' AND ugc_id IS NOT NULL AND visit_date <= DATE '2018-01-31'),
+g AS (SELECT ugc_id, visit_date, lag(visit_date) OVER (PARTITION BY ugc_id ORDER BY visit_date) AS prev FROM d),
+m AS (
+  SELECT ugc_id, (month(visit_date) + 10) % 12 + 1 AS fiscal_month,
+         max(CASE WHEN prev IS NULL THEN 1 ELSE 0 END) AS is_new,
+         max(CASE WHEN date_diff('day', prev, visit_date) >= 365 THEN 1 ELSE 0 END) AS is_back
+  FROM g WHERE visit_date BETWEEN DATE '2017-02-01' AND DATE '2018-01-31'
+  GROUP BY ALL)
+SELECT 2018 AS fiscal_year, fiscal_month, count(*) AS active_customers,
+       sum(is_new) AS new_customers, sum(is_back) AS reactivated_customers,
+       sum(is_back) / count(*) AS reactivated_share
+FROM m GROUP BY fiscal_month
+"""

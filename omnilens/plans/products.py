@@ -14,6 +14,8 @@ Jobs
 * ``basket_affinity``         - per store, the top subcategory and the others
   found in enough of the baskets that contain it.
 * ``cheapest_department``     - the department(s) with the lowest amount per unit.
+* ``category_penetration``    - share of each channel's customers buying from
+  each category in a fiscal year.
 
 Category, subcategory and department tables are bounded by the merchandise
 catalogue, so ranking windows run over them only after aggregation.  Basket
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
+from omnilens.functions.keys import cust_id
 from omnilens.operators import distinct_lines, first_by
 from omnilens.sources import tables
 
@@ -318,3 +321,56 @@ d AS (SELECT dept, CASE WHEN sum(qty) <> 0 THEN CAST(sum(total_auth_amount) AS D
       FROM l GROUP BY dept)
 SELECT dept, avg_item_price FROM d WHERE avg_item_price = (SELECT min(avg_item_price) FROM d)
 """
+
+
+# ------------------------------------------------------------ penetration
+
+
+def category_penetration(txn: DataFrame, fy: int = 2018) -> DataFrame:
+    """Share of each channel's customers who bought from each category in ``fy``.
+
+    A customer is the online account, else the store customer (``cust_id``);
+    lines without either are left out.  ``buyers`` counts the channel's
+    customers with a line in the category, ``active_customers`` those with any
+    line in the channel, and ``penetration`` is their ratio.
+
+    Both counts are distinct keys gathered by hash aggregation with map-side
+    combining, so a heavy customer adds one key per category and task.  The
+    per-channel totals are at most three rows.
+    """
+    start, end = cal.fiscal_year_bounds(fy)
+    rows = txn.where(cal.in_range("visit_date", start, end)).select(
+        "channel", "cat", cust_id().alias("cid")
+    ).where(F.col("cid").isNotNull())
+    buyers = rows.select("channel", "cat", "cid").distinct().groupBy("channel", "cat").agg(
+        F.count(F.lit(1)).alias("buyers")
+    )
+    active = rows.select("channel", "cid").distinct().groupBy("channel").agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # One row per channel.
+    return buyers.join(F.broadcast(active), "channel").select(
+        F.lit(fy).alias("fiscal_year"),
+        "channel",
+        "cat",
+        "buyers",
+        "active_customers",
+        (F.col("buyers") / F.col("active_customers")).alias("penetration"),
+    )
+
+
+def category_penetration_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_penetration(tables.txn_lines(spark, tables_dir))
+
+
+CATEGORY_PENETRATION_SQL = """
+WITH r AS (
+  SELECT channel, cat, coalesce(ugc_id, individual_id) AS cid FROM txn_lines
+  WHERE visit_date BETWEEN DATE '2017-02-01' AND DATE '2018-01-31'
+    AND coalesce(ugc_id, individual_id) IS NOT NULL),
+b AS (SELECT channel, cat, count(DISTINCT cid) AS buyers FROM r GROUP BY ALL),
+a AS (SELECT channel, count(DISTINCT cid) AS active_customers FROM r GROUP BY ALL)
+SELECT 2018 AS fiscal_year, channel, cat, buyers, active_customers,
+       buyers / active_customers AS penetration
+FROM b JOIN a USING (channel)
+"""

@@ -16,6 +16,8 @@ Jobs
 * ``build_store_visits``         - the snapshot lifted to one row per visit.
 * ``store_visit_frequency``      - distribution of days between a customer's
   consecutive visits to the same store.
+* ``store_retention``            - last year's customers of each store who came
+  back this year, and the store's new customers.
 
 A visit is a distinct (``visit_date``, ``visit_nbr``): the same number on two
 days is two visits.  Transaction lines without a store number cannot be
@@ -549,3 +551,70 @@ SELECT days_between, gaps, gaps / sum(gaps) OVER () AS share,
          / sum(gaps) OVER () AS cumulative_share
 FROM h
 """
+
+
+# ------------------------------------------------------------- retention
+
+
+def store_retention(txn: DataFrame, fy: int = 2018) -> DataFrame:
+    """Per store, last fiscal year's customers who came back in ``fy``.
+
+    ``last_year_customers`` visited the store in ``fy - 1``;
+    ``retained_customers`` of them visited it again in ``fy``;
+    ``new_customers`` visited in ``fy`` but not in ``fy - 1``.
+    ``retention_rate`` is retained over last year's customers (null for a
+    store without customers last year).  Lines without a store or customer
+    are left out.
+
+    Flags are gathered per (store, customer), which spreads the flagship
+    store's visits over its many customers; the per-store sums then combine
+    on the map side.
+    """
+    prev_start, prev_end = cal.fiscal_year_bounds(fy - 1)
+    start, end = cal.fiscal_year_bounds(fy)
+    rows = txn.where(
+        (F.col("channel") == "STORE")
+        & F.col("store_nbr").isNotNull()
+        & F.col("individual_id").isNotNull()
+        & cal.in_range("visit_date", prev_start, end)
+    )
+    per = rows.groupBy("store_nbr", "individual_id").agg(
+        F.max((F.col("visit_date") <= F.lit(prev_end)).cast("int")).alias("prev"),
+        F.max((F.col("visit_date") >= F.lit(start)).cast("int")).alias("cur"),
+    )
+    out = per.groupBy("store_nbr").agg(
+        F.sum("prev").cast("bigint").alias("last_year_customers"),
+        F.sum(F.col("prev") * F.col("cur")).cast("bigint").alias("retained_customers"),
+        F.sum(F.col("cur") * (1 - F.col("prev"))).cast("bigint").alias("new_customers"),
+    )
+    return out.select(
+        F.lit(fy).alias("fiscal_year"),
+        "store_nbr",
+        "last_year_customers",
+        "retained_customers",
+        "new_customers",
+        F.when(
+            F.col("last_year_customers") > 0,
+            F.col("retained_customers") / F.col("last_year_customers"),
+        ).alias("retention_rate"),
+    )
+
+
+def store_retention_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_retention(tables.txn_lines(spark, tables_dir))
+
+
+STORE_RETENTION_SQL = """
+WITH p AS (
+  SELECT store_nbr, individual_id,
+         max(CASE WHEN visit_date <= DATE '2017-01-31' THEN 1 ELSE 0 END) AS prev,
+         max(CASE WHEN visit_date >= DATE '2017-02-01' THEN 1 ELSE 0 END) AS cur
+  FROM txn_lines
+  WHERE channel = 'STORE' AND store_nbr IS NOT NULL AND individual_id IS NOT NULL
+    AND visit_date BETWEEN DATE '2016-02-01' AND DATE '2018-01-31'
+  GROUP BY ALL)
+SELECT 2018 AS fiscal_year, store_nbr, sum(prev) AS last_year_customers,
+       sum(prev * cur) AS retained_customers, sum(cur * (1 - prev)) AS new_customers,
+       sum(prev * cur) / nullif(sum(prev), 0) AS retention_rate
+FROM p GROUP BY store_nbr
+"""

@@ -230,3 +230,33 @@ def test_rows_after_as_of_never_counted(spark):
     ])
     out = customers.rolling_new_repeat(t)
     assert collect(out, "customer_type", "customers") == [("NEW", 2)]
+
+
+def test_reactivation_needs_a_full_year_gap(spark):
+    t = R.txn(spark, [
+        {"ugc_id": 1, "visit_date": "2016-03-01", "group_order_nbr": 1},
+        {"ugc_id": 1, "visit_date": "2017-03-01", "group_order_nbr": 2},   # 365 days later
+        {"ugc_id": 2, "visit_date": "2016-03-02", "group_order_nbr": 3},
+        {"ugc_id": 2, "visit_date": "2017-03-01", "group_order_nbr": 4},   # 364 days later
+        {"ugc_id": 3, "visit_date": "2017-03-01", "group_order_nbr": 5},   # first order ever
+        {"ugc_id": 3, "visit_date": "2017-03-01", "group_order_nbr": 6},   # same day
+    ])
+    out = churn.reactivated_customers(t, fy=2018).collect()
+    assert [(r.fiscal_month, r.active_customers, r.new_customers, r.reactivated_customers) for r in out] == [
+        (2, 3, 1, 1)
+    ]
+
+
+def test_store_retention_counts_each_customer_once(spark):
+    t = R.txn(spark, [
+        {"channel": "STORE", "individual_id": 1, "store_nbr": 5, "visit_date": "2016-05-01"},
+        {"channel": "STORE", "individual_id": 1, "store_nbr": 5, "visit_date": "2016-06-01"},
+        {"channel": "STORE", "individual_id": 1, "store_nbr": 5, "visit_date": "2017-05-01"},
+        {"channel": "STORE", "individual_id": 2, "store_nbr": 5, "visit_date": "2016-05-01"},
+        {"channel": "STORE", "individual_id": 3, "store_nbr": 5, "visit_date": "2017-07-01"},
+        {"channel": "STORE", "individual_id": 3, "store_nbr": 6, "visit_date": "2017-07-01"},
+        {"channel": "STORE", "individual_id": 4, "store_nbr": None, "visit_date": "2017-07-01"},
+    ])
+    out = stores.store_retention(t, fy=2018)
+    assert collect(out, "store_nbr", "last_year_customers", "retained_customers", "new_customers",
+                   "retention_rate") == [(5, 2, 1, 1, 0.5), (6, 0, 0, 1, None)]

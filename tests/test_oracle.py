@@ -71,6 +71,7 @@ CASES = [
     (s.snapshot_reconciliation_query, s.SNAPSHOT_RECONCILIATION_SQL),
     (s.build_store_visits_query, s.BUILD_STORE_VISITS_SQL),
     (s.store_visit_frequency_query, s.STORE_VISIT_FREQUENCY_SQL),
+    (s.store_retention_query, s.STORE_RETENTION_SQL),
     (store_report.load_store_report_query, store_report.LOAD_STORE_REPORT_SQL),
     (p.top_categories_query, p.TOP_CATEGORIES_SQL),
     (p.bottom_categories_query, p.BOTTOM_CATEGORIES_SQL),
@@ -80,6 +81,7 @@ CASES = [
     (p.subcat_share_of_top_query, p.SUBCAT_SHARE_OF_TOP_SQL),
     (p.basket_affinity_query, p.BASKET_AFFINITY_SQL),
     (p.cheapest_department_query, p.CHEAPEST_DEPARTMENT_SQL),
+    (p.category_penetration_query, p.CATEGORY_PENETRATION_SQL),
     (ch.churn_rate_query, ch.CHURN_RATE_SQL),
     (ch.inactive_customers_query, ch.INACTIVE_CUSTOMERS_SQL),
     (ch.churned_baskets_query, ch.CHURNED_BASKETS_SQL),
@@ -88,6 +90,7 @@ CASES = [
     (ch.customers_to_date_query, ch.CUSTOMERS_TO_DATE_SQL),
     (ch.churn_percent_query, ch.CHURN_PERCENT_SQL),
     (ch.churn_percent_equal_date_query, ch.CHURN_PERCENT_EQUAL_DATE_SQL),
+    (ch.reactivated_customers_query, ch.REACTIVATED_CUSTOMERS_SQL),
     (o.build_orders_query, o.BUILD_ORDERS_SQL),
     (q.txn_quality_report_query, q.TXN_QUALITY_REPORT_SQL),
     (q.fiscal_calendar_check_query, q.FISCAL_CALENDAR_CHECK_SQL),
