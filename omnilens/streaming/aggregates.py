@@ -1,8 +1,8 @@
 """Continuously maintained aggregates over arriving transaction lines.
 
 * ``start_customer_base_stream``   - first and last purchase date per
-  (customer, channel); the per-key minimum and maximum are streaming state
-  (in the checkpoint) and every changed key replaces its row in the base.
+  (customer, channel); each micro-batch writes the minimum and maximum of
+  the customers it touched, and ``read_customer_base`` folds them.
 * ``start_daily_channel_totals``   - lines, orders, units and revenue per
   (channel, day), late lines included.
 * ``start_store_day_visits``       - visits, customers and sales per
@@ -14,9 +14,9 @@ are kept exact with one stateful operator: the rows are projected into
 customer - and ``dropDuplicatesWithinWatermark`` passes each sighting once.
 Arrival time is the event time and every sighting of the same thing arrives
 within ``MAX_LATENESS`` of the first, so the state stays bounded while no
-late line is lost.  Each micro-batch then adds its first sightings to the
-per-day result table, written as a new version keyed by the batch id
-(``sinks.keyed_merge``), which makes a replayed batch harmless.
+late line is lost.  Each micro-batch then writes the per-key sums of its
+first sightings as its own batch folder (``sinks.batch_deltas``), which makes
+a replayed batch harmless; the readers below fold the batches by key.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from omnilens.functions.keys import order_key
-from omnilens.streaming.sinks import keyed_merge
+from omnilens.streaming.sinks import Fold, batch_deltas, read_folded
 from omnilens.streaming.sources import txn_stream, with_arrival_watermark
 
 MONEY = "decimal(28,2)"
@@ -43,13 +43,14 @@ def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: b
 # ------------------------------------------------------------- customer base
 
 
-def _merge_base(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    keys = ["ugc_id", "channel"]
-    if current is None:
-        return batch.select(*keys, "fp_dt", "lp_dt")
-    changed = batch.select(*keys, "fp_dt", "lp_dt")
-    kept = current.join(changed.select(*keys), keys, "left_anti")
-    return kept.unionByName(changed)
+BASE_KEYS = ["ugc_id", "channel"]
+BASE_FOLD: Fold = {"fp_dt": F.min, "lp_dt": F.max}
+
+
+def _base_of_batch(batch: DataFrame) -> DataFrame:
+    return batch.groupBy(*BASE_KEYS).agg(
+        F.min("visit_date").alias("fp_dt"), F.max("visit_date").alias("lp_dt")
+    )
 
 
 def start_customer_base_stream(
@@ -60,14 +61,17 @@ def start_customer_base_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the channel customer base at ``root`` (a versioned table)."""
+    """Maintain the channel customer base at ``root``; read it with ``read_customer_base``."""
     lines = txn_stream(spark, landing, files_per_batch).where(
         F.col("channel").isin("DOTCOM", "OG") & F.col("ugc_id").isNotNull()
     )
-    base = lines.groupBy("ugc_id", "channel").agg(
-        F.min("visit_date").alias("fp_dt"), F.max("visit_date").alias("lp_dt")
-    )
-    return _start(base, keyed_merge(root, _merge_base), checkpoint, "update", available_now)
+    stream = lines.select(*BASE_KEYS, "visit_date")
+    return _start(stream, batch_deltas(root, _base_of_batch), checkpoint, "append", available_now)
+
+
+def read_customer_base(spark: SparkSession, root: str) -> DataFrame:
+    """(ugc_id, channel, fp_dt, lp_dt) as maintained by the stream."""
+    return read_folded(spark, root, BASE_KEYS, BASE_FOLD)
 
 
 # ------------------------------------------------------------ per-day totals
@@ -94,19 +98,15 @@ def _sightings(lines: DataFrame, keys: list[Column], kinds: dict[str, Column]) -
     return with_arrival_watermark(union.where(F.col("item").isNotNull()))
 
 
-def _additive_merge(keys: list[str], measures: dict[str, Column]):
-    """Merge of per-batch partial sums into the running per-key totals."""
+def _sums_of_batch(keys: list[str], measures: dict[str, Column]):
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        partial = batch.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
-        if current is None:
-            return partial
-        types = {f.name: f.dataType for f in partial.schema.fields}
-        both = current.select(*keys, *measures).unionByName(partial)
-        # Keep the declared types: a sum of decimals would otherwise widen.
-        return both.groupBy(*keys).agg(*[F.sum(n).cast(types[n]).alias(n) for n in measures])
+    return reduce
 
-    return merge
+
+DAILY_KEYS = ["channel", "visit_date"]
+DAILY_FOLD: Fold = {"lines": F.sum, "orders": F.sum, "units": F.sum, "revenue": F.sum}
 
 
 def start_daily_channel_totals(
@@ -124,8 +124,8 @@ def start_daily_channel_totals(
         lines, keys, {"line": F.col("line_id"), "order": order_key()}
     ).dropDuplicatesWithinWatermark(["kind", "channel", "visit_date", "item"])
     kind = F.col("kind")
-    merge = _additive_merge(
-        ["channel", "visit_date"],
+    reduce = _sums_of_batch(
+        DAILY_KEYS,
         {
             "lines": F.count_if(kind == "line").cast("bigint"),
             "orders": F.count_if(kind == "order").cast("bigint"),
@@ -133,7 +133,16 @@ def start_daily_channel_totals(
             "revenue": F.sum(F.when(kind == "line", F.col("amount"))).cast(MONEY),
         },
     )
-    return _start(sightings, keyed_merge(root, merge), checkpoint, "append", available_now)
+    return _start(sightings, batch_deltas(root, reduce), checkpoint, "append", available_now)
+
+
+def read_daily_channel_totals(spark: SparkSession, root: str) -> DataFrame:
+    """(channel, visit_date, lines, orders, units, revenue) as maintained by the stream."""
+    return read_folded(spark, root, DAILY_KEYS, DAILY_FOLD)
+
+
+STORE_DAY_KEYS = ["store_nbr", "visit_date"]
+STORE_DAY_FOLD: Fold = {"visits": F.sum, "customers": F.sum, "sales": F.sum}
 
 
 def start_store_day_visits(
@@ -155,12 +164,17 @@ def start_store_day_visits(
         {"line": F.col("line_id"), "visit": F.col("visit_nbr"), "customer": F.col("individual_id")},
     ).dropDuplicatesWithinWatermark(["kind", "store_nbr", "visit_date", "item"])
     kind = F.col("kind")
-    merge = _additive_merge(
-        ["store_nbr", "visit_date"],
+    reduce = _sums_of_batch(
+        STORE_DAY_KEYS,
         {
             "visits": F.count_if(kind == "visit").cast("bigint"),
             "customers": F.count_if(kind == "customer").cast("bigint"),
             "sales": F.sum(F.when(kind == "line", F.col("amount"))).cast(MONEY),
         },
     )
-    return _start(sightings, keyed_merge(root, merge), checkpoint, "append", available_now)
+    return _start(sightings, batch_deltas(root, reduce), checkpoint, "append", available_now)
+
+
+def read_store_day_visits(spark: SparkSession, root: str) -> DataFrame:
+    """(store_nbr, visit_date, visits, customers, sales) as maintained by the stream."""
+    return read_folded(spark, root, STORE_DAY_KEYS, STORE_DAY_FOLD)

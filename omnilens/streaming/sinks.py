@@ -4,35 +4,104 @@ A micro-batch may run again after a failure (same batch id, same rows).
 Every sink here writes to a location named by the batch id and replaces it,
 so a replay rewrites the same output instead of adding to it.
 
-* ``batch_folders``  - append-style output: each batch overwrites its own
-  ``batch=<id>`` folder; readers see the union of all batches.
-* ``keyed_merge``    - a result table updated by key: batch ``n`` merges its
-  rows into the latest version before ``n`` and writes version ``n``
-  (see ``sources.versioned``).
+* ``batch_deltas`` / ``read_folded`` - a result table maintained by key.
+  Each batch writes only its own per-key partial result (``batch=<id>``);
+  readers fold all batches with the table's combining functions (``min``,
+  ``max``, ``sum``).  A batch costs the size of the batch, not of the table,
+  and the stream keeps no per-key state: a customer base with hundreds of
+  millions of customers is never rewritten, nor held in the state store.
+* ``compact_deltas`` - folds the batches up to one id into a snapshot that
+  readers start from, so the number of folders read stays small on a
+  long-running stream.  Nothing is removed; the batches it covers are
+  skipped by partition pruning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from omnilens.sources import versioned
+Fold = dict[str, Callable[[Column], Column]]
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+_BATCHES = "batches"
+_SNAPSHOTS = "snapshots"
 
 
-def keyed_merge(root: str, merge: Merge) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: ``merge(current, batch)`` written as version ``batch_id``."""
+def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    (
+        df.withColumn(column, F.lit(value).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )
+
+
+def batch_deltas(root: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing ``reduce(batch)`` as batch ``batch_id`` under ``root``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = versioned.read_version_before(spark, root, batch_id)
-        versioned.write_version(merge(current, batch), root, batch_id)
+        _write_partition(reduce(batch), f"{root}/{_BATCHES}", "batch", batch_id)
 
     return write_batch
 
 
-def read_keyed(spark, root: str) -> DataFrame:
-    """Current state of a table written by ``keyed_merge``."""
-    return versioned.read_current(spark, root)
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # nothing written there yet
+        return None
+
+
+def _fold(df: DataFrame, keys: list[str], fold: Fold) -> DataFrame:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    # Keep the declared types: a sum of decimals would otherwise widen.
+    return df.groupBy(*keys).agg(*[f(F.col(n)).cast(types[n]).alias(n) for n, f in fold.items()])
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    snaps = _read(spark, f"{root}/{_SNAPSHOTS}")
+    if snaps is None:
+        return None, -1
+    row = snaps.agg(F.max("upto").alias("v")).first()
+    if row is None or row["v"] is None:
+        return None, -1
+    upto = int(row["v"])
+    return snaps.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def read_folded(spark: SparkSession, root: str, keys: list[str], fold: Fold) -> DataFrame:
+    """Current table under ``root``: latest snapshot plus later batches, folded by key."""
+    snapshot, upto = _latest_snapshot(spark, root)
+    batches = _read(spark, f"{root}/{_BATCHES}")
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot)
+    if batches is not None:
+        parts.append(batches.where(F.col("batch") > upto).drop("batch"))
+    if not parts:
+        raise FileNotFoundError(f"no batch written under {root}")
+    cols = keys + list(fold)
+    union = parts[0].select(*cols)
+    for part in parts[1:]:
+        union = union.unionByName(part.select(*cols))
+    return _fold(union, keys, fold)
+
+
+def compact_deltas(spark: SparkSession, root: str, keys: list[str], fold: Fold) -> int:
+    """Write the folded table as a snapshot covering every batch so far; returns its batch id."""
+    batches = _read(spark, f"{root}/{_BATCHES}")
+    if batches is None:
+        raise FileNotFoundError(f"no batch written under {root}")
+    row = batches.agg(F.max("batch").alias("v")).first()
+    upto = int(row["v"])
+    snapshot, before = _latest_snapshot(spark, root)
+    covered = batches.where((F.col("batch") > before) & (F.col("batch") <= upto)).drop("batch")
+    cols = keys + list(fold)
+    union = covered.select(*cols)
+    if snapshot is not None:
+        union = snapshot.select(*cols).unionByName(union)
+    _write_partition(_fold(union, keys, fold), f"{root}/{_SNAPSHOTS}", "upto", upto)
+    return upto
