@@ -14,6 +14,8 @@ Jobs
   dates that are some customer's first purchase).
 * ``reactivated_customers`` - per fiscal month, active, new and won-back
   customers (an order a year or more after the previous one).
+* ``next_order_interval``   - per order number, the share of orders followed
+  by another within 30, 90 and 365 days.
 
 Scale notes
 -----------
@@ -427,3 +429,92 @@ SELECT 2018 AS fiscal_year, fiscal_month, count(*) AS active_customers,
        sum(is_back) / count(*) AS reactivated_share
 FROM m GROUP BY fiscal_month
 """
+
+
+# ------------------------------------------------------ time to next order
+
+
+def next_order_interval(
+    txn: DataFrame,
+    as_of: str | dt.date = "2018-03-31",
+    horizon: int = 365,
+    channel: str = "DOTCOM",
+) -> DataFrame:
+    """How soon customers order again, by position in their order sequence.
+
+    Orders are distinct (customer, date, order key) up to ``as_of``, numbered
+    by date then order key as in ``churn_events``.  Only orders placed at
+    least ``horizon`` days before ``as_of`` count, so the following
+    ``horizon`` days are fully observed for every one of them.  Per order
+    number: the ``orders`` counted, the share followed by another order at all
+    (``reordered_share``, up to ``as_of``) and within 30, 90 and ``horizon``
+    days.  Several orders on one day follow each other after 0 days.  The
+    curve shows where a churn threshold such as "a year without an order"
+    sits for first, second and later orders.
+
+    Like the churn events, the window runs over one row per (customer, day);
+    each day row is then expanded to its orders (usually one), and the
+    per-number counts combine on the map side.
+    """
+    as_of = cal.as_date(as_of)
+    last_counted = as_of - dt.timedelta(days=horizon)
+    rows = txn.where(
+        (F.col("channel") == channel)
+        & F.col("ugc_id").isNotNull()
+        & (F.col("visit_date") <= F.lit(as_of))
+    )
+    daily = (
+        rows.select("ugc_id", "visit_date", order_key().alias("ok"))
+        .distinct()
+        .groupBy("ugc_id", "visit_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_day = Window.partitionBy("ugc_id").orderBy("visit_date")
+    days = daily.select(
+        "visit_date",
+        "n",
+        F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("last_number"),
+        F.lead("visit_date").over(by_day).alias("next_date"),
+    ).where(F.col("visit_date") <= F.lit(last_counted))
+    orders = days.select(
+        F.explode(F.sequence(F.col("last_number") - F.col("n") + 1, F.col("last_number"))).alias(
+            "txn_number"
+        ),
+        "last_number",
+        F.datediff("next_date", "visit_date").alias("gap_of_last"),
+    ).select(
+        F.col("txn_number").cast("int").alias("txn_number"),
+        F.when(F.col("txn_number") == F.col("last_number"), F.col("gap_of_last"))
+        .otherwise(F.lit(0))
+        .alias("gap"),
+    )
+    counted = F.count(F.lit(1))
+    return orders.groupBy("txn_number").agg(
+        counted.alias("orders"),
+        (F.count("gap") / counted).alias("reordered_share"),
+        (F.count_if(F.col("gap") <= 30) / counted).alias("within_30_share"),
+        (F.count_if(F.col("gap") <= 90) / counted).alias("within_90_share"),
+        (F.count_if(F.col("gap") <= horizon) / counted).alias("within_horizon_share"),
+    )
+
+
+def next_order_interval_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return next_order_interval(tables.txn_lines(spark, tables_dir))
+
+
+NEXT_ORDER_INTERVAL_SQL = """
+WITH o AS (
+  SELECT DISTINCT ugc_id, visit_date, coalesce(group_order_nbr, visit_nbr) AS ok FROM txn_lines
+  WHERE channel = 'DOTCOM' AND ugc_id IS NOT NULL AND visit_date <= DATE '2018-03-31'),
+n AS (
+  SELECT visit_date,
+         CAST(row_number() OVER (PARTITION BY ugc_id ORDER BY visit_date, ok) AS INTEGER) AS txn_number,
+         lead(visit_date) OVER (PARTITION BY ugc_id ORDER BY visit_date, ok) AS next_date
+  FROM o),
+g AS (SELECT txn_number, date_diff('day', visit_date, next_date) AS gap FROM n WHERE visit_date <= DATE '2017-03-31')
+SELECT txn_number, count(*) AS orders, count(gap) / count(*) AS reordered_share,
+       count(*) FILTER (WHERE gap <= 30) / count(*) AS within_30_share,
+       count(*) FILTER (WHERE gap <= 90) / count(*) AS within_90_share,
+       count(*) FILTER (WHERE gap <= 365) / count(*) AS within_horizon_share
+FROM g GROUP BY txn_number
+"""

@@ -260,3 +260,17 @@ def test_store_retention_counts_each_customer_once(spark):
     out = stores.store_retention(t, fy=2018)
     assert collect(out, "store_nbr", "last_year_customers", "retained_customers", "new_customers",
                    "retention_rate") == [(5, 2, 1, 1, 0.5), (6, 0, 0, 1, None)]
+
+
+def test_same_day_orders_follow_each_other_after_zero_days(spark):
+    t = R.txn(spark, [
+        {"ugc_id": 1, "visit_date": "2016-01-10", "group_order_nbr": 1},
+        {"ugc_id": 1, "visit_date": "2016-01-10", "group_order_nbr": 2},
+        {"ugc_id": 1, "visit_date": "2016-02-19", "group_order_nbr": 3},   # 40 days later
+        {"ugc_id": 2, "visit_date": "2016-06-01", "group_order_nbr": 4},   # never again
+        {"ugc_id": 3, "visit_date": "2017-12-01", "group_order_nbr": 5},   # too recent to count
+    ])
+    out = churn.next_order_interval(t, as_of="2018-03-31")
+    assert collect(out, "txn_number", "orders", "reordered_share", "within_30_share", "within_90_share") == [
+        (1, 2, 0.5, 0.5, 0.5), (2, 1, 1.0, 0.0, 1.0), (3, 1, 0.0, 0.0, 0.0)
+    ]

@@ -91,6 +91,7 @@ CASES = [
     (ch.churn_percent_query, ch.CHURN_PERCENT_SQL),
     (ch.churn_percent_equal_date_query, ch.CHURN_PERCENT_EQUAL_DATE_SQL),
     (ch.reactivated_customers_query, ch.REACTIVATED_CUSTOMERS_SQL),
+    (ch.next_order_interval_query, ch.NEXT_ORDER_INTERVAL_SQL),
     (o.build_orders_query, o.BUILD_ORDERS_SQL),
     (q.txn_quality_report_query, q.TXN_QUALITY_REPORT_SQL),
     (q.fiscal_calendar_check_query, q.FISCAL_CALENDAR_CHECK_SQL),
