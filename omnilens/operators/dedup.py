@@ -36,17 +36,14 @@ def distinct_scans(df: DataFrame, columns: list[str] | None = None) -> DataFrame
 
 
 def distinct_lines_within(df: DataFrame, group: list, columns: list[str]) -> DataFrame:
-    """Repeated lines removed inside fine-grained groups, with a single shuffle.
-
-    ``group`` are columns (or named expressions) of a small unit such as an
-    order, which holds a few dozen lines at most.  Rows are hash-partitioned
-    by the group once; both the de-duplication (group + ``line_id``) and any
-    later aggregation by the group reuse that partitioning, so the lines cross
-    the network once instead of twice.  Do not use it for coarse or skewed
-    groups (a channel, a month, a customer): one task would get them whole.
+    """Repeated lines removed, keeping ``group`` keys for a later aggregation by them.
+
+    ``group`` are columns (or named expressions) of the unit the caller will
+    aggregate by, such as an order.  The distinct removes copies on the map
+    side before its shuffle, which is keyed by the whole row, so neither a
+    very large order nor a line delivered very many times lands in a single
+    task.  The caller's aggregation by the group then combines on the map side
+    as well, so its shuffle carries one partial row per group and task rather
+    than the lines.
     """
-    keyed = df.select(*group, "line_id", *columns)
-    names = [c for c in keyed.columns if c != "line_id"][: len(group)]
-    # The distinct's keys include ``names``, so the hash partitioning on them
-    # already clusters it: no second exchange.
-    return keyed.repartition(*names).distinct()
+    return df.select(*group, "line_id", *columns).distinct()
