@@ -21,6 +21,8 @@ Jobs
   this one, customers per cell.
 * ``customer_lifetime_value``   - projected twelve-month spend from order rate
   and average order value.
+* ``rfm_segments``              - recency, frequency and spend quintile scores
+  per recently active online customer.
 
 Skew: one online account can hold a large share of all lines.  "First order
 of a customer" is a ``min`` over a struct inside a hash aggregation, and
@@ -815,3 +817,81 @@ SELECT ugc_id, first_order_date, orders_12m, spend_12m, aov AS avg_order_value,
        rate AS annual_order_rate, aov * rate AS projected_12m_spend
 FROM r
 """
+
+
+# ---------------------------------------------------------- RFM segments
+
+
+def rfm_segments(
+    txn: DataFrame,
+    as_of: str | dt.date = "2018-03-31",
+    days: int = 365,
+    channel: str = "DOTCOM",
+    tiles: int = 5,
+) -> DataFrame:
+    """Recency, frequency and spend scores for every customer active in the last ``days``.
+
+    Per customer with an order in ``as_of - days .. as_of``: days since the
+    last order (``recency_days``), distinct orders and de-duplicated spend in
+    the window.  Each measure is split into ``tiles`` equal-count tiles as SQL
+    ``NTILE`` does, ties broken by ``ugc_id``; a higher score is better
+    (more recent, more orders, more spend).  ``segment`` joins the three
+    scores, e.g. ``"545"``.
+
+    The per-customer measures come from one hash aggregation; the tiles are
+    exact and distributed (``exact_ntile`` over range partitions), so the
+    customer table is never sorted in one task.
+    """
+    start, end = cal.rolling_bounds(as_of, days)
+    rows = txn.where(
+        (F.col("channel") == channel)
+        & F.col("ugc_id").isNotNull()
+        & cal.in_range("visit_date", start, end)
+    )
+    lines = distinct_lines(
+        rows.withColumn("ok", order_key()), ["ugc_id", "visit_date", "ok", "total_auth_amount"]
+    )
+    per = lines.groupBy("ugc_id").agg(
+        F.datediff(F.lit(end), F.max("visit_date")).alias("recency_days"),
+        F.count_distinct("visit_date", "ok").alias("orders"),
+        F.sum("total_auth_amount").cast(MONEY).alias("spend"),
+    )
+    scored = exact_ntile(per, [], [F.col("recency_days").desc(), F.col("ugc_id")], tiles, "r_score")
+    scored = exact_ntile(scored, [], [F.col("orders"), F.col("ugc_id")], tiles, "f_score")
+    scored = exact_ntile(scored, [], [F.col("spend"), F.col("ugc_id")], tiles, "m_score")
+    return scored.select(
+        "ugc_id",
+        "recency_days",
+        "orders",
+        "spend",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")]).alias("segment"),
+    )
+
+
+def rfm_segments_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm_segments(tables.txn_lines(spark, tables_dir))
+
+
+RFM_SEGMENTS_SQL = """
+WITH l AS (
+  SELECT DISTINCT line_id, ugc_id, visit_date, coalesce(group_order_nbr, visit_nbr) AS ok, total_auth_amount
+  FROM txn_lines
+  WHERE channel = 'DOTCOM' AND ugc_id IS NOT NULL
+    AND visit_date BETWEEN DATE '2017-03-31' AND DATE '2018-03-31'),
+c AS (
+  SELECT ugc_id, date_diff('day', max(visit_date), DATE '2018-03-31') AS recency_days,
+         count(DISTINCT (visit_date, ok)) AS orders,
+         CAST(sum(total_auth_amount) AS DECIMAL(28,2)) AS spend
+  FROM l GROUP BY ugc_id),
+s AS (
+  SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, ugc_id) AS INTEGER) AS r_score,
+         CAST(ntile(5) OVER (ORDER BY orders, ugc_id) AS INTEGER) AS f_score,
+         CAST(ntile(5) OVER (ORDER BY spend NULLS FIRST, ugc_id) AS INTEGER) AS m_score
+  FROM c)
+SELECT ugc_id, recency_days, orders, spend, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS segment
+FROM s
+"""

@@ -60,6 +60,7 @@ CASES = [
     (cu.customer_scorecard_query, cu.CUSTOMER_SCORECARD_SQL),
     (cu.channel_migration_query, cu.CHANNEL_MIGRATION_SQL),
     (cu.customer_lifetime_value_query, cu.CUSTOMER_LIFETIME_VALUE_SQL),
+    (cu.rfm_segments_query, cu.RFM_SEGMENTS_SQL),
     (s.preferred_store_by_visits_query, s.PREFERRED_STORE_BY_VISITS_SQL),
     (s.preferred_store_by_sales_query, s.PREFERRED_STORE_BY_SALES_SQL),
     (s.preferred_store_share_query, s.PREFERRED_STORE_SHARE_SQL),
