@@ -53,3 +53,36 @@ def test_no_single_partition_exchange_of_rows(spark, sf001, capsys, job):
 def test_hash_aggregation_is_partial_before_shuffle(spark, sf001, capsys):
     text = plan_text(stores.preferred_store_by_visits_query(spark, sf001), capsys)
     assert "partial_" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        products.cheapest_department_query,
+        products.basket_affinity_query,
+        stores.tag_preferred_store_query,
+        stores.store_scorecard_query,
+        revenue.monthly_channel_kpis_query,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_deduplication_is_a_hash_aggregation(spark, sf001, capsys, job):
+    """Removing repeated lines must not fall back to sorting every line.
+
+    (``first_by`` may sort: its struct minimum runs over rows already
+    aggregated per key, not over lines.)
+    """
+    job(spark, sf001).explain(mode="simple")
+    text = capsys.readouterr().out
+    by_line = [ln for ln in text.splitlines() if "Aggregate" in ln and "keys=[" in ln and "line_id" in ln]
+    assert by_line and all("HashAggregate" in ln for ln in by_line)
+    assert not any("SortAggregate" in ln and "line_id" in ln for ln in text.splitlines())
+
+
+def test_orders_are_not_gathered_before_removing_copies(spark, sf001, capsys):
+    """Copies collapse map-side before the first shuffle; no repartition by order key alone."""
+    from omnilens.plans import orders
+
+    text = plan_text(orders.build_orders_query(spark, sf001), capsys)
+    assert "REPARTITION_BY_COL" not in text
+    assert "SortAggregate" not in text
