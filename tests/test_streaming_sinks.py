@@ -28,7 +28,11 @@ def test_replayed_and_compacted_batches_fold_to_the_full_result(spark):
     write(_batch(spark, batches[1]), 1)  # a replay after a failure rewrites batch 1
     assert sinks.compact_deltas(spark, root, aggregates.BASE_KEYS, aggregates.BASE_FOLD) == 1
     write(_batch(spark, batches[2]), 2)
+    before = sorted(map(tuple, aggregates.read_customer_base(spark, root).collect()))
+    # A second compaction folds the first snapshot with the batches after it.
+    assert sinks.compact_deltas(spark, root, aggregates.BASE_KEYS, aggregates.BASE_FOLD) == 2
     got = sorted(map(tuple, aggregates.read_customer_base(spark, root).collect()))
+    assert got == before
     every = _batch(spark, [r for b in batches for r in b])
     full = every.groupBy("ugc_id", "channel").agg(F.min("visit_date"), F.max("visit_date"))
     assert got == sorted(map(tuple, full.collect()))
