@@ -14,10 +14,7 @@ leaving-one-out files more entries but, with segments twice as large, meets
 fewer strangers, which pays for short texts in crowded bands.
 
 Texts with equal shingle sets are one node of the graph throughout, so groups
-of copies cost one entry.  In a crowded bucket the first round compares every
-member only with the bucket's hub; a second round compares the members that are
-still in different components.  Thus the pairs of a large group of near copies
-are never listed, yet no link between different groups is lost.
+of copies cost one entry.
 """
 
 from __future__ import annotations
@@ -30,14 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnilens.llm.components import connected_components
+from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key
 from omnilens.llm.stored import stored
-from omnilens.llm.words import mix, shingle_set
+from omnilens.llm.words import mix, shingle_sets
 
-# Buckets up to this size list all their pairs at once.
-SMALL_BUCKET = 24
-# Entries that one task sorts in memory.
-ENTRIES_PER_SHARD = 2_000_000
 # Chance that a shingle of one text also occurs in an unrelated text of its
 # band; only the cost estimate uses it.
 SHARED_BY_CHANCE = 0.25
@@ -71,16 +64,10 @@ def allocate(low: int, high: int, texts: int, percent: int) -> tuple[int, int]:
     return best[1], best[2]
 
 
-def set_key(members: np.ndarray) -> int:
-    """64-bit identity of a shingle set, as a signed integer."""
-    return int(mix(members + np.uint64(len(members))).sum(dtype=np.uint64).astype(np.int64))
-
-
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys = [], []
-        for text in batch.column(1):
-            members = shingle_set(text.as_py(), width)
+        for members in shingle_sets(batch.column(1), width):
             sizes.append(len(members))
             keys.append(set_key(members) if len(members) else None)
         yield pa.RecordBatch.from_arrays(
@@ -105,30 +92,15 @@ def _signatures(members: np.ndarray, band: int, single: int, double: int) -> np.
     return np.concatenate(found)
 
 
-ENTRY = np.dtype([("bucket", "<u8"), ("key", "<i8"), ("parity", "<u8"), ("size", "<i4")])
-
-
 def _file(
     batches: Iterator[pa.RecordBatch], width: int, percent: int, lows: np.ndarray, plan: dict, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """File every set under its buckets; entries leave in one block per shard."""
 
-    def blocks(held: list[np.ndarray]) -> pa.RecordBatch:
-        entries = np.unique(np.concatenate(held))
-        shard = (entries["bucket"] >> np.uint64(32)) % np.uint64(shards)
-        order = np.argsort(shard, kind="stable")
-        which, starts = np.unique(shard[order], return_index=True)
-        parts = np.split(entries[order], starts[1:])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(which.astype(np.int64)), pa.array([p.tobytes() for p in parts], pa.binary())],
-            names=["shard", "entries"],
-        )
-
     held: list[np.ndarray] = []
     waiting = 0
     for batch in batches:
-        for text in batch.column(0):
-            members = shingle_set(text.as_py(), width)
+        for members in shingle_sets(batch.column(0), width):
             size = len(members)
             if not size:
                 continue
@@ -136,131 +108,13 @@ def _file(
             filed = [_signatures(members, band, *plan[band])]
             if band + 1 in plan and size * 100 // percent >= lows[band + 1]:
                 filed.append(_signatures(members, band + 1, *plan[band + 1]))
-            buckets = np.concatenate(filed)
-            entries = np.empty(len(buckets), ENTRY)
-            entries["bucket"], entries["key"], entries["size"] = buckets, set_key(members), size
-            entries["parity"] = np.bitwise_xor.reduce(np.uint64(1) << (members & np.uint64(63)))
-            held.append(entries)
-            waiting += len(entries)
+            held.append(entries_of(members, np.concatenate(filed)))
+            waiting += len(held[-1])
             if waiting >= ENTRIES_PER_SHARD:
-                yield blocks(held)
+                yield blocks(held, shards)
                 held, waiting = [], 0
     if held:
-        yield blocks(held)
-
-
-def _plausible(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs that sizes and parities leave possible.
-
-    Each shingle in which two sets differ changes one bit of the parity, so
-    more changed bits than allowed differences rule a pair out for certain.
-    """
-    small, large = np.minimum(a["size"], b["size"]), np.maximum(a["size"], b["size"])
-    most = (small.astype(np.int64) + large) * (100 - percent) // (100 + percent)
-    changed = np.bitwise_count(a["parity"] ^ b["parity"])
-    return (small.astype(np.int64) * 100 >= large.astype(np.int64) * percent) & (changed <= most) & (a["key"] != b["key"])
-
-
-def _pairs_frame(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-
-
-def _meet(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of one shard, and the members of its crowded buckets."""
-    entries = np.unique(np.concatenate([np.frombuffer(x.as_py(), ENTRY) for g in groups for x in g.column(1)]))
-    starts = np.flatnonzero(np.r_[True, entries["bucket"][1:] != entries["bucket"][:-1]])
-    counts = np.diff(np.r_[starts, len(entries)])
-    first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-
-    def keep(i: np.ndarray, j: np.ndarray) -> None:
-        a, b = entries[i], entries[j]
-        ok = _plausible(a, b, percent)
-        first.append(a["key"][ok])
-        second.append(b["key"][ok])
-
-    for step in range(1, SMALL_BUCKET):
-        for_step = (counts > step) & (counts <= SMALL_BUCKET)
-        if not for_step.any():
-            continue
-        base, room = starts[for_step], counts[for_step] - step
-        i = np.repeat(base, room) + np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
-        keep(i, i + step)
-    crowded = []
-    for start, count in zip(starts[counts > SMALL_BUCKET], counts[counts > SMALL_BUCKET], strict=True):
-        members = np.arange(start, start + count)
-        # The hub is the member whose parity lies closest to the majority's.
-        bits = (entries["parity"][members][:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
-        centre = bits.mean(axis=0) > 0.5
-        hub = members[np.argmin((bits != centre).sum(axis=1))]
-        keep(members, np.full(count, hub))
-        crowded.append(entries[members])
-    pairs = _pairs_frame(np.concatenate(first), np.concatenate(second))
-    none = pa.nulls(len(pairs), pa.int64())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none, none, none],
-        names=["a", "b", "bucket", "parity", "size"],
-    )
-    for members in crowded:
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(members["key"]), pa.nulls(len(members), pa.int64()),
-                pa.array(members["bucket"].astype(np.int64)), pa.array(members["parity"].astype(np.int64)),
-                pa.array(members["size"].astype(np.int64)),
-            ],
-            names=["a", "b", "bucket", "parity", "size"],
-        )
-
-
-def _meet_again(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of one crowded bucket whose members are still in different components."""
-    table = pa.Table.from_batches(list(groups))
-    entries = np.empty(len(table), ENTRY)
-    for name, column in (("key", "a"), ("parity", "parity"), ("size", "size")):
-        entries[name] = table[column].to_numpy().astype(ENTRY[name])
-    root = table["root"].to_numpy()
-    order = np.argsort(root, kind="stable")
-    entries, root = entries[order], root[order]
-    ends = np.searchsorted(root, root, "right")
-    for i in np.flatnonzero(ends < len(root)):
-        others = entries[ends[i] :]
-        ok = _plausible(np.repeat(entries[i : i + 1], len(others)), others, percent)
-        if ok.any():
-            pairs = _pairs_frame(np.full(ok.sum(), entries["key"][i]), others["key"][ok])
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-
-def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        last, left = None, None
-        for i in range(batch.num_rows):
-            a = batch.column(0)[i].as_py()
-            if a != last:
-                last, left = a, shingle_set(batch.column(2)[i].as_py(), width)
-            right = shingle_set(batch.column(3)[i].as_py(), width)
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            keep.append(100 * both >= percent * (len(left) + len(right) - both))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-
-def _linked(pairs: DataFrame, docs: DataFrame, keys: DataFrame, width: int, percent: int) -> DataFrame:
-    """The candidate pairs whose texts are similar, compared exactly."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    holders = keys.join(wanted, "set_key", "left_semi").select(F.col("doc_id").alias("holder")).distinct()
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = (shingle_set(x.as_py(), width) for x in batch.column(0))
-            found = [set_key(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column(0)], names=["set_key", "body"])
-
-    texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["holder"]), "left_semi").select("text")
-    texts = texts.mapInArrow(keyed, "set_key long, body string").where("set_key is not null")
-    texts = stored(texts.groupBy("set_key").agg(F.min("body").alias("body")), "texts")
-    left = texts.select(F.col("set_key").alias("a"), F.col("body").alias("left"))
-    right = texts.select(F.col("set_key").alias("b"), F.col("body").alias("right"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return stored(both.mapInArrow(partial(_verify, width=width, percent=percent), "a long, b long"), "links")
+        yield blocks(held, shards)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -299,26 +153,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         partial(_file, width=width, percent=percent, lows=lows, plan=plan, shards=shards), "shard long, entries binary"
     )
 
-    def meet(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _meet(groups, percent)
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [set_key(s) if len(s) else None for s in shingle_sets(batch.column(0), width)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column(0)], names=["set_key", "body"])
 
-    def meet_again(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _meet_again(groups, percent)
+    def bodies(wanted: DataFrame) -> DataFrame:
+        holders = keys.join(wanted, "set_key", "left_semi").select(F.col("doc_id").alias("holder")).distinct()
+        texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["holder"]), "left_semi").select("text")
+        return texts.mapInArrow(keyed, "set_key long, body string").where("set_key is not null")
 
-    shape = "a long, b long, bucket long, parity long, size long"
-    met = stored(filed.groupBy("shard").applyInArrow(meet, shape), "met")
-    links = _linked(met.where("b is not null").select("a", "b").distinct(), docs, keys, width, percent)
-    roots = connected_components(links)
-    crowded = met.where("b is null").select("a", "bucket", "parity", "size")
-    if not crowded.isEmpty():
-        labelled = crowded.join(roots, crowded["a"] == roots["node"], "left").select(
-            "a", "bucket", "parity", "size", F.coalesce("root", "a").alias("root")
-        )
-        again = labelled.groupBy("bucket").applyInArrow(meet_again, "a long, b long")
-        again = stored(again.distinct(), "again")
-        if not again.isEmpty():
-            more = _linked(again, docs, keys, width, percent)
-            roots = connected_components(links.union(more))
+    roots = group_similar(filed, bodies, width, percent)
     named = keys.join(roots, keys["set_key"] == roots["node"], "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root")
     )

@@ -1,11 +1,26 @@
-"""Words, shingles and 64-bit hashes of whole texts, for use inside Spark tasks."""
+"""Words, shingles and 64-bit hashes of whole texts, for use inside Spark tasks.
+
+Words are the runs of bytes between ASCII white space, with A-Z lower-cased;
+other letters and other kinds of space stay as they are.  A whole column is
+hashed at once: with ``r`` odd, the sum of ``letter * r**position`` over a word
+times ``r**-start`` does not depend on where the word stands, so running sums
+over the buffer give every word's hash without a loop over words.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
-import xxhash
+import pyarrow as pa
 
-_hash = xxhash.xxh3_64_intdigest
+SPACE = np.zeros(256, np.bool_)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Bytes that are hashed together; a longer word extends its piece.
+PIECE_BYTES = 1 << 19
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 # Odd multipliers that give each position of a shingle its own weight.
 _WEIGHTS = np.array(
@@ -14,20 +29,6 @@ _WEIGHTS = np.array(
 )
 
 
-def words(text: str | None) -> list[bytes]:
-    """Words of ``text`` between ASCII white space, with A-Z lower-cased.
-
-    ``bytes.lower`` and ``bytes.split`` touch ASCII characters only, so other
-    letters and other kinds of space stay inside the words.
-    """
-    return text.encode("utf-8", "replace").lower().split() if text else []
-
-
-def hashes(items: list[bytes]) -> np.ndarray:
-    """One 64-bit hash per item."""
-    return np.fromiter(map(_hash, items), np.uint64, len(items))
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -35,6 +36,66 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _letters() -> np.ndarray:
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+    values[65:91] = values[97:123]
+    return values
+
+
+LETTERS = _letters()
+
+
+@lru_cache(maxsize=2)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    out = []
+    for base in (BASE, INVERSE):
+        steps = np.full(length, base, np.uint64)
+        steps[0] = 1
+        out.append(np.multiply.accumulate(steps))
+    return out[0], out[1]
+
+
+def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a string column and the offsets of its rows; null counts as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    body = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data is not None else np.empty(0, np.uint8)
+    return body, bounds - bounds[0]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column in order, and where each row's words begin and end.
+
+    Row ``i`` holds the words from ``bounds[i]`` to ``bounds[i + 1]``.
+    """
+    body, bounds = _buffers(texts)
+    edge = np.zeros(len(body) + 1, np.bool_)
+    edge[bounds] = True
+    found, places, at, room = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0, PIECE_BYTES
+    while at < len(body):
+        piece = body[at : at + room]
+        space = SPACE[piece]
+        if at + len(piece) < len(body):
+            cut = len(piece) - int(space[::-1].argmax()) if space.any() else 0
+            if not cut:
+                room *= 2
+                continue
+            piece, space = piece[:cut], space[:cut]
+        new = edge[at : at + len(piece) + 1]
+        begins, stops = ~space, ~space
+        begins[1:] &= space[:-1] | new[1:-1]
+        stops[:-1] &= space[1:] | new[1:-1]
+        first, last = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+        up, down = _powers(1 << max(19, (len(piece) - 1).bit_length()))
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(LETTERS[piece] * up[: len(piece)], out=sums[1:])
+        found.append(mix((sums[last] - sums[first]) * down[first]))
+        places.append(first + at)
+        at, room = at + len(piece), PIECE_BYTES
+    return np.concatenate(found), np.searchsorted(np.concatenate(places), bounds)
+
+
 def shingles(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` words, in text order.
 
@@ -51,6 +112,8 @@ def shingles(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct shingle hashes of ``text``."""
-    return np.unique(shingles(hashes(words(text)), width))
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct shingle hashes of each text of a column."""
+    found, bounds = word_hashes(texts)
+    for i in range(len(texts)):
+        yield np.unique(shingles(found[bounds[i] : bounds[i + 1]], width))
