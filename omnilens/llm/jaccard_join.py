@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key
 from omnilens.llm.stored import stored
-from omnilens.llm.words import mix, shingle_sets
+from omnilens.llm.words import mix, shingle_sets, slices
 
 # Chance that a shingle of one text also occurs in an unrelated text of its
 # band; only the cost estimate uses it.
@@ -65,7 +65,7 @@ def allocate(low: int, high: int, texts: int, percent: int) -> tuple[int, int]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 1):
         sizes, keys = [], []
         for members in shingle_sets(batch.column(1), width):
             sizes.append(len(members))
@@ -99,7 +99,7 @@ def _file(
 
     held: list[np.ndarray] = []
     waiting = 0
-    for batch in batches:
+    for batch in slices(batches):
         for members in shingle_sets(batch.column(0), width):
             size = len(members)
             if not size:
@@ -154,7 +154,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     )
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [set_key(s) if len(s) else None for s in shingle_sets(batch.column(0), width)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), batch.column(0)], names=["set_key", "body"])
 

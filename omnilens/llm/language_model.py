@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from omnilens.llm.arrays import Shards, mapped_folder, save, shard_of
 from omnilens.llm.stored import stored
-from omnilens.llm.words import mix, word_hashes
+from omnilens.llm.words import mix, slices, word_hashes
 
 # Closes every text and is predicted like a word; no word hashes to it in practice.
 END = np.uint64(0x5EED0FE11D)
@@ -80,8 +80,8 @@ def counted(docs: DataFrame, keys_of, shards: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
-        for batch in batches:
-            held.append(keys_of(batch.column(0)))
+        for part in slices(batches):
+            held.append(keys_of(part.column(0)))
             waiting += len(held[-1])
             if waiting >= HELD_TOKENS:
                 yield blocks(held, shards)
@@ -285,9 +285,9 @@ def scored(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = model.scores(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())], names=["doc_id", *found])
+        for part in slices(batches, 1):
+            found = model.scores(part.column(1))
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, found.values())], names=["doc_id", *found])
 
     shape = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return docs.select("doc_id", "text").mapInArrow(score, shape)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key
 from omnilens.llm.stored import stored
-from omnilens.llm.words import mix, shingles, word_hashes
+from omnilens.llm.words import mix, shingles, slices, word_hashes
 
 # Shorter paragraphs recur by nature: headings, list items, licence lines.
 MIN_WORDS = 40
@@ -69,7 +69,7 @@ def band_buckets(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], width: int, min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 1):
         row, start, length, _, spans = paragraphs(batch.column(1), min_words)
         keys = [set_key(np.unique(shingles(s, width))) for s in spans]
         yield pa.RecordBatch.from_arrays(
@@ -80,7 +80,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch], width: int, min_words: int)
 
 def _file(batches: Iterator[pa.RecordBatch], width: int, min_words: int, bands: int, rows: int, shards: int) -> Iterator[pa.RecordBatch]:
     held, waiting, known = [], 0, set()
-    for batch in batches:
+    for batch in slices(batches):
         for span in paragraphs(batch.column(0), min_words)[4]:
             members = np.unique(shingles(span, width))
             key = set_key(members)
@@ -118,7 +118,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
     )
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             _, _, _, body, spans = paragraphs(batch.column(0), min_words)
             keys = [set_key(np.unique(shingles(s, width))) for s in spans]
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(body, pa.string())], names=["set_key", "body"])

@@ -19,6 +19,8 @@ SPACE = np.zeros(256, np.bool_)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Bytes that are hashed together; a longer word extends its piece.
 PIECE_BYTES = 1 << 19
+# Text that a task works on at once.
+SLICE_BYTES = 1 << 22
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -64,6 +66,17 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body, bounds - bounds[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The batches in parts with at most about ``SLICE_BYTES`` of text each, or one longer text."""
+    for batch in batches:
+        _, bounds = _buffers(batch.column(column))
+        part = bounds[1:] // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column in order, and where each row's words begin and end.
 
