@@ -152,7 +152,7 @@ def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     """All identifiers of a text: (kind, start, end, disguised), by kind, then start.
 
     Positions count code points of the original text, the end excluded.  A
-    disguised identifier is added only where no plain one was found.
+    disguised identifier is added unless it lies inside a plain one.
     """
     if not text:
         return []
@@ -162,7 +162,7 @@ def personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     if now:
         for kind, start, end in plain_spans(now.text):
             begin, stop = now.starts[start], now.ends[end - 1]
-            if not any(begin < e and s < stop for _, s, e in plain):
+            if not any(s <= begin and stop <= e for _, s, e in plain):
                 spans.append((kind, begin, stop, True))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
