@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key
+from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key, sketch
 from omnilens.llm.stored import stored
 from omnilens.llm.words import mix, shingle_sets, slices
 
@@ -66,13 +66,14 @@ def allocate(low: int, high: int, texts: int, percent: int) -> tuple[int, int]:
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 1):
-        sizes, keys = [], []
+        sizes, keys, sketches = [], [], []
         for members in shingle_sets(batch.column(1), width):
             sizes.append(len(members))
             keys.append(set_key(members) if len(members) else None)
+            sketches.append(sketch(members) if len(members) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-            names=["doc_id", "n_shingles", "set_key"],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())],
+            names=["doc_id", "n_shingles", "set_key", "sketch"],
         )
 
 
@@ -129,7 +130,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     ignored.
     """
     docs = docs.select("doc_id", "text")
-    shape = "doc_id long, n_shingles long, set_key long"
+    shape = "doc_id long, n_shingles long, set_key long, sketch binary"
     sets = stored(docs.mapInArrow(partial(_describe, width=width, percent=percent), shape), "sets")
     keys = stored(
         sets.where("set_key is not null").groupBy("set_key")
@@ -163,7 +164,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         texts = docs.join(holders, docs["doc_id"].eqNullSafe(holders["holder"]), "left_semi").select("text")
         return texts.mapInArrow(keyed, "set_key long, body string").where("set_key is not null")
 
-    roots = group_similar(filed, bodies, width, percent)
+    roots = group_similar(filed, sets.where("set_key is not null").select("set_key", "sketch"), bodies, width, percent)
     named = keys.join(roots, keys["set_key"] == roots["node"], "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root")
     )

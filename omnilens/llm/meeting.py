@@ -22,7 +22,7 @@ from omnilens.llm.stored import stored
 from omnilens.llm.words import mix, shingle_sets
 
 # Buckets up to this size list all their pairs at once.
-SMALL_BUCKET = 24
+SMALL_BUCKET = 8
 # Entries that one task sorts in memory.
 ENTRIES_PER_SHARD = 2_000_000
 
@@ -32,6 +32,24 @@ def set_key(members: np.ndarray) -> int:
     return int(mix(members + np.uint64(len(members))).sum(dtype=np.uint64).astype(np.int64))
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """Parities of a set's members over at least twice as many places as members.
+
+    Each member in which two sets differ changes one place, so the number of
+    changed places never exceeds that of differing members, and for unrelated
+    sets comes close to it.
+    """
+    places = max(64, 1 << (2 * len(members) - 1).bit_length())
+    odd = np.bincount((members & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches of different lengths, folded to the shortest, one row each."""
+    least = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, least // 8), axis=0) for s in sketches])
+
+
 ENTRY = np.dtype([("bucket", "<u8"), ("key", "<i8"), ("parity", "<u8"), ("size", "<i4")])
 
 
@@ -115,36 +133,27 @@ def _meet(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordB
         crowded.append(entries[members])
     pairs = _pairs_frame(np.concatenate(first), np.concatenate(second))
     none = pa.nulls(len(pairs), pa.int64())
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none, none, none],
-        names=["a", "b", "bucket", "parity", "size"],
-    )
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none, none], names=["a", "b", "bucket", "size"])
     for members in crowded:
+        bucket, size = (pa.array(members[c].astype(np.int64)) for c in ("bucket", "size"))
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(members["key"]), pa.nulls(len(members), pa.int64()),
-                pa.array(members["bucket"].astype(np.int64)), pa.array(members["parity"].astype(np.int64)),
-                pa.array(members["size"].astype(np.int64)),
-            ],
-            names=["a", "b", "bucket", "parity", "size"],
+            [pa.array(members["key"]), pa.nulls(len(members), pa.int64()), bucket, size], names=["a", "b", "bucket", "size"]
         )
 
 
 def _meet_again(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of one crowded bucket whose members are still in different components."""
-    table = pa.Table.from_batches(list(groups))
-    entries = np.empty(len(table), ENTRY)
-    for name, column in (("key", "a"), ("parity", "parity"), ("size", "size")):
-        entries[name] = table[column].to_numpy().astype(ENTRY[name])
-    root = table["root"].to_numpy()
-    order = np.argsort(root, kind="stable")
-    entries, root = entries[order], root[order]
+    table = pa.Table.from_batches(list(groups)).sort_by("root")
+    key, size, root = (table[c].to_numpy() for c in ("a", "size", "root"))
+    bits = folded(table["sketch"].to_pylist())
     ends = np.searchsorted(root, root, "right")
     for i in np.flatnonzero(ends < len(root)):
-        others = entries[ends[i] :]
-        ok = _plausible(np.repeat(entries[i : i + 1], len(others)), others, percent)
+        other = slice(ends[i], None)
+        small, large = np.minimum(size[i], size[other]), np.maximum(size[i], size[other])
+        changed = np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1)
+        ok = (small * 100 >= large * percent) & (changed * (100 + percent) <= (small + large) * (100 - percent))
         if ok.any():
-            pairs = _pairs_frame(np.full(ok.sum(), entries["key"][i]), others["key"][ok])
+            pairs = _pairs_frame(np.full(ok.sum(), key[i]), key[other][ok])
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
@@ -167,10 +176,13 @@ def _similar(pairs: DataFrame, bodies: Callable[[DataFrame], DataFrame], width:
     return stored(both.mapInArrow(partial(_verify, width=width, percent=percent), "a long, b long"), "links")
 
 
-def group_similar(filed: DataFrame, bodies: Callable[[DataFrame], DataFrame], width: int, percent: int) -> DataFrame:
+def group_similar(
+    filed: DataFrame, sketches: DataFrame, bodies: Callable[[DataFrame], DataFrame], width: int, percent: int
+) -> DataFrame:
     """Components of the sets in ``filed`` (blocks of entries by ``shard``).
 
-    ``bodies`` maps a table of set keys to their texts (``set_key``, ``body``).
+    ``sketches`` holds the :func:`sketch` of every set (``set_key``, ``sketch``),
+    and ``bodies`` maps a table of set keys to their texts (``set_key``, ``body``).
     Returns ``node`` and ``root`` for every set that is similar to another.
     """
 
@@ -180,16 +192,17 @@ def group_similar(filed: DataFrame, bodies: Callable[[DataFrame], DataFrame], wi
     def meet_again(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _meet_again(groups, percent)
 
-    shape = "a long, b long, bucket long, parity long, size long"
+    shape = "a long, b long, bucket long, size long"
     met = stored(filed.groupBy("shard").applyInArrow(meet, shape), "met")
     links = _similar(met.where("b is not null").select("a", "b").distinct(), bodies, width, percent)
     roots = connected_components(links)
-    crowded = met.where("b is null").select("a", "bucket", "parity", "size")
+    crowded = met.where("b is null").drop("b")
     if crowded.isEmpty():
         return roots
-    labelled = crowded.join(roots, crowded["a"] == roots["node"], "left").select(
-        "a", "bucket", "parity", "size", F.coalesce("root", "a").alias("root")
-    )
+    own = sketches.groupBy("set_key").agg(F.min("sketch").alias("sketch"))
+    own = stored(own.join(crowded.select(F.col("a").alias("set_key")).distinct(), "set_key", "left_semi"), "sketches")
+    labelled = crowded.join(roots, crowded["a"] == roots["node"], "left").join(own, F.col("a") == own["set_key"])
+    labelled = labelled.select("a", "bucket", "size", F.coalesce("root", "a").alias("root"), "sketch")
     again = stored(labelled.groupBy("bucket").applyInArrow(meet_again, "a long, b long").distinct(), "again")
     if again.isEmpty():
         return roots

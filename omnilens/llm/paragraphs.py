@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key
+from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key, sketch
 from omnilens.llm.stored import stored
 from omnilens.llm.words import mix, shingles, slices, word_hashes
 
@@ -71,10 +71,11 @@ def band_buckets(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
 def _occurrences(batches: Iterator[pa.RecordBatch], width: int, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 1):
         row, start, length, _, spans = paragraphs(batch.column(1), min_words)
-        keys = [set_key(np.unique(shingles(s, width))) for s in spans]
+        sets = [np.unique(shingles(s, width)) for s in spans]
+        places = [pa.array(x, pa.int64()) for x in (start, length, [set_key(s) for s in sets])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(keys, pa.int64())],
-            names=["doc_id", "start", "length", "set_key"],
+            [batch.column(0).take(pa.array(row, pa.int64())), *places, pa.array([sketch(s) for s in sets], pa.binary())],
+            names=["doc_id", "start", "length", "set_key", "sketch"],
         )
 
 
@@ -110,7 +111,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
     bands, rows = tuned(percent)
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = stored(
-        docs.mapInArrow(partial(_occurrences, width=width, min_words=min_words), "doc_id long, start long, length long, set_key long"),
+        docs.mapInArrow(partial(_occurrences, width=width, min_words=min_words), "doc_id long, start long, length long, set_key long, sketch binary"),
         "paragraphs",
     )
     filed = docs.select("text").mapInArrow(
@@ -128,7 +129,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
         texts = docs.join(holders.select("holder").distinct(), docs["doc_id"].eqNullSafe(F.col("holder")), "left_semi")
         return texts.select("text").mapInArrow(keyed, "set_key long, body string").join(wanted, "set_key", "left_semi")
 
-    roots = group_similar(filed, bodies, width, percent)
+    roots = group_similar(filed, found.select("set_key", "sketch"), bodies, width, percent)
     sizes = found.groupBy("set_key").agg(F.count("*").alias("n"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "start")).alias("first"))
     named = sizes.join(roots, sizes["set_key"] == roots["node"], "left").withColumn("component_id", F.coalesce("root", "set_key"))
     groups = named.groupBy("component_id").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
