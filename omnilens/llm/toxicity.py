@@ -130,7 +130,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> FactorizationMachine:
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000) -> FactorizationMachine:
     """Fit on at most ``max_texts`` labelled texts outside the held-out fold.
 
     The sample is the labelled ids with the lowest hashes.  Labels that are
