@@ -9,7 +9,7 @@ yet no link between different groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -44,7 +44,7 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def folded(sketches: list[bytes]) -> np.ndarray:
+def folded(sketches: Sequence[bytes]) -> np.ndarray:
     """Sketches of different lengths, folded to the shortest, one row each."""
     least = min(map(len, sketches))
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, least // 8), axis=0) for s in sketches])
@@ -93,27 +93,17 @@ def _plausible(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return (small.astype(np.int64) * 100 >= large.astype(np.int64) * percent) & (changed <= most) & (a["key"] != b["key"])
 
 
-def _pairs_frame(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distinct pairs, the smaller key first."""
-    low, high = np.minimum(a, b), np.maximum(a, b)
-    order = np.lexsort((high, low))
-    low, high = low[order], high[order]
-    new = np.r_[True, (low[1:] != low[:-1]) | (high[1:] != high[:-1])][: len(low)]
-    return np.stack([low[new], high[new]], axis=1)
-
-
 def _meet(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of one shard, and the members of its crowded buckets."""
     entries = ordered(np.concatenate([np.frombuffer(x.as_py(), ENTRY) for g in groups for x in g.column(1)]))
     starts = np.flatnonzero(np.r_[True, entries["bucket"][1:] != entries["bucket"][:-1]])
     counts = np.diff(np.r_[starts, len(entries)])
-    first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    pairs = []
 
     def keep(i: np.ndarray, j: np.ndarray) -> None:
         a, b = entries[i], entries[j]
         ok = _plausible(a, b, percent)
-        first.append(a["key"][ok])
-        second.append(b["key"][ok])
+        pairs.append(np.stack([np.minimum(a["key"], b["key"]), np.maximum(a["key"], b["key"]), a["size"] + b["size"]], axis=1)[ok])
 
     for step in range(1, SMALL_BUCKET):
         for_step = (counts > step) & (counts <= SMALL_BUCKET)
@@ -131,9 +121,13 @@ def _meet(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordB
         hub = members[np.argmin((bits != centre).sum(axis=1))]
         keep(members, np.full(count, hub))
         crowded.append(entries[members])
-    pairs = _pairs_frame(np.concatenate(first), np.concatenate(second))
-    none = pa.nulls(len(pairs), pa.int64())
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none, none], names=["a", "b", "bucket", "size"])
+    found = np.concatenate(pairs) if pairs else np.empty((0, 3), np.int64)
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    found = found[np.r_[True, (found[1:, :2] != found[:-1, :2]).any(axis=1)][: len(found)]]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(found[:, 0]), pa.array(found[:, 1]), pa.nulls(len(found), pa.int64()), pa.array(found[:, 2])],
+        names=["a", "b", "bucket", "size"],
+    )
     for members in crowded:
         bucket, size = (pa.array(members[c].astype(np.int64)) for c in ("bucket", "size"))
         yield pa.RecordBatch.from_arrays(
@@ -153,8 +147,21 @@ def _meet_again(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         changed = np.bitwise_count(bits[i] ^ bits[other]).sum(axis=1)
         ok = (small * 100 >= large * percent) & (changed * (100 + percent) <= (small + large) * (100 - percent))
         if ok.any():
-            pairs = _pairs_frame(np.full(ok.sum(), key[i]), key[other][ok])
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            others = key[other][ok]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(key[i], others)), pa.array(np.maximum(key[i], others))], names=["a", "b"]
+            )
+
+
+def _close(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches leave them possible; ``size`` is the sum of their sizes."""
+    for batch in batches:
+        changed = []
+        for two in zip(batch["left"].to_pylist(), batch["right"].to_pylist(), strict=True):
+            left, right = folded(two)
+            changed.append(int(np.bitwise_count(left ^ right).sum()))
+        ok = np.array(changed) * (100 + percent) <= batch["size"].to_numpy() * (100 - percent)
+        yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -194,13 +201,16 @@ def group_similar(
 
     shape = "a long, b long, bucket long, size long"
     met = stored(filed.groupBy("shard").applyInArrow(meet, shape), "met")
-    links = _similar(met.where("b is not null").select("a", "b").distinct(), bodies, width, percent)
+    own = stored(sketches.groupBy("set_key").agg(F.min("sketch").alias("sketch")), "sketches")
+    pairs = met.where("b is not null").select("a", "b", "size").distinct()
+    for side, name in (("a", "left"), ("b", "right")):
+        pairs = pairs.join(own.select(F.col("set_key").alias(side), F.col("sketch").alias(name)), side)
+    pairs = stored(pairs.mapInArrow(partial(_close, percent=percent), "a long, b long"), "pairs")
+    links = _similar(pairs, bodies, width, percent)
     roots = connected_components(links)
     crowded = met.where("b is null").drop("b")
     if crowded.isEmpty():
         return roots
-    own = sketches.groupBy("set_key").agg(F.min("sketch").alias("sketch"))
-    own = stored(own.join(crowded.select(F.col("a").alias("set_key")).distinct(), "set_key", "left_semi"), "sketches")
     labelled = crowded.join(roots, crowded["a"] == roots["node"], "left").join(own, F.col("a") == own["set_key"])
     labelled = labelled.select("a", "bucket", "size", F.coalesce("root", "a").alias("root"), "sketch")
     again = stored(labelled.groupBy("bucket").applyInArrow(meet_again, "a long, b long").distinct(), "again")
