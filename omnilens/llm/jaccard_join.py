@@ -33,7 +33,7 @@ from omnilens.llm.words import mix, shingle_sets, slices
 
 # Chance that a shingle of one text also occurs in an unrelated text of its
 # band; only the cost estimate uses it.
-SHARED_BY_CHANCE = 0.05
+SHARED_BY_CHANCE = 0.02
 
 
 def most_different(a: int, b: int, percent: int) -> int:
