@@ -29,10 +29,6 @@ from pyspark.sql import functions as F
 
 from omnilens.session import ensure_checkpoint_dir
 
-# Largest per-partition block table that is broadcast to the numbered rows;
-# beyond it the blocks are joined with a regular shuffle join.
-MAX_BROADCAST_BLOCKS = 1_000_000
-
 
 def first_by(
     df: DataFrame,
@@ -105,8 +101,6 @@ def with_positions(
         "_part", *[F.col(c).alias(f"_b_{c}") for c in by], "_offset", "_first",
         *([size_name] if size_name else []),
     )
-    if blocks.count() <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
     cond = ranged["_part"] == blocks["_part"]
     for c in by:
         cond = cond & ranged[c].eqNullSafe(blocks[f"_b_{c}"])

@@ -2,8 +2,9 @@
 
 ``ingest_txn_lines`` and ``ingest_visit_scans`` validate the declared schema,
 send rows that break a rule to a quarantine table with the reasons, drop
-repeated deliveries of an id and write the clean table.  Writes replace what
-an earlier run wrote, so re-running after a stop cannot duplicate an id.
+repeated deliveries of an id and write the clean table.  Transaction lines come
+in many loads, each added to what is stored; the visit snapshot comes whole and
+replaces the one before.  Re-running after a stop cannot duplicate an id.
 
 The rules are column expressions (``rejection_reasons``) shared with the
 streaming ingest, so batch and stream accept exactly the same rows.
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
-from omnilens.session import run_folder
+from omnilens.session import read_if_written, run_folder
 from omnilens.sources import tables
 
 TXN_REQUIRED = (
@@ -67,19 +68,21 @@ def split_txn_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ingest_txn_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """Write ``target/clean`` (partitioned by fiscal year) and ``target/quarantine``.
+    """Add one load to ``target/clean`` (partitioned by fiscal year) and ``target/quarantine``.
 
-    Fiscal-year partitions present in this load are replaced, others kept.
-    Returns the clean table read back, columns in declared order.
+    Lines of earlier loads stay, and lines that are already stored are not
+    added again, so a load may come in parts, late or twice.  Returns the
+    clean table read back, columns in declared order.
     """
     clean, quarantine = split_txn_lines(raw)
-    (
-        clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year_nbr")
-        .parquet(f"{target}/clean")
-    )
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    stored = read_if_written(spark, f"{target}/clean")
+    if stored is not None:
+        clean = clean.join(stored.select("line_id"), "line_id", "left_anti")
+    rejected = read_if_written(spark, f"{target}/quarantine")
+    if rejected is not None:
+        quarantine = quarantine.exceptAll(rejected.select(*quarantine.columns))
+    clean.write.mode("append").partitionBy("fiscal_year_nbr").parquet(f"{target}/clean")
+    quarantine.write.mode("append").parquet(f"{target}/quarantine")
     cols = [f.name for f in tables.TXN_LINES.fields]
     return spark.read.parquet(f"{target}/clean").select(*cols)
 

@@ -2,9 +2,9 @@
 
 The copy is written with dynamic partition overwrite: re-running replaces the
 (week, level) partitions it writes and leaves the others alone, so it can be
-re-run for the same period without doubling rows.  Rows are spread over
-``files_per_partition`` tasks per partition (a hash of the line id), so one
-large partition is written by several tasks rather than one.
+re-run for the same period without doubling rows.  Rows are gathered by
+partition before they are written, and Spark splits large partitions over
+several tasks and joins small ones, by their measured size.
 """
 
 from __future__ import annotations
@@ -37,13 +37,11 @@ def write_store_partitioned(
     target: str,
     as_of: str | dt.date = "2018-03-31",
     months: int = 10,
-    files_per_partition: int = 1,
 ) -> DataFrame:
     """Write the copy to ``target``; return one row per written partition with its row count."""
     rows = recent_store_lines(txn, as_of, months)
-    salt = F.pmod(F.xxhash64("line_id"), F.lit(files_per_partition))
     (
-        rows.repartition(*PARTITION_KEYS, salt)
+        rows.hint("rebalance", *[F.col(c) for c in PARTITION_KEYS])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_KEYS)

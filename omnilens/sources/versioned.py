@@ -15,40 +15,18 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omnilens.session import read_if_written
+
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version number under ``root``, or None when empty."""
-    try:
-        versions = spark.read.parquet(root).select("version")
-    except Exception:  # the folder does not exist yet
+    versions = read_if_written(spark, root)
+    if versions is None:
         return None
     row = versions.agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 
 
-def read_version_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
-    """Rows of the latest version below ``version``, or None when there is none."""
-    try:
-        all_rows = spark.read.parquet(root)
-    except Exception:  # the folder does not exist yet
-        return None
-    row = all_rows.where(F.col("version") < version).agg(F.max("version").alias("v")).first()
-    if row is None or row["v"] is None:
-        return None
-    return all_rows.where(F.col("version") == row["v"]).drop("version")
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as version ``version``, replacing that version if it exists."""
-    (
-        df.withColumn("version", F.lit(version).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(root)
-    )
-
-
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the latest version (without the version column)."""
     version = latest_version(spark, root)

@@ -23,6 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omnilens.session import read_if_written
+
 Fold = dict[str, Callable[[Column], Column]]
 
 _BATCHES = "batches"
@@ -48,13 +50,6 @@ def batch_deltas(root: str, reduce: Callable[[DataFrame], DataFrame]) -> Callabl
     return write_batch
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written there yet
-        return None
-
-
 def _fold(df: DataFrame, keys: list[str], fold: Fold) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     # Keep the declared types: a sum of decimals would otherwise widen.
@@ -62,7 +57,7 @@ def _fold(df: DataFrame, keys: list[str], fold: Fold) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    snaps = _read(spark, f"{root}/{_SNAPSHOTS}")
+    snaps = read_if_written(spark, f"{root}/{_SNAPSHOTS}")
     if snaps is None:
         return None, -1
     row = snaps.agg(F.max("upto").alias("v")).first()
@@ -75,7 +70,7 @@ def _latest_snapshot(spark: SparkSession, root: str) -> tuple[DataFrame | None,
 def read_folded(spark: SparkSession, root: str, keys: list[str], fold: Fold) -> DataFrame:
     """Current table under ``root``: latest snapshot plus later batches, folded by key."""
     snapshot, upto = _latest_snapshot(spark, root)
-    batches = _read(spark, f"{root}/{_BATCHES}")
+    batches = read_if_written(spark, f"{root}/{_BATCHES}")
     parts = []
     if snapshot is not None:
         parts.append(snapshot)
@@ -92,7 +87,7 @@ def read_folded(spark: SparkSession, root: str, keys: list[str], fold: Fold) ->
 
 def compact_deltas(spark: SparkSession, root: str, keys: list[str], fold: Fold) -> int:
     """Write the folded table as a snapshot covering every batch so far; returns its batch id."""
-    batches = _read(spark, f"{root}/{_BATCHES}")
+    batches = read_if_written(spark, f"{root}/{_BATCHES}")
     if batches is None:
         raise FileNotFoundError(f"no batch written under {root}")
     row = batches.agg(F.max("batch").alias("v")).first()

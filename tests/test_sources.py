@@ -5,6 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from omnilens.session import read_if_written
 from omnilens.sources import customer_base as cb
 from omnilens.sources import ingest, partitioned, tables
 from tests.compare import assert_same
@@ -37,6 +38,41 @@ def test_ingest_rerun_keeps_one_row_per_line(spark, sf0001):
     assert first + rejected.count() == raw.select("line_id").distinct().count()
 
 
+def test_ingest_in_parts_keeps_every_line(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="ingest-")
+    raw = tables.txn_lines(spark, sf0001)
+    # Made-up rejects: lines of a channel that does not exist.
+    bad = raw.limit(5).withColumn("channel", F.lit("FAX"))
+    late = raw.where("line_id % 3 = 0")
+    ingest.ingest_txn_lines(spark, raw.where("line_id % 3 <> 0").union(bad), target)
+    for _ in range(2):
+        clean = ingest.ingest_txn_lines(spark, late, target)
+    expected, _ = ingest.split_txn_lines(raw)
+    assert sorted(r[0] for r in clean.select("line_id").collect()) == sorted(r[0] for r in expected.select("line_id").collect())
+    assert spark.read.parquet(f"{target}/quarantine").count() == 5
+
+
+def test_unreadable_table_is_an_error(spark, tmp_path):
+    assert read_if_written(spark, f"{tmp_path}/none") is None
+    (tmp_path / "bad.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_written(spark, f"{tmp_path}/bad.parquet")
+
+
+def test_large_partition_is_written_by_several_tasks(spark):
+    target = tempfile.mkdtemp(prefix="partitioned-") + "/copy"
+    txn = spark.range(60_000).selectExpr(
+        "id as line_id", "date'2018-03-01' as visit_date", "'STORE' as channel", "4 as wm_week_nbr", "10000 as mdse_l0", "uuid() as cat"
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        for _ in range(2):
+            assert partitioned.write_store_partitioned(spark, txn, target).first()["rows"] == 60_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(spark.read.parquet(target).inputFiles()) > 1
+
+
 def test_partitioned_copy_rerun_does_not_double(spark, sf0001):
     target = tempfile.mkdtemp(prefix="partitioned-") + "/copy"
     txn = tables.txn_lines(spark, sf0001)
