@@ -1,10 +1,15 @@
-"""Find and remove paragraphs that recur across documents, exactly or nearly.
+"""Find and remove text that recurs across documents, exactly or nearly.
 
-Paragraphs are the lines of a text.  Each long enough paragraph gets a MinHash
-signature over its five-word shingles, cut into bands; paragraphs that agree in
-a band are compared exactly, and the similar ones form components.  The bands
-are tuned so that a pair at the threshold is met with high probability.  Of each
-component one occurrence stays.
+Paragraphs are long lines, and shorter lines joined with their neighbours.  Each
+gets a MinHash signature over its five-word shingles, cut into bands; paragraphs
+that agree in a band are compared exactly, and the similar ones form components.
+The bands are tuned so that a pair at the threshold is met with high
+probability.  Of each component one occurrence stays.
+
+A passage may also recur inside paragraphs that are otherwise different, or
+across their ends.  For these, runs of words are chosen by their content alone
+(winnowing): of every few successive runs the one with the smallest hash.  Two
+copies of a passage thus choose the same run, wherever they stand.
 """
 
 from __future__ import annotations
@@ -19,10 +24,13 @@ from pyspark.sql import functions as F
 
 from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key, sketch
 from omnilens.llm.stored import stored
-from omnilens.llm.words import mix, shingles, slices, word_hashes
+from omnilens.llm.words import mix, runs, shingles, slices, word_hashes, word_places
 
 # Shorter paragraphs recur by nature: headings, list items, licence lines.
 MIN_WORDS = 40
+# One of so many successive runs of words is chosen, so every repeated passage
+# that is longer than a paragraph's least length by ten words is found.
+WINDOW = 11
 # Similarity of unrelated paragraphs in the same style.
 BACKGROUND = 0.2
 
@@ -41,23 +49,66 @@ def tuned(percent: int, recall: float = 0.999) -> tuple[int, int]:
     return best[1], best[2]
 
 
+def joined_lines(counts: list[int], min_words: int) -> list[tuple[int, int]]:
+    """First and end line of each paragraph, given the words of each line.
+
+    A line with ``min_words`` stands alone.  Shorter ones are joined up to the
+    next such line, or to the first blank line after enough words.
+    """
+    found, first, held = [], 0, 0
+    for k, n in enumerate([*counts, min_words]):
+        if n >= min_words or (not n and held >= min_words):
+            if held >= min_words:
+                found.append((first, k))
+            if n >= min_words and k < len(counts):
+                found.append((k, k + 1))
+            first, held = k + 1, 0
+        elif not n and not held:
+            first = k + 1
+        else:
+            held += n
+    return found
+
+
 def paragraphs(texts: pa.Array, min_words: int) -> tuple[list, list, list, list, list]:
-    """Rows, starts, lengths, bodies and word hashes of the long enough lines of a column."""
-    row, start, body = [], [], []
+    """Rows, starts, lengths, bodies and word hashes of the paragraphs of a column."""
+    rows, starts, lengths, bodies, spans = [], [], [], [], []
+    found, bounds = word_hashes(texts)
+    begins, _ = word_places(texts)
     for i, text in enumerate(texts.to_pylist()):
-        at = 0
-        for line in (text or "").split("\n"):
-            # A word and its space take two characters at least.
-            if len(line) + 1 >= 2 * min_words:
-                row.append(i)
-                start.append(at)
-                body.append(line)
-            at += len(line) + 1
-    found, bounds = word_hashes(pa.array(body, pa.string()))
-    keep = np.flatnonzero(np.diff(bounds) >= min_words)
-    spans = [found[bounds[k] : bounds[k + 1]] for k in keep]
-    kept = [body[k] for k in keep]
-    return [row[k] for k in keep], [start[k] for k in keep], [len(b) for b in kept], kept, spans
+        if bounds[i + 1] - bounds[i] < min_words:
+            continue
+        edges = np.cumsum([0, *(len(line) + 1 for line in text.split("\n"))])
+        words = bounds[i] + np.searchsorted(begins[bounds[i] : bounds[i + 1]], edges)
+        counts = np.diff(words).tolist()
+        for first, end in joined_lines(counts, min_words):
+            while not counts[end - 1]:
+                end -= 1
+            rows.append(i)
+            starts.append(int(edges[first]))
+            lengths.append(int(edges[end] - edges[first]) - 1)
+            bodies.append(text[edges[first] : edges[end] - 1])
+            spans.append(found[words[first] : words[end]])
+    return rows, starts, lengths, bodies, spans
+
+
+def chosen(marks: np.ndarray) -> np.ndarray:
+    """Places of the smallest of every ``WINDOW`` successive values."""
+    if len(marks) < WINDOW:
+        return np.empty(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(marks, WINDOW)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
+def passages(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, starts, lengths and hashes of the chosen runs of ``min_words`` words of a column."""
+    found, bounds = word_hashes(texts)
+    begins, ends = word_places(texts)
+    marks = runs(found, min_words)
+    at = [bounds[i] + chosen(marks[bounds[i] : max(bounds[i], bounds[i + 1] - min_words + 1)]) for i in range(len(texts))]
+    row = np.repeat(np.arange(len(at)), [len(x) for x in at])
+    at = np.concatenate([np.empty(0, np.int64), *at])
+    return row, begins[at], ends[at + min_words - 1] - begins[at], marks[at].astype(np.int64)
 
 
 def band_buckets(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -69,13 +120,26 @@ def band_buckets(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], width: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Paragraphs with their sketches, and passages with the start of the paragraph that holds them."""
+    names = ["doc_id", "start", "length", "set_key", "sketch", "inside"]
     for batch in slices(batches, 1):
         row, start, length, _, spans = paragraphs(batch.column(1), min_words)
         sets = [np.unique(shingles(s, width)) for s in spans]
         places = [pa.array(x, pa.int64()) for x in (start, length, [set_key(s) for s in sets])]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row, pa.int64())), *places, pa.array([sketch(s) for s in sets], pa.binary())],
-            names=["doc_id", "start", "length", "set_key", "sketch"],
+            [batch.column(0).take(pa.array(row, pa.int64())), *places, pa.array([sketch(s) for s in sets], pa.binary()), pa.nulls(len(row), pa.int64())],
+            names=names,
+        )
+        of, at, size, keys = passages(batch.column(1), min_words)
+        # Rows and starts in one number, so that one search serves all texts.
+        far = np.int64(1) << np.int64(32)
+        held = np.r_[np.int64(-1), np.array(row, np.int64) * far + np.array(start, np.int64)]
+        last = np.r_[np.int64(-1), held[1:] + np.array(length, np.int64)]
+        holder = np.searchsorted(held, of * far + at, "right") - 1
+        outside = of * far + at + size > last[holder]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(of)), pa.array(at), pa.array(size), pa.array(keys), pa.nulls(len(of), pa.binary()), pa.array(held[holder] % far, mask=outside)],
+            names=names,
         )
 
 
@@ -97,23 +161,44 @@ def _file(batches: Iterator[pa.RecordBatch], width: int, min_words: int, bands:
         yield blocks(held, shards)
 
 
+def _repeated_passages(found: DataFrame, known: DataFrame) -> DataFrame:
+    """Passages in ``found`` that recur, without those that the paragraphs ``known`` settle."""
+    often = stored(found.groupBy("set_key").count().where("count > 1").select("set_key"), "often")
+    spots = stored(found.join(often, "set_key", "left_semi"), "passages")
+    here = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "start", "length")
+    ends = spots.groupBy("set_key").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    # A run that only overlaps itself, as in one word said over and over, does not recur.
+    apart = ~F.col("first.doc_id").eqNullSafe(F.col("last.doc_id")) | (F.col("last.start") >= F.col("first.start") + F.col("first.length"))
+    # Stored, so that the rows of a very common passage can be dealt to several tasks of the join.
+    firsts = stored(ends.where(apart).drop("last"), "firsts")
+    rows = spots.join(firsts, "set_key").select(
+        "doc_id", "start", "length", F.col("set_key").alias("component_id"), (~here.eqNullSafe(F.col("first"))).alias("removed"), "inside"
+    )
+    known = known.select(F.col("doc_id").alias("_of"), F.col("start").alias("_at"), F.col("removed").alias("_gone"))
+    settled = F.col("doc_id").eqNullSafe(F.col("_of")) & (F.col("inside") == F.col("_at")) & (F.col("_gone") | ~F.col("removed"))
+    return rows.join(known, settled, "left_anti").drop("inside")
+
+
 def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every occurrence in ``docs`` (``doc_id``, ``text``) of a paragraph that recurs.
+    """Every occurrence in ``docs`` (``doc_id``, ``text``) of a paragraph or passage that recurs.
 
     Returns ``doc_id``, ``start`` and ``length`` (characters of the text),
-    ``component_id`` (equal for similar paragraphs) and ``removed``, false for
-    the occurrence that stays: the one with the smallest ``doc_id``, then
-    ``start``; a null ``doc_id`` comes last.  Null and empty texts and
-    paragraphs under ``min_words`` words give no row; rows that repeat a
-    ``doc_id`` count as one document.  Other columns are ignored.
+    ``component_id`` (equal for similar paragraphs and for equal passages) and
+    ``removed``, false for the occurrence that stays: the one with the smallest
+    ``doc_id``, then ``start``; a null ``doc_id`` comes last.  Passages are runs
+    of ``min_words`` words and may overlap; those inside a paragraph that is
+    listed have a row of their own only if they go and the paragraph stays.
+    Any passage repeated word for word over ``min_words + 10`` words is found.
+    Null and empty texts and paragraphs under ``min_words`` words give no row;
+    rows that repeat a ``doc_id`` count as one document.  Other columns are
+    ignored.
     """
     docs = docs.select("doc_id", "text")
     bands, rows = tuned(percent)
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(
-        docs.mapInArrow(partial(_occurrences, width=width, min_words=min_words), "doc_id long, start long, length long, set_key long, sketch binary"),
-        "paragraphs",
-    )
+    shape = "doc_id long, start long, length long, set_key long, sketch binary, inside long"
+    every = stored(docs.mapInArrow(partial(_occurrences, width=width, min_words=min_words), shape), "paragraphs")
+    found = every.where("sketch is not null").drop("inside")
     filed = docs.select("text").mapInArrow(
         partial(_file, width=width, min_words=min_words, bands=bands, rows=rows, shards=shards), "shard long, entries binary"
     )
@@ -135,30 +220,46 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
     groups = named.groupBy("component_id").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1")
     repeated = stored(named.select("set_key", "component_id").join(groups, "component_id").drop("n"), "repeated")
     here = F.struct(F.col("doc_id").isNull(), "doc_id", "start")
-    return found.join(repeated, "set_key").select(
+    known = found.join(repeated, "set_key").select(
         "doc_id", "start", "length", "component_id", (~here.eqNullSafe(F.col("first"))).alias("removed")
     )
+    known = stored(known, "known")
+    return known.unionByName(_repeated_passages(every.where("sketch is null").drop("sketch"), known))
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the ``spans`` (start, length), and without the space that would be left double."""
+    merged: list[list[int]] = []
+    for start, length in sorted(spans):
+        if merged and not text[merged[-1][1] : start].strip():
+            merged[-1][1] = max(merged[-1][1], start + length)
+        else:
+            merged.append([start, start + length])
+    out, at = [], 0
+    for start, end in merged:
+        if end < len(text) and text[end] in " \n" and (start == 0 or text[start - 1] == text[end]):
+            end += 1
+        elif end >= len(text) and start > at and text[start - 1] in " \n":
+            start -= 1
+        out.append(text[at:start])
+        at = end
+    return "".join([*out, text[at:]])
 
 
 def without_repeats(docs: DataFrame, width: int = 5, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with all but one occurrence of each recurring paragraph cut from the texts."""
+    """``docs`` with all but one occurrence of each recurring paragraph or passage cut from the texts."""
     spans = repeated_paragraphs(docs, width, percent, min_words).where("removed")
-    spans = spans.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("start").alias("_cuts"))
+    spans = spans.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set(F.struct("start", "length")).alias("_cuts"))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        out = []
-        for text, starts in zip(texts.to_pylist(), cuts.to_pylist(), strict=True):
-            if text and starts:
-                at = np.cumsum([0, *(len(x) + 1 for x in text.split("\n"))]).tolist()
-                text = "\n".join(x for x, a in zip(text.split("\n"), at, strict=False) if a not in starts)
-            out.append(text)
-        return pa.array(out, pa.string())
+        pairs = zip(texts.to_pylist(), cuts.to_pylist(), strict=True)
+        return pa.array([without(t, [(c["start"], c["length"]) for c in some]) if t and some else t for t, some in pairs], pa.string())
 
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_of"]), "left")
     return joined.withColumn("text", cut("text", "_cuts")).select(*docs.columns)
 
 
 def repeated_paragraphs_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Recurring paragraphs of all ``documents``."""
+    """Recurring paragraphs and passages of all ``documents``."""
     return repeated_paragraphs(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -109,6 +109,32 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.searchsorted(np.concatenate(places), bounds)
 
 
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of its text at which each word of a column begins and ends, in the order of :func:`word_hashes`."""
+    body, bounds = _buffers(texts)
+    solid, edge = ~SPACE[body], np.zeros(len(body) + 1, np.bool_)
+    edge[bounds] = True
+    begins, stops = solid.copy(), solid.copy()
+    begins[1:] &= ~solid[:-1] | edge[1:-1]
+    stops[:-1] &= ~solid[1:] | edge[1:-1]
+    first, last = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    # Bytes that continue a character do not count.
+    letters = np.r_[0, np.cumsum((body & 0xC0) != 0x80)]
+    before = letters[bounds[np.searchsorted(bounds, first, "right") - 1]]
+    return letters[first] - before, letters[last] - before
+
+
+def runs(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every run of exactly ``width`` words, however long."""
+    n = len(word_hashes)
+    if n < width:
+        return word_hashes[:0]
+    up, down = _powers(1 << max(19, n.bit_length()))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(word_hashes * up[:n], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[: n - width + 1])
+
+
 def shingles(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of every run of ``width`` words, in text order.
 

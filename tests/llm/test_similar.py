@@ -84,3 +84,28 @@ def test_recurring_paragraphs(spark):
     cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert cut[0] == texts[0] and shared not in cut[1] and near not in cut[2] and [cut[i] for i in (3, 4, 5, 6)] == texts[3:]
     assert repeated_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_passages_across_short_lines_and_inside_long_ones(spark):
+    random.seed(10)
+
+    def words(n):
+        return [f"é{random.randrange(10**6)}" for _ in range(n)]
+
+    def lines(found, n):
+        return "\n".join(" ".join(found[i : i + n]) for i in range(0, len(found), n))
+
+    verse, quoted = words(60), words(50)
+    texts = [
+        lines(verse, 10), lines(edited(verse, 1), 12), " ".join(words(90) + quoted + words(70)),
+        lines(words(33) + quoted + words(31), 9), " ".join(words(200)), "again " * 80,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = repeated_paragraphs(docs).collect()
+    assert {(r.doc_id, r.removed) for r in rows} == {(0, False), (1, True), (2, False), (3, True)}
+    for r in rows:
+        if r.doc_id > 1:
+            assert " ".join(texts[r.doc_id][r.start : r.start + r.length].split()) in " ".join(quoted)
+    cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
+    assert [cut[i] for i in (0, 2, 4, 5)] == [texts[i] for i in (0, 2, 4, 5)]
+    assert cut[1] == "" and 64 <= len(cut[3].split()) <= 74
