@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnilens.llm.decontamination import benchmark_matches, passage_indexes
-from omnilens.llm.jaccard_join import similar_groups
+from omnilens.llm.jaccard_join import set_keys, similar_groups
 from omnilens.llm.mixing import mix
 from omnilens.llm.pii import redacted
 from omnilens.llm.stored import stored
@@ -29,20 +29,25 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the document with the smallest id of each group of similar texts.
 
     Texts are similar from 80 % shared five-word shingles on.  Documents
-    without words are alike only in being empty and stay.  Of rows that repeat
-    one id in a group, one stays.
+    without words are alike only in being empty and stay.  Ids need not be
+    unique: different texts under one id are judged each for itself, and of
+    rows that repeat both id and text one stays.
     """
     groups = similar_groups(docs)
-    extra = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(
-        groups.where("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-        "repeated",
+    shared = stored(
+        groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id")), "shared-ids"
     )
-    if repeated.isEmpty():
+    copies = groups.where("not stays").select(F.col("doc_id").alias("_id"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    kept = docs.join(stored(copies.union(shared).distinct(), "copies"), same_id, "left_anti")
+    if shared.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    # An id does not tell these rows apart, their words do.
+    several = docs.join(shared, same_id, "left_semi").withColumn("_words", set_keys(F.col("text")))
+    several = stored(several, "rows-of-shared-ids")
+    staying = groups.where("stays and set_key is not null").select(F.col("doc_id").alias("_id"), "set_key").distinct()
+    once = several.join(staying, same_id & (F.col("_words") == F.col("set_key")), "left_semi").dropDuplicates(["doc_id", "_words"])
+    return kept.unionByName(once.drop("_words")).unionByName(several.where("_words is null").drop("_words"))
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key, sketch
@@ -118,13 +118,25 @@ def _file(
         yield blocks(held, shards)
 
 
+def set_keys(text: Column, width: int = 5) -> Column:
+    """The ``set_key`` that :func:`similar_groups` gives each text; null for texts without words."""
+
+    @F.arrow_udf("long")
+    def keys(texts: pa.Array) -> pa.Array:
+        return pa.array([set_key(s) if len(s) else None for s in shingle_sets(texts, width)], pa.int64())
+
+    return keys(text)
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose shingle sets are similar.
 
     Two texts link when ``100 * |A and B| >= percent * |A or B|`` over their
     distinct ``width``-word shingles.  Returns one row per input row:
-    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
-    that links reach.  Null, empty and blank texts have no shingles and stand
+    ``doc_id``, ``n_shingles``, ``component_id``, the smallest ``doc_id`` that
+    links reach, ``set_key``, equal for texts with equal shingle sets, and
+    ``stays``, true for one ``doc_id`` and ``set_key`` of each group and for
+    texts without shingles.  Null, empty and blank texts have no shingles and stand
     alone; rows that repeat a ``doc_id`` each keep their own row and group; a
     null ``doc_id`` never names a group that has another id.  Other columns are
     ignored.
@@ -168,13 +180,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     named = keys.join(roots, keys["set_key"] == roots["node"], "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root")
     )
-    smallest = stored(named.groupBy("root").agg(F.min("doc_id").alias("component_id")), "groups")
-    named = stored(named.join(smallest, "root").select("set_key", "component_id"), "named")
+    here = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "set_key")
+    smallest = stored(named.groupBy("root").agg(F.min(here).alias("first")), "groups")
+    named = stored(named.join(smallest, "root").select("set_key", "first"), "named")
+    first = F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.set_key") == F.col("set_key"))
     return sets.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "set_key",
+        (F.col("set_key").isNull() | first).alias("stays"),
     )
 
 
 def similar_documents_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of ``documents`` that share 90 % of their three-word shingles."""
-    return similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=90)
+    groups = similar_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
