@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # What licence texts, notices and tags say, by SPDX identifier.  A licence may
-# be written in several ways, each a list of consecutive sentences.
+# be written in several ways, each a list of consecutive passages, which are
+# split into sentences like the texts.
 MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -43,9 +44,11 @@ ISC_GRANT = (
     "provided that the above copyright notice and this permission notice appear in all copies"
 )
 ZERO_BSD_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
-GPL_GRANT = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+GNU_GRANTS = (
+    "This {0} is free software: you can redistribute it and/or modify it under the terms of the {1} as published by the "
+    "Free Software Foundation, either version {2} of the License, or (at your option) any later version",
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the {1} as published by the "
+    "Free Software Foundation; either version {2} of the License, or (at your option) any later version",
 )
 APACHE_TERMS = "You may not use this file except in compliance with the License"
 MOZILLA_TERMS = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
@@ -71,24 +74,35 @@ NAMES = {
 }
 NOTICES = ["{}", "Released under the {}", "Licensed under the {}", "Licensed under {}", "This work is licensed under the {}",
            "This work is licensed under a {}", "Distributed under the {}", "This project is licensed under the {}", "Released under {}"]
+
+
+def gnu_grants(licence: str, version: int) -> list[list[str]]:
+    """The notice of a GNU licence in its older and newer punctuation."""
+    return [[grant.format(what, licence, version)] for grant in GNU_GRANTS for what in ("program", "library")]
+
+
 TEXTS = {
     "MIT": [[MIT_GRANT, MIT_NOTICE]],
     "BSD-2-Clause": [[BSD_GRANT, BSD_SOURCE, BSD_BINARY]],
     "BSD-3-Clause": [[BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAMES]],
     "ISC": [[ISC_GRANT]],
     "0BSD": [[ZERO_BSD_GRANT]],
-    "GPL-2.0": [[GPL_GRANT.format(2)]],
-    "GPL-3.0": [[GPL_GRANT.format(3)]],
+    "GPL-2.0": gnu_grants("GNU General Public License", 2),
+    "GPL-3.0": gnu_grants("GNU General Public License", 3),
+    "LGPL-3.0": gnu_grants("GNU Lesser General Public License", 3),
+    "AGPL-3.0": gnu_grants("GNU Affero General Public License", 3),
     "Apache-2.0": [["Licensed under the Apache License, Version 2.0 (the \"License\")", APACHE_TERMS]],
     "MPL-2.0": [[MOZILLA_TERMS]],
     "Unlicense": [[UNLICENSE]],
 }
 
-# Texts are read twice: with wrapped lines joined, and line by line.
-SENTENCE_END = r"[.!?;]+\s+|:\s*\n\s*|\n\s*\n"
-LINE_END = r"[.!?;]+\s+|\n"
+# Texts are read twice: with wrapped lines joined, and line by line.  The point
+# of "v. 2.0" ends no sentence, and a line of comment marks counts as blank.
+STOP = r"(?<!\bv)[.!?;]+\s+"
+SENTENCE_END = STOP + r"|:\s*\n\s*|\n[\s*#/;%-]*\n"
+LINE_END = STOP + r"|\n"
 # Every known sentence holds one of these.
-HINTS = ("licen", "permission", "redistribut", "unencumbered", "gpl", "cc", "creative")
+HINTS = ("licen", "permission", "redistribut", "unencumbered", "gpl", "cc", "creative", "free software")
 
 
 def normal(sentence: str) -> str:
@@ -96,10 +110,15 @@ def normal(sentence: str) -> str:
     return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
 
 
+def sentences(passage: str) -> list[str]:
+    """Normalised sentences of a passage, split where texts are."""
+    return [s for s in map(normal, re.split(SENTENCE_END, passage.lower())) if s]
+
+
 def licence_rules() -> list[tuple[str, list[str]]]:
     """All ways to write each licence, as normalised sentences, the longest first."""
-    rules = [(k, [normal(s) for s in way]) for k, ways in TEXTS.items() for way in ways]
-    rules += [(k, [normal(notice.format(name))]) for k, names in NAMES.items() for name in names for notice in NOTICES]
+    rules = [(k, [s for passage in way for s in sentences(passage)]) for k, ways in TEXTS.items() for way in ways]
+    rules += [(k, sentences(notice.format(name))) for k, names in NAMES.items() for name in names for notice in NOTICES]
     rules += [(k, [normal(f"SPDX-License-Identifier: {k}")]) for k in {**NAMES, **TEXTS}]
     return sorted(rules, key=lambda r: (-len(r[1]), r[0]))
 
@@ -107,8 +126,8 @@ def licence_rules() -> list[tuple[str, list[str]]]:
 def _recognised(text: Column, ends: str, numbers: dict[str, int], rules: list[tuple[str, str]]) -> Column:
     """Licences found in a text that is split at ``ends``."""
     known = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
-    sentences = F.transform(F.split(F.lower(text), ends), lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    found = F.transform(F.filter(sentences, lambda s: s.isin(list(numbers))), lambda s: F.concat(F.lit("<"), known[s], F.lit(">")))
+    parts = F.transform(F.split(F.lower(text), ends), lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
+    found = F.transform(F.filter(parts, lambda s: s.isin(list(numbers))), lambda s: F.concat(F.lit("<"), known[s], F.lit(">")))
     ways = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(way).alias("way")) for name, way in rules])
     start = F.struct(F.array_join(found, "").alias("rest"), F.array().cast("array<string>").alias("names"))
 

@@ -131,3 +131,25 @@ def test_licences(spark):
     docs = frame(spark, [*texts, None]).selectExpr("*", "1 as licences")
     assert {r.doc_id: r.licences for r in licences(docs).collect()} == {i: v for i, v in enumerate(texts.values()) if v}
     assert all(any(h in s for h in HINTS) for _, way in licence_rules() for s in way)
+
+
+def test_standard_headers_of_licences(spark):
+    gnu = (
+        "This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU {1}General Public License as published by\n"
+        "the Free Software Foundation{2} either version {3} of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope"
+    )
+    headers = {
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "GPL-2.0": gnu.format(";", "", ";", 2), "GPL-3.0": gnu.format(":", "", ",", 3),
+        "LGPL-3.0": gnu.format(":", "Lesser ", ",", 3), "AGPL-3.0": gnu.format(":", "Affero ", ",", 3),
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\n"
+        "You may obtain a copy of the License at",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.",
+        "0BSD": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.",
+    }
+    texts = [*headers.values(), *("# Copyright Someone\n#\n# " + h.replace("\n", "\n# ") for h in headers.values())]
+    found = {r.doc_id: r.licences for r in licences(frame(spark, texts)).collect()}
+    assert [found.get(i) for i in range(len(texts))] == [[k] for k in headers] * 2
