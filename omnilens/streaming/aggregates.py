@@ -9,13 +9,11 @@
   (store, day) from STORE lines.
 
 Distinct counts over a stream (distinct lines, orders, visits, customers)
-are kept exact with one stateful operator: the rows are projected into
-"first sightings" of each kind - a line id, an order key, a visit number, a
-customer - and ``dropDuplicatesWithinWatermark`` passes each sighting once.
-Arrival time is the event time and every sighting of the same thing arrives
-within ``MAX_LATENESS`` of the first, so the state stays bounded while no
-late line is lost.  Each micro-batch then writes the per-key sums of its
-first sightings as its own batch folder (``sinks.batch_deltas``), which makes
+are kept exact by "first sightings": the rows are projected into one row per
+kind - a line id, an order key, a visit number, a customer - and each
+micro-batch stores those that no earlier batch has seen
+(``sinks.first_sighting_deltas``).  No line is too late to count.  The per-key
+sums of the first sightings are written as the batch's own folder, which makes
 a replayed batch harmless; the readers below fold the batches by key.
 """
 
@@ -26,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from omnilens.functions.keys import order_key
-from omnilens.streaming.sinks import Fold, batch_deltas, read_folded
-from omnilens.streaming.sources import txn_stream, with_arrival_watermark
+from omnilens.streaming.sinks import Fold, batch_deltas, first_sighting_deltas, read_folded
+from omnilens.streaming.sources import txn_stream
 
 MONEY = "decimal(28,2)"
 
@@ -78,7 +76,7 @@ def read_customer_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sightings(lines: DataFrame, keys: list[Column], kinds: dict[str, Column]) -> DataFrame:
-    """Rows (kind, keys..., item, qty, amount): one per kind and line, deduplicated."""
+    """Rows (kind, keys..., item, qty, amount): one per kind and line."""
     parts = []
     for kind, item in kinds.items():
         is_line = kind == "line"
@@ -89,13 +87,12 @@ def _sightings(lines: DataFrame, keys: list[Column], kinds: dict[str, Column]) -
                 item.cast("string").alias("item"),
                 (F.col("qty") if is_line else F.lit(0)).cast("bigint").alias("qty"),
                 (F.col("total_auth_amount") if is_line else F.lit(0)).cast(MONEY).alias("amount"),
-                "loaded_at",
             )
         )
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return with_arrival_watermark(union.where(F.col("item").isNotNull()))
+    return union.where(F.col("item").isNotNull())
 
 
 def _sums_of_batch(keys: list[str], measures: dict[str, Column]):
@@ -122,7 +119,7 @@ def start_daily_channel_totals(
     keys = [F.col("channel"), F.col("visit_date")]
     sightings = _sightings(
         lines, keys, {"line": F.col("line_id"), "order": order_key()}
-    ).dropDuplicatesWithinWatermark(["kind", "channel", "visit_date", "item"])
+    )
     kind = F.col("kind")
     reduce = _sums_of_batch(
         DAILY_KEYS,
@@ -133,7 +130,7 @@ def start_daily_channel_totals(
             "revenue": F.sum(F.when(kind == "line", F.col("amount"))).cast(MONEY),
         },
     )
-    return _start(sightings, batch_deltas(root, reduce), checkpoint, "append", available_now)
+    return _start(sightings, first_sighting_deltas(root, ["kind", *DAILY_KEYS, "item"], reduce), checkpoint, "append", available_now)
 
 
 def read_daily_channel_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +159,7 @@ def start_store_day_visits(
         lines,
         keys,
         {"line": F.col("line_id"), "visit": F.col("visit_nbr"), "customer": F.col("individual_id")},
-    ).dropDuplicatesWithinWatermark(["kind", "store_nbr", "visit_date", "item"])
+    )
     kind = F.col("kind")
     reduce = _sums_of_batch(
         STORE_DAY_KEYS,
@@ -172,7 +169,7 @@ def start_store_day_visits(
             "sales": F.sum(F.when(kind == "line", F.col("amount"))).cast(MONEY),
         },
     )
-    return _start(sightings, batch_deltas(root, reduce), checkpoint, "append", available_now)
+    return _start(sightings, first_sighting_deltas(root, ["kind", *STORE_DAY_KEYS, "item"], reduce), checkpoint, "append", available_now)
 
 
 def read_store_day_visits(spark: SparkSession, root: str) -> DataFrame:

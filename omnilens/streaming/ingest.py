@@ -1,13 +1,11 @@
 """Continuous ingest of arriving transaction lines into the clean fact table.
 
 The rules are those of the batch ingest (``sources.ingest``).  Accepted lines
-pass ``dropDuplicatesWithinWatermark`` on ``line_id`` with arrival time as
-event time, so a repeated delivery is dropped even when it lands in a later
-micro-batch, while the de-duplication state only covers the last
-``MAX_LATENESS`` of arrivals.  Rejected rows go to quarantine unchanged.
-Each micro-batch writes its own ``batch=<id>`` folders (replaced on replay),
-and progress plus de-duplication state live in the checkpoint, so stopping
-and restarting at any point gives the same final table.
+are compared by ``line_id`` with the clean table stored so far, so a repeated
+delivery is dropped and a first delivery kept, however late either lands.
+Rejected rows go to quarantine unchanged.  Each micro-batch writes its own
+``batch=<id>`` folders (replaced on replay), and progress lives in the
+checkpoint, so stopping and restarting at any point gives the same final table.
 """
 
 from __future__ import annotations
@@ -18,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from omnilens.sources import tables
 from omnilens.sources.ingest import txn_rejection_reason
-from omnilens.streaming.sources import txn_stream, with_arrival_watermark
+from omnilens.streaming.sinks import unseen
+from omnilens.streaming.sources import txn_stream
 
 COLUMNS = [f.name for f in tables.TXN_LINES.fields]
 
@@ -26,7 +25,8 @@ COLUMNS = [f.name for f in tables.TXN_LINES.fields]
 def _write_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        clean = batch.where(F.col("reason").isNull()).select(*COLUMNS)
+        accepted = batch.where(F.col("reason").isNull()).select(*COLUMNS)
+        clean = unseen(accepted, f"{target}/clean", ["line_id"], batch_id)
         rejected = batch.where(F.col("reason").isNotNull())
         clean.write.mode("overwrite").partitionBy("fiscal_year_nbr").parquet(
             f"{target}/clean/batch={batch_id}"
@@ -46,13 +46,7 @@ def start_stream_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream from ``landing`` into ``target/clean`` and ``target/quarantine``."""
-    marked = txn_stream(spark, landing, files_per_batch).withColumn("reason", txn_rejection_reason())
-    accepted = (
-        with_arrival_watermark(marked.where(F.col("reason").isNull()))
-        .dropDuplicatesWithinWatermark(["line_id"])
-    )
-    rejected = marked.where(F.col("reason").isNotNull())
-    stream = accepted.unionByName(rejected)
+    stream = txn_stream(spark, landing, files_per_batch).withColumn("reason", txn_rejection_reason())
     writer = stream.writeStream.foreachBatch(_write_batch(target)).option(
         "checkpointLocation", checkpoint
     )

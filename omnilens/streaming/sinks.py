@@ -14,11 +14,16 @@ so a replay rewrites the same output instead of adding to it.
   readers start from, so the number of folders read stays small on a
   long-running stream.  Nothing is removed; the batches it covers are
   skipped by partition pruning.
+* ``unseen`` - rows whose keys no earlier batch has stored, however long ago or
+  out of order they arrive.
+* ``first_sighting_deltas`` - ``batch_deltas`` over such rows; what has been
+  seen is kept as a table of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +34,7 @@ Fold = dict[str, Callable[[Column], Column]]
 
 _BATCHES = "batches"
 _SNAPSHOTS = "snapshots"
+_SEEN = "seen"
 
 
 def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
@@ -41,11 +47,37 @@ def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
     )
 
 
-def batch_deltas(root: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing ``reduce(batch)`` as batch ``batch_id`` under ``root``."""
+def batch_deltas(root: str, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing ``summarise(batch)`` as batch ``batch_id`` under ``root``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(reduce(batch), f"{root}/{_BATCHES}", "batch", batch_id)
+        _write_partition(summarise(batch), f"{root}/{_BATCHES}", "batch", batch_id)
+
+    return write_batch
+
+
+def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``."""
+    once = batch.dropDuplicates(keys)
+    stored = read_if_written(batch.sparkSession, path)
+    if stored is None:
+        return once
+    # A replayed batch must not meet what its first run has written.
+    before = stored.where(F.col("batch") < batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return once.join(before, same, "left_anti")
+
+
+def first_sighting_deltas(
+    root: str, keys: list[str], summarise: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing ``summarise(rows)`` for the rows whose ``keys`` appear for the first time."""
+    write_delta = batch_deltas(root, summarise)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/{_SEEN}/batch={batch_id}"
+        unseen(batch, f"{root}/{_SEEN}", keys, batch_id).write.mode("overwrite").parquet(path)
+        write_delta(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
 
     return write_batch
 

@@ -1,8 +1,8 @@
 """Streaming input: transaction lines arriving as Parquet files in a landing folder.
 
 Files are picked up oldest first (by modification time), ``files_per_batch``
-per micro-batch.  Arrival order is the order of ``loaded_at``; a line may
-arrive up to 45 days after its ``visit_date`` and a delivery may repeat.
+per micro-batch.  Lines may arrive late and out of order, and a delivery may
+repeat.
 """
 
 from __future__ import annotations
@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from omnilens.sources import tables
 
-# Horizon for recognising a repeated delivery or a late line of an order,
-# store visit or customer-day: longer than the 45 days a line may be late.
-MAX_LATENESS = "46 days"
-
 
 def txn_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of the transaction lines landing in ``landing``."""
@@ -23,8 +19,3 @@ def txn_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> D
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-
-
-def with_arrival_watermark(df: DataFrame) -> DataFrame:
-    """Event time = arrival time (``loaded_at``), tolerating ``MAX_LATENESS`` of disorder."""
-    return df.withWatermark("loaded_at", MAX_LATENESS)

@@ -6,7 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from omnilens.streaming import aggregates, sinks
+from omnilens.sources import tables
+from omnilens.sources.ingest import split_txn_lines
+from omnilens.streaming import aggregates, ingest, sinks
 
 
 def _batch(spark, rows):
@@ -49,3 +51,26 @@ def test_sums_keep_their_declared_types(spark):
     out = aggregates.read_daily_channel_totals(spark, root)
     assert dict(out.dtypes)["revenue"] == "decimal(28,2)"
     assert [tuple(r) for r in out.collect()] == [("DOTCOM", day, 3, 1, 4, Decimal("6.75"))]
+
+
+def test_lines_that_land_long_out_of_order_are_kept_once(spark, sf0001):
+    txn = tables.txn_lines(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="omnilens-late-")
+    early = F.col("loaded_at") < txn.agg(F.expr("percentile_approx(loaded_at, 0.2)")).first()[0]
+    for part in (txn.where(~early), txn.where(early), txn.limit(500)):
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+    ingest.start_stream_ingest(spark, f"{folder}/landing", f"{folder}/out", f"{folder}/progress").awaitTermination()
+    clean = ingest.read_clean(spark, f"{folder}/out")
+    expected, _ = split_txn_lines(txn)
+    assert clean.count() == expected.count() == clean.join(expected, "line_id", "left_semi").count()
+
+    for name, start, read in (
+        ("daily", aggregates.start_daily_channel_totals, aggregates.read_daily_channel_totals),
+        ("stores", aggregates.start_store_day_visits, aggregates.read_store_day_visits),
+    ):
+        found = []
+        for files in (1, 3):  # one after the other, and all at once
+            root = f"{folder}/{name}-{files}"
+            start(spark, f"{folder}/landing", root, f"{root}-progress", files).awaitTermination()
+            found.append(sorted(map(tuple, read(spark, root).collect()), key=str))
+        assert found[0] == found[1] and found[0]
