@@ -26,7 +26,7 @@ from pyspark.sql.pandas.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from omnilens.llm.words import mix
+from omnilens.llm.words import mix, slices
 
 SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -39,9 +39,9 @@ CUTS = [
 # Stands between words that are encoded together; no piece holds it.
 GAP = "\0"
 # Words and pairs of neighbours that a Python worker remembers, and texts whose words it encodes together.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 KEPT_PAIRS = 1 << 20
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -192,6 +192,11 @@ class PieceCodec:
             self._learn(list(new))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """:meth:`encode` for a column of any length; null counts as empty."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self.encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])
+
     def decode(self, packed: bytes) -> str:
         """Text of packed piece ids; bytes that are no UTF-8 become U+FFFD each."""
         ids, surfaces = np.frombuffer(packed, "<u4"), self.surfaces
@@ -220,11 +225,7 @@ def piece_ids(text: Column, model: bytes, begin: bool = True, end: bool = True)
         own = codec(model)
         first, last = (np.array([i] * on, "<u4").tobytes() for i, on in ((own.begin, begin), (own.end, end)))
         for texts in batches:
-            found: list[bytes] = []
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                some = [t or "" for t in texts[start : start + TEXTS_AT_ONCE].to_pylist()]
-                found += [first + ids + last for ids in own.encode(some)]
-            yield pa.array(found, pa.binary())
+            yield pa.array([first + ids + last for ids in own.encode_column(texts)], pa.binary())
 
     return encode(text)
 
@@ -247,8 +248,17 @@ def piece_round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     One row per row of ``docs``; null texts count as empty, repeated rows keep
     their rows, other columns are ignored.
     """
-    coded = docs.select("doc_id", piece_ids(F.col("text"), model).alias("ids"))
-    return coded.withColumn("decoded", piece_text(F.col("ids"), model))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model)
+        first, last = (np.array([i], "<u4").tobytes() for i in (own.begin, own.end))
+        for batch in slices(batches, 1):
+            ids = [first + x + last for x in own.encode_column(batch.column(1))]
+            columns = [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(both_ways, f"doc_id {doc_id}, ids binary, decoded string")
 
 
 def piece_digests_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from omnilens.llm.piece_codec import PieceCodec, piece_digests_query, piece_round_trip
+from omnilens.llm.piece_codec import PieceCodec, piece_digests_query, piece_ids, piece_round_trip, piece_text
 
 ODD = ["", " ", "a", "      ", "    " * 60 + "x  ", "é漢\0x", "<s>▁▁x</s> <0x0A>", "a" * 5000, "\n\n\t ab", "�", "don't 12345 _x_ «é».”"]
 
@@ -61,6 +61,9 @@ def test_rows_of_a_table(spark, model, library):
     want = [(i or -1, library.encode(t or "", add_bos=True, add_eos=True)) for i, t, _ in rows]
     assert got == sorted(((i, x, library.decode(x)) for i, x in want), key=str)
     assert piece_round_trip(docs.where("false"), model).count() == 0
+    plain = docs.select("text", piece_ids(docs.text, model, begin=False, end=False).alias("own"))
+    for row in plain.select("text", "own", piece_text(plain.own, model).alias("back")).collect():
+        assert (ids(row.own), row.back) == (library.encode(row.text or ""), (row.text or "").replace("▁", " "))
 
 
 def test_stored_documents_come_back(spark, sf0001, library):
