@@ -33,7 +33,9 @@ CHUNK_WORDS = 16
 GATHERED_BYTES = 1 << 23
 HELD_ENTRIES = 1 << 22
 ENTRIES_PER_SHARD = 4_000_000
-BLOCK = "shard long, keys binary, counts binary"
+# What is kept for each phrase: its hash, its count and the smallest mark of a chunk that holds it.
+KINDS = {"keys": "<u8", "counts": "<i8", "marks": "<u2"}
+BLOCK = "shard long, keys binary, counts binary, marks binary"
 
 
 def _cut(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
@@ -82,6 +84,9 @@ class Phrases:
         self.hashes, self.bounds = word_hashes(batch["chunk"])
         self.chunk = np.repeat(np.arange(len(batch)), np.diff(self.bounds))
         self.own, self.times = batch["words"].to_numpy(), batch["times"].to_numpy()
+        # A chunk's mark follows from its words, so it is the same in every job.
+        sums = np.r_[np.uint64(0), np.cumsum(self.hashes)][self.bounds]
+        self.marks = (mix(np.diff(sums)) >> np.uint64(48)).astype(np.uint16)
         langs = batch["lang"].dictionary_encode()
         salts = [int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs.dictionary.to_pylist()]
         self.salt = np.array(salts, np.uint64)[langs.indices.to_numpy()]
@@ -103,30 +108,33 @@ def _known(frequent: Shards, keys: np.ndarray) -> np.ndarray:
     return frequent.find(distinct)[back]
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(keys: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
+    keys, counts, marks = keys[order], counts[order], marks[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    if not len(first):
+        return keys, counts, marks
+    return keys[first], np.add.reduceat(counts, first), np.minimum.reduceat(marks, first)
 
 
 def _tally(batches: Iterator[pa.RecordBatch], length: int, shorter: Shards | None, shards: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases of one length whose shorter ones are all frequent, dealt to shards."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def block() -> pa.RecordBatch:
-        keys, counts = _summed(*(np.concatenate(c) for c in zip(*held, strict=True)))
-        which, starts = np.unique(shard_of(keys, shards), return_index=True)
-        parts = [pa.array([p.tobytes() for p in np.split(c, starts[1:])][: len(which)], pa.binary()) for c in (keys, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(which.astype(np.int64)), *parts], names=["shard", "keys", "counts"])
+        columns = _summed(*(np.concatenate(c) for c in zip(*held, strict=True)))
+        which, starts = np.unique(shard_of(columns[0], shards), return_index=True)
+        parts = [pa.array([p.tobytes() for p in np.split(c, starts[1:])][: len(which)], pa.binary()) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(which.astype(np.int64)), *parts], names=["shard", *KINDS])
 
     for batch in _gathered(batches):
         phrases = Phrases(batch)
         start = phrases.inside(length)
         for shift in (0, 1) if shorter else ():
             start = start[_known(shorter, phrases.at(start + shift, length - 1)) >= 0]
-        held.append(_summed(phrases.at(start, length), phrases.times[phrases.chunk[start]]))
-        if sum(len(k) for k, _ in held) > HELD_ENTRIES:
+        chunk = phrases.chunk[start]
+        held.append(_summed(phrases.at(start, length), phrases.times[chunk], phrases.marks[chunk]))
+        if sum(len(h[0]) for h in held) > HELD_ENTRIES:
             yield block()
             held = []
     if held:
@@ -139,11 +147,10 @@ def _total(folder: str, length: int, least: int) -> Callable[[Iterator[pa.Record
     def total(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(groups))
         shard = table["shard"][0].as_py()
-        keys, counts = (np.concatenate([np.frombuffer(x.as_py(), t) for x in table[c]]) for c, t in (("keys", "<u8"), ("counts", "<i8")))
-        keys, counts = _summed(keys, counts)
-        often = counts >= least
-        save(folder, f"keys{length}", shard, keys[often])
-        save(folder, f"counts{length}", shard, counts[often])
+        columns = _summed(*(np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[c]]) for c, kind in KINDS.items()))
+        often = columns[1] >= least
+        for name, values in zip(KINDS, columns, strict=True):
+            save(folder, f"{name}{length}", shard, values[often])
         yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([int(often.sum())])], names=["shard", "size"])
 
     return total
@@ -164,20 +171,22 @@ def frequent_phrases(chunks: DataFrame, longest: int, least: int) -> list[Shards
 
 
 def _spelt(batches: Iterator[pa.RecordBatch], frequent: list[Shards]) -> Iterator[pa.RecordBatch]:
-    """The text and count of every frequent phrase that a task meets, once."""
-    seen = [np.empty(0, np.int64) for _ in frequent]
+    """The text and count of every frequent phrase, from the chunks with the smallest mark that hold it."""
     for batch in _gathered(batches):
         phrases, texts = Phrases(batch), batch["chunk"].to_pylist()
         first, last = word_places(batch["chunk"])
         for length, table in enumerate(frequent, 1):
             start = phrases.inside(length)
             known = _known(table, phrases.at(start, length))
-            new, at = np.unique(known, return_index=True)
-            fresh = (new >= 0) & ~np.isin(new, seen[length - 1])
-            new, start = new[fresh], start[at[fresh]]
+            start, known = start[known >= 0], known[known >= 0]
+            if not len(known):
+                break
+            distinct, back = np.unique(known, return_inverse=True)
+            own = table.take(distinct, f"marks{length}")[back] == phrases.marks[phrases.chunk[start]]
+            new, at = np.unique(known[own], return_index=True)
             if not len(new):
                 continue
-            seen[length - 1] = np.union1d(seen[length - 1], new)
+            start = start[own][at]
             chunk = phrases.chunk[start]
             places = zip(chunk.tolist(), first[start].tolist(), last[start + length - 1].tolist(), strict=True)
             yield pa.RecordBatch.from_arrays(
