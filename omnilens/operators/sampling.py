@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def customer_sample(df: DataFrame, percent: int, key: str = "ugc_id", seed: int = 0) -> DataFrame:
-    """Rows whose ``key`` falls in a fixed ``percent`` of all key values (nulls dropped)."""
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be in 1..100")
-    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(100))
-    return df.where(F.col(key).isNotNull() & (bucket < percent))
+def customer_sample(df: DataFrame, fraction: float, key: str = "ugc_id", seed: int = 0) -> DataFrame:
+    """Rows of a fixed ``fraction`` of all ``key`` values (nulls dropped)."""
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    place = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40))
+    return df.where(F.col(key).isNotNull() & (place < int(fraction * (1 << 40))))

@@ -63,7 +63,7 @@ def split_txn_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = [f.name for f in tables.TXN_LINES.fields]
     marked = raw.select(*cols).withColumn("reason", txn_rejection_reason())
     quarantine = marked.where(F.col("reason").isNotNull())
-    clean = marked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["line_id"])
+    clean = marked.where(F.col("reason").isNull()).drop("reason").distinct()
     return clean, quarantine
 
 
@@ -99,7 +99,7 @@ def split_visit_scans(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = [f.name for f in tables.VISIT_SCANS.fields]
     marked = raw.select(*cols).withColumn("reason", scan_rejection_reason())
     quarantine = marked.where(F.col("reason").isNotNull())
-    clean = marked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["scan_id"])
+    clean = marked.where(F.col("reason").isNull()).drop("reason").distinct()
     return clean, quarantine
 
 

@@ -28,7 +28,7 @@ def recent_store_lines(
     as_of = cal.as_date(as_of)
     start = cal.add_months(as_of, -months) + dt.timedelta(days=1)
     rows = txn.where((F.col("channel") == "STORE") & cal.in_range("visit_date", start, as_of))
-    return rows.dropDuplicates(["line_id"])
+    return rows.distinct()
 
 
 def write_store_partitioned(

@@ -91,10 +91,10 @@ def test_customer_sample_keeps_whole_customers(spark):
     df = spark.createDataFrame(
         [(i % 200 if i % 11 else None, i) for i in range(2000)], "ugc_id long, line_id long"
     )
-    sample = customer_sample(df, 10)
+    sample = customer_sample(df, 0.1)
     chosen = {r.ugc_id for r in sample.select("ugc_id").distinct().collect()}
     assert 0 < len(chosen) < 200
     kept = sample.groupBy("ugc_id").count().collect()
     full = dict(df.groupBy("ugc_id").count().collect())
     assert all(full[r.ugc_id] == r["count"] for r in kept)
-    assert {r.ugc_id for r in customer_sample(df, 10).select("ugc_id").distinct().collect()} == chosen
+    assert {r.ugc_id for r in customer_sample(df, 0.1).select("ugc_id").distinct().collect()} == chosen

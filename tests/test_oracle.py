@@ -11,17 +11,23 @@ import pytest
 from omnilens.plans import churn as ch
 from omnilens.plans import cohorts as co
 from omnilens.plans import customers as cu
+from omnilens.plans import lifetimes, merchandise, vehicles
 from omnilens.plans import orders as o
 from omnilens.plans import products as p
 from omnilens.plans import quality as q
 from omnilens.plans import revenue as r
 from omnilens.plans import stores as s
 from omnilens.sources import customer_base as cb
-from omnilens.sources import ingest, partitioned, store_report
+from omnilens.sources import delivery, ingest, partitioned, store_report
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
 CASES = [
+    (delivery.apply_delivery_query, delivery.APPLY_DELIVERY_SQL),
+    (vehicles.vehicle_retention_query, vehicles.VEHICLE_RETENTION_SQL),
+    (lifetimes.churn_survival_query, lifetimes.CHURN_SURVIVAL_SQL),
+    (merchandise.build_merchandise_hierarchy_query, merchandise.BUILD_MERCHANDISE_HIERARCHY_SQL),
+    (merchandise.sales_change_drivers_query, merchandise.SALES_CHANGE_DRIVERS_SQL),
     (co.active_customers_query, co.ACTIVE_CUSTOMERS_SQL),
     (co.active_ids_with_households_query, co.ACTIVE_IDS_WITH_HOUSEHOLDS_SQL),
     (co.first_purchase_cohorts_query, co.FIRST_PURCHASE_COHORTS_SQL),
