@@ -175,10 +175,15 @@ def _spelt(batches: Iterator[pa.RecordBatch], frequent: list[Shards]) -> Iterato
     for batch in _gathered(batches):
         phrases, texts = Phrases(batch), batch["chunk"].to_pylist()
         first, last = word_places(batch["chunk"])
+        begun = np.ones(len(phrases.hashes), np.bool_)
         for length, table in enumerate(frequent, 1):
             start = phrases.inside(length)
+            # Only what begins with a frequent phrase can be one.
+            start = start[begun[start]]
             known = _known(table, phrases.at(start, length))
             start, known = start[known >= 0], known[known >= 0]
+            begun[:] = False
+            begun[start] = True
             if not len(known):
                 break
             distinct, back = np.unique(known, return_inverse=True)

@@ -6,82 +6,61 @@ source's weight ``w`` into a window for its j-th block: not before slot
 block of the earliest deadline keeps every source within one block of its share
 at every point of the order.
 
-With weights in whole parts of a cycle the schedule repeats, so only one cycle
-is computed, whatever the length of the corpus; the place of a block follows
-from its number.  When a source runs out, the others go on in a new phase with
-their weights scaled up, so nothing is dropped or repeated.
+When a source runs out, the others go on in a new phase with their weights
+scaled up, so nothing is dropped or repeated.
+
+Only the blocks are scheduled one after another, never the texts.  A corpus has
+at most ``MAX_BLOCKS`` blocks; they grow with it beyond that.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Weights are kept for this many sources at most; a source is a corpus, not a site.
-MAX_SOURCES = 500
+# Blocks that the schedule holds besides the last one of each source.
+MAX_BLOCKS = 400_000
 # Characters of one window task; texts of a source are spread over such buckets.
 BUCKET_CHARS = 32_000_000
+# Weights are whole multiples of this part of the largest.
+WEIGHT_STEP = 2.0**-50
 
 
-def shares(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Whole slots per cycle closest to ``weights``, at least one each."""
-    spare, total = cycle - len(weights), sum(weights.values())
-    exact = {k: 1 + spare * w / total for k, w in weights.items()}
-    parts = {k: int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (parts[k] - exact[k], k))[: cycle - sum(parts.values())]:
-        parts[k] += 1
-    return parts
-
-
-def one_cycle(parts: dict[str, int]) -> list[str]:
-    """The source of each slot of a cycle: earliest deadline first among released blocks."""
-    cycle = sum(parts.values())
-    coming = [(0, source, 1) for source in sorted(parts)]
-    heapq.heapify(coming)
-    ready: list[tuple[int, str, int]] = []
-    order = []
-    for slot in range(cycle):
-        while coming and coming[0][0] <= slot:
-            _, source, j = heapq.heappop(coming)
-            heapq.heappush(ready, (-(-j * cycle // parts[source]), source, j))
-        _, source, j = heapq.heappop(ready)
-        order.append(source)
-        heapq.heappush(coming, (j * cycle // parts[source], source, j + 1))
-    return order
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], cycle: int) -> tuple[list[tuple], list[tuple]]:
-    """Schedule of all blocks.
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int]]:
+    """Source, block number (from 0) and phase of every slot.
 
-    Returns rows (source, phase, first block, end block, blocks per cycle,
-    cycle length, first slot) and rows (source, phase, block of the cycle, slot
-    of the cycle).
+    Each slot goes to the released block with the earliest deadline.  A phase
+    ends with the last block of a source.
     """
-    left, done, slot, spans, places = dict(blocks), dict.fromkeys(blocks, 0), 0, [], []
-    while left := {k: n for k, n in left.items() if n > 0}:
-        phase = len({s[1] for s in spans}) + 1
-        parts = shares({k: weights[k] for k in left}, max(cycle, 2 * len(left)))
-        order = one_cycle(parts)
-        length, at = len(order), {k: [] for k in left}
-        for i, source in enumerate(order):
-            at[source].append(i)
-        # The phase ends with the last block of the source that runs out first.
-        end = min((n - 1) // parts[k] * length + at[k][(n - 1) % parts[k]] + 1 for k, n in left.items())
-        for k in left:
-            used = end // length * parts[k] + sum(i < end % length for i in at[k])
-            spans.append((k, phase, done[k], done[k] + used, parts[k], length, slot))
-            places += [(k, phase, j, i) for j, i in enumerate(at[k])]
-            done[k] += used
-            left[k] -= used
-        slot += end
-    return spans, places
+    largest = max(weights.values(), default=1.0)
+    parts = {k: max(1, round(w / largest / WEIGHT_STEP)) for k, w in weights.items()}
+    left, done, order, phase = {k: n for k, n in sorted(blocks.items()) if n > 0}, dict.fromkeys(blocks, 0), [], 0
+    while left:
+        phase, total, slot = phase + 1, sum(parts[k] for k in left), 0
+        coming, ready, used = [(0, k, 1) for k in left], [], dict.fromkeys(left, 0)
+        while True:
+            while coming and coming[0][0] <= slot:
+                _, source, j = heapq.heappop(coming)
+                heapq.heappush(ready, (-(-j * total // parts[source]), source, j))
+            _, source, j = heapq.heappop(ready)
+            order.append((source, done[source] + j - 1, phase))
+            used[source], slot = j, slot + 1
+            if j == left[source]:
+                break
+            heapq.heappush(coming, (j * total // parts[source], source, j + 1))
+        for k, n in used.items():
+            done[k] += n
+            left[k] -= n
+        del left[source]
+    return order
 
 
 def mix(
     docs: DataFrame, weights: dict[str, float] | None = None, exponent: float = 0.5,
-    block_chars: int = 100_000, cycle: int = 1000,
+    block_chars: int = 100_000,
 ) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text``, ``source``) in a mixed order.
 
@@ -92,7 +71,8 @@ def mix(
     whole order, from 0), ``phase`` (1 while all sources last) and ``place``
     (character at which the text starts within its source).  Reading by
     ``slot``, then ``place`` gives the mixture; columns of these names are
-    replaced.
+    replaced.  Blocks hold ``block_chars`` characters, or an equal part of a
+    corpus that would give more than ``MAX_BLOCKS``.
 
     Within a source texts are shuffled by a hash of ``doc_id``; repeated rows
     stay.  A text belongs to the block in which it starts; null and empty texts
@@ -100,40 +80,41 @@ def mix(
     """
     added = ["block", "slot", "phase", "place"]
     own = [c for c in docs.columns if c not in added]
+    # The row travels as one column, so its names cannot clash with those of the work.
     work = docs.select(
-        *own, F.coalesce("source", F.lit("")).alias("_source"), F.greatest(F.length("text"), F.lit(1)).cast("long").alias("_size"),
-        F.xxhash64(F.col("doc_id"), F.lit("mix")).alias("_hash"),
+        F.struct(*own).alias("row"),
+        F.coalesce("source", F.lit("")).alias("source"),
+        F.greatest(F.length("text"), F.lit(1)).cast("long").alias("size"),
+        F.xxhash64(F.col("doc_id"), F.lit("mix")).alias("hash"),
     )
-    sizes = {r[0]: r[1] for r in work.groupBy("_source").agg(F.sum("_size")).limit(MAX_SOURCES + 1).collect()}
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them into corpora first")
+    sizes = {r[0]: r[1] for r in work.groupBy("source").agg(F.sum("size")).collect()}
+    block_chars = max(block_chars, -(-sum(sizes.values()) // MAX_BLOCKS))
     least = min(weights.values()) if weights else 0.0
     target = {k: weights.get(k, least) if weights else n**exponent for k, n in sizes.items()}
     spark = docs.sparkSession
-    buckets = spark.createDataFrame(
-        [(k, n // BUCKET_CHARS + 1) for k, n in sizes.items()], "_source string, _buckets long"
-    )
-    work = work.join(F.broadcast(buckets), "_source").withColumn("_bucket", F.pmod("_hash", "_buckets"))
-    sums = work.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_sum"))
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_source", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
-    running = Window.partitionBy("_source", "_bucket").orderBy("_hash", "doc_id", F.xxhash64("text")).rowsBetween(
+    buckets = spark.createDataFrame([(k, n // BUCKET_CHARS + 1) for k, n in sizes.items()], "source string, buckets long")
+    work = work.join(F.broadcast(buckets), "source").withColumn("bucket", F.pmod("hash", "buckets"))
+    sums = work.groupBy("source", "bucket").agg(F.sum("size").alias("sum"))
+    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("source", "bucket", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("offset"))
+    running = Window.partitionBy("source", "bucket").orderBy("hash", "row.doc_id", F.xxhash64("row.text")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    work = work.withColumn("_before", F.coalesce(F.sum("_size").over(running), F.lit(0)))
-    work = work.join(offsets, ["_source", "_bucket"]).withColumn("place", F.col("_offset") + F.col("_before"))
-    work = work.withColumn("block", F.floor(F.col("place") / block_chars))
-    spans, places = phases({k: (n - 1) // block_chars + 1 for k, n in sizes.items()}, target, cycle)
-    spans = spark.createDataFrame(
-        spans, "_source string, phase int, _first long, _end long, _parts long, _cycle long, _start long"
+    work = work.withColumn("before", F.coalesce(F.sum("size").over(running), F.lit(0)))
+    work = work.join(offsets, ["source", "bucket"]).withColumn("place", F.col("offset") + F.col("before"))
+    work = work.withColumn("block", F.expr(f"place div {block_chars}"))
+    order = schedule({k: (n - 1) // block_chars + 1 for k, n in sizes.items()}, target)
+    sources, blocks, phases = zip(*order, strict=True) if order else ((), (), ())
+    slots = pa.table(
+        {
+            "source": pa.array(sources, pa.string()),
+            "block": pa.array(blocks, pa.int64()),
+            "phase": pa.array(phases, pa.int32()),
+            "slot": pa.array(range(len(order)), pa.int64()),
+        }
     )
-    places = spark.createDataFrame(places, "_source string, phase int, _turn long, _at long")
-    inside = (work["_source"] == spans["_source"]) & (work["block"] >= spans["_first"]) & (work["block"] < spans["_end"])
-    work = work.join(F.broadcast(spans), inside).drop(spans["_source"])
-    number = F.col("block") - F.col("_first")
-    work = work.withColumn("_turn", number % F.col("_parts")).join(F.broadcast(places), ["_source", "phase", "_turn"])
-    slot = F.col("_start") + F.floor(number / F.col("_parts")) * F.col("_cycle") + F.col("_at")
-    return work.withColumn("slot", slot).select(*own, *added)
+    work = work.join(F.broadcast(spark.createDataFrame(slots)), ["source", "block"])
+    return work.select("row.*", *added)
 
 
 def mixture_query(spark: SparkSession, sf_dir: str) -> DataFrame:

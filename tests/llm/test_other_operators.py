@@ -10,7 +10,7 @@ import numpy as np
 
 from omnilens.llm.decontamination import leaked_passages
 from omnilens.llm.licences import HINTS, licence_rules, licences
-from omnilens.llm.mixing import mix
+from omnilens.llm.mixing import mix, schedule
 from omnilens.llm.token_counts import count_tokens
 from omnilens.llm.toxicity import fit, terms, toxicity, toxicity_query, train
 from omnilens.llm.vector_search import nearest
@@ -66,17 +66,36 @@ def test_leaked_passages(spark):
     assert leaked_passages(frame(spark, texts), bench.limit(0)).count() == 0
 
 
+def deviation(order, weights):
+    """Most blocks by which any source is ahead of or behind its exact target at any slot."""
+    total, placed, most = sum(weights.values()), dict.fromkeys(weights, 0), 0.0
+    for slot, (source, _, _) in enumerate(order, 1):
+        placed[source] += 1
+        most = max(most, *(abs(placed[k] - slot * w / total) for k, w in weights.items()))
+    return most
+
+
+def test_schedule_stays_within_one_block_of_the_targets():
+    weights = {"big": 0.317, "rare": 0.0001, **{f"s{i}": 1 / (i + 1.7) for i in range(19)}}
+    order = schedule(dict.fromkeys(weights, 20_000), weights)[:20_000]
+    assert {p for _, _, p in order} == {1} and deviation(order, weights) < 1
+    random.seed(8)
+    many = {f"s{i}": random.random() + 0.01 for i in range(600)}
+    order = schedule(dict.fromkeys(many, 9), many)
+    assert len(set(order)) == len(order) == 5400
+    assert deviation([x for x in order if x[2] == 1], many) < 1
+
+
 def test_mixture_keeps_rows_and_shares(spark):
     rows = [(i, "x" * 50, "big" if i % 10 else "small") for i in range(4000)] + [(None, None, None), (1, "", "big"), (1, "", "big")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "7 as slot")
-    out = mix(docs, {"big": 3, "small": 1, "": 1}, block_chars=500, cycle=100).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "7 as slot", "8 as _source", "9 as size")
+    weights = {"big": 3, "small": 1, "": 1}
+    out = mix(docs, weights, block_chars=500).collect()
     assert Counter((r.doc_id, r.text, r.source) for r in out) == Counter(rows)
-    slots = {(r.slot, r.source) for r in out if r.phase == 1}
-    assert len({s for s, _ in slots}) == len(slots)  # one source per slot
-    order = [s for _, s in sorted(slots, key=lambda x: x[0])]
-    for i in range(1, len(order) + 1):
-        share = order[:i].count("small") / i
-        assert abs(share - order.count("small") / len(order)) * i < 2
+    assert all((r._source, r.size) == (8, 9) for r in out)
+    order = sorted({(r.slot, r.source or "", r.phase) for r in out})
+    assert [s for s, _, _ in order] == list(range(len(order)))  # one source per slot
+    assert deviation([(s, 0, p) for _, s, p in order if p == 1], weights) <= 1
     assert mix(docs.limit(0)).count() == 0
 
 
