@@ -47,7 +47,8 @@ class Tree:
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray) -> Tree:
-        levels = max(0, int(np.ceil(np.log2(max(len(ids), 1) / LEAF))))
+        # Empty vectors cannot be split; they all stay in one node.
+        levels = max(0, int(np.ceil(np.log2(max(len(ids), 1) / LEAF)))) if points.shape[1] else 0
         spans = np.zeros((2 ** (levels + 1) - 1, 2), np.int64)
         low, high = (np.zeros((len(spans), points.shape[1])) for _ in range(2))
         order = np.arange(len(ids))
@@ -70,8 +71,9 @@ class Tree:
 
     @classmethod
     def unpack(cls, row: dict) -> Tree:
-        wide = (np.frombuffer(row[n], np.float64).reshape(-1, row["width"]) for n in ("points", "low", "high"))
-        return cls(np.frombuffer(row["ids"], np.int64), *wide, np.frombuffer(row["spans"], np.int64).reshape(-1, 2))
+        ids, spans = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["spans"], np.int64).reshape(-1, 2)
+        sizes = {"points": len(ids), "low": len(spans), "high": len(spans)}
+        return cls(ids, *[np.frombuffer(row[k], np.float64).reshape(n, row["width"]) for k, n in sizes.items()], spans)
 
     def search(self, query: np.ndarray, own: int, best: Best) -> None:
         """Improve ``best`` with the points of this tree."""

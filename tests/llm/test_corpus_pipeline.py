@@ -22,7 +22,8 @@ def test_different_texts_under_one_id_are_judged_each(spark):
     first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
     rows = [(1, first), (2, first), (2, second), (2, third), (2, third), (2, ""), (3, third), (None, first), (None, "d e f"), (4, "g h")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = corpus_pipeline.remove_near_copies(spark, docs, "").collect()
+    kept = corpus_pipeline.remove_near_copies(spark, docs.selectExpr("*", "1 as _id", "2 as id", "3 as words"), "")
+    kept = kept.select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(
         [(1, first), (2, second), (2, third), (2, ""), (None, "d e f"), (4, "g h")], key=str
     )

@@ -103,12 +103,16 @@ def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(4)
     points = np.round(rng.normal(size=(3000, 8)), 1)  # rounded, so that scores tie
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(5000, None), (5001, [None] * 8), (5002, [float("nan")] * 8), (5003, [1.0, 2.0]), (5004, [float("inf")] * 8)]
+    rows += [(i, []) for i in range(6001, 6101)] + [(6150, [])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "1 as rank", "2 as score")
     whole = np.floor(points * 256).astype(np.int64)
     found = {}
-    for r in nearest(vectors, vectors.where("vec_id % 50 = 0 or vec_id > 4999")).collect():
+    for r in nearest(vectors, vectors.where("vec_id % 50 = 0 or vec_id between 5000 and 5010")).collect():
         found.setdefault(r.query_id, {})[r.rank] = (r.vec_id, r.score)
+    # Empty vectors meet each other only, all with a score of 0.
+    assert found.pop(6050) == found.pop(6100) == found.pop(6150) == {k: (6000 + k, 0) for k in range(1, 6)}
     assert set(found) == set(range(0, 3000, 50))
+    assert nearest(vectors.where("false"), vectors).count() == 0
     for q, ranks in found.items():
         scores = whole @ whole[q]
         expected = [i for i in np.lexsort((np.arange(3000), -scores)) if i != q][:5]
