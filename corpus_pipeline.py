@@ -34,20 +34,23 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rows that repeat both id and text one stays.
     """
     groups = similar_groups(docs)
-    shared = stored(
-        groups.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id")), "shared-ids"
-    )
-    copies = groups.where("not stays").select(F.col("doc_id").alias("_id"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
-    kept = docs.join(stored(copies.union(shared).distinct(), "copies"), same_id, "left_anti")
+    several = groups.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    shared = stored(several.select(F.col("doc_id").alias("id")), "shared-ids")
+    copies = groups.where("not stays").select(F.col("doc_id").alias("id"))
+    # The row travels as one column, so its names cannot clash with those of the work.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own"), F.col("text").alias("body"))
+    same_id = F.col("own").eqNullSafe(F.col("id"))
+    kept = rows.drop("body").join(stored(copies.union(shared).distinct(), "copies"), same_id, "left_anti")
     if shared.isEmpty():
-        return kept
+        return kept.select("row.*")
     # An id does not tell these rows apart, their words do.
-    several = docs.join(shared, same_id, "left_semi").withColumn("_words", set_keys(F.col("text")))
-    several = stored(several, "rows-of-shared-ids")
-    staying = groups.where("stays and set_key is not null").select(F.col("doc_id").alias("_id"), "set_key").distinct()
-    once = several.join(staying, same_id & (F.col("_words") == F.col("set_key")), "left_semi").dropDuplicates(["doc_id", "_words"])
-    return kept.unionByName(once.drop("_words")).unionByName(several.where("_words is null").drop("_words"))
+    unclear = rows.join(shared, same_id, "left_semi").withColumn("words", set_keys(F.col("body")))
+    unclear = stored(unclear, "rows-of-shared-ids")
+    staying = groups.where("stays and set_key is not null").select(F.col("doc_id").alias("id"), "set_key").distinct()
+    once = unclear.join(staying, same_id & (F.col("words") == F.col("set_key")), "left_semi")
+    once = once.dropDuplicates(["own", "words"])
+    wordless = unclear.where("words is null")
+    return kept.select("row").union(once.select("row")).union(wordless.select("row")).select("row.*")
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

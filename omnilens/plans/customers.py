@@ -452,23 +452,16 @@ def _fy_online_rows(txn: DataFrame, fy: int) -> DataFrame:
 
 
 def platform_split(txn: DataFrame, fy: int = 2018) -> DataFrame:
-    """Orders per (customer, platform) and their share of the customer's orders."""
-    orders = _fy_online_rows(txn, fy).select(
-        "ugc_id", "platform", "channel", "visit_date", order_key().alias("ok")
-    ).distinct()
-    per_platform = orders.groupBy("ugc_id", "platform").agg(F.count(F.lit(1)).alias("orders"))
-    total = (
-        orders.select("ugc_id", "channel", "visit_date", "ok")
-        .distinct()
-        .groupBy("ugc_id")
-        .agg(F.count(F.lit(1)).alias("all_orders"))
-    )
-    return per_platform.join(total, "ugc_id").select(
-        "ugc_id",
-        "platform",
-        "orders",
-        (F.col("orders") / F.col("all_orders")).alias("order_share"),
+    """Orders per (customer, platform) and their share of the customer's orders.
+
+    An order with several platforms counts under the first in code-point order.
+    """
+    orders = _fy_online_rows(txn, fy).groupBy("ugc_id", "channel", "visit_date", order_key().alias("ok")).agg(
+        F.min("platform").alias("platform")
     )
+    per_platform = orders.groupBy("ugc_id", "platform").agg(F.count(F.lit(1)).alias("orders"))
+    total = F.sum("orders").over(Window.partitionBy("ugc_id"))
+    return per_platform.select("ugc_id", "platform", "orders", (F.col("orders") / total).alias("order_share"))
 
 
 def platform_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,12 +470,11 @@ def platform_split_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PLATFORM_SPLIT_SQL = """
 WITH o AS (
-  SELECT DISTINCT ugc_id, platform, channel, visit_date, coalesce(group_order_nbr, visit_nbr) AS ok
+  SELECT ugc_id, channel, visit_date, coalesce(group_order_nbr, visit_nbr) AS ok, min(platform) AS platform
   FROM txn_lines
-  WHERE fiscal_year_nbr = 2018 AND channel IN ('DOTCOM', 'OG') AND ugc_id IS NOT NULL),
-t AS (SELECT ugc_id, count(DISTINCT (channel, visit_date, ok)) AS n FROM o GROUP BY ugc_id)
-SELECT o.ugc_id, o.platform, count(*) AS orders, count(*) / any_value(t.n) AS order_share
-FROM o JOIN t USING (ugc_id) GROUP BY o.ugc_id, o.platform
+  WHERE fiscal_year_nbr = 2018 AND channel IN ('DOTCOM', 'OG') AND ugc_id IS NOT NULL GROUP BY ALL)
+SELECT ugc_id, platform, count(*) AS orders, count(*) / sum(count(*)) OVER (PARTITION BY ugc_id) AS order_share
+FROM o GROUP BY ugc_id, platform
 """
 
 

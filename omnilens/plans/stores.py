@@ -404,13 +404,12 @@ def snapshot_reconciliation(
     start: str | dt.date = "2016-07-01",
     end: str | dt.date = "2018-07-31",
 ) -> DataFrame:
-    """Visits and sales per (store, day) in the fact and in the snapshot, side by side."""
+    """Visits and sales per (store, day) in the fact and in the snapshot, side by side.
+
+    Lines without a store number form a group of their own.
+    """
     start, end = cal.as_date(start), cal.as_date(end)
-    t_rows = txn.where(
-        (F.col("channel") == "STORE")
-        & F.col("store_nbr").isNotNull()
-        & cal.in_range("visit_date", start, end)
-    )
+    t_rows = txn.where((F.col("channel") == "STORE") & cal.in_range("visit_date", start, end))
     t_lines = distinct_lines(t_rows, ["store_nbr", "visit_date", "visit_nbr", "total_auth_amount"])
     fact = t_lines.groupBy("store_nbr", "visit_date").agg(
         F.count_distinct("visit_nbr").alias("txn_visits"),
@@ -423,15 +422,11 @@ def snapshot_reconciliation(
         F.count_distinct("visit_nbr").alias("snapshot_visits"),
         F.sum("retail_price").alias("snapshot_sales"),
     )
-    both = fact.join(snap, ["store_nbr", "visit_date"], "full")
-    zero = F.lit(0).cast(MONEY)
-    return both.select(
-        "store_nbr",
-        "visit_date",
-        F.coalesce("txn_visits", F.lit(0)).alias("txn_visits"),
-        F.coalesce("snapshot_visits", F.lit(0)).alias("snapshot_visits"),
-        F.coalesce("txn_sales", zero).alias("txn_sales"),
-        F.coalesce("snapshot_sales", zero).alias("snapshot_sales"),
+    # Stacked and summed rather than joined, so rows without a store number meet as well.
+    sides = fact.unionByName(snap, allowMissingColumns=True).groupBy("store_nbr", "visit_date")
+    return sides.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("txn_visits", "snapshot_visits")],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("txn_sales", "snapshot_sales")],
     )
 
 
@@ -444,8 +439,7 @@ def snapshot_reconciliation_query(spark: SparkSession, tables_dir: str) -> DataF
 SNAPSHOT_RECONCILIATION_SQL = """
 WITH t AS (
   SELECT DISTINCT line_id, store_nbr, visit_date, visit_nbr, total_auth_amount FROM txn_lines
-  WHERE channel = 'STORE' AND store_nbr IS NOT NULL
-    AND visit_date BETWEEN DATE '2016-07-01' AND DATE '2018-07-31'),
+  WHERE channel = 'STORE' AND visit_date BETWEEN DATE '2016-07-01' AND DATE '2018-07-31'),
 f AS (SELECT store_nbr, visit_date, count(DISTINCT visit_nbr) AS tv, sum(total_auth_amount) AS ts
       FROM t GROUP BY ALL),
 s AS (
@@ -456,7 +450,7 @@ g AS (SELECT store_nbr, visit_date, count(DISTINCT visit_nbr) AS sv, sum(retail_
 SELECT coalesce(f.store_nbr, g.store_nbr) AS store_nbr, coalesce(f.visit_date, g.visit_date) AS visit_date,
        coalesce(tv, 0) AS txn_visits, coalesce(sv, 0) AS snapshot_visits,
        CAST(coalesce(ts, 0) AS DECIMAL(28,2)) AS txn_sales, CAST(coalesce(ss, 0) AS DECIMAL(28,2)) AS snapshot_sales
-FROM f FULL OUTER JOIN g ON f.store_nbr = g.store_nbr AND f.visit_date = g.visit_date
+FROM f FULL OUTER JOIN g ON f.store_nbr IS NOT DISTINCT FROM g.store_nbr AND f.visit_date = g.visit_date
 """
 
 
