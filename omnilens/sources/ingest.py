@@ -67,20 +67,31 @@ def split_txn_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
+def in_dates_of(load: DataFrame) -> Column:
+    """Condition on stored rows: a ``visit_date`` between the first and last of ``load``, or none."""
+    first, last = load.agg(F.min("visit_date"), F.max("visit_date")).first()
+    day = F.col("visit_date")
+    return day.isNull() if first is None else day.between(F.lit(first), F.lit(last)) | day.isNull()
+
+
 def ingest_txn_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Add one load to ``target/clean`` (partitioned by fiscal year) and ``target/quarantine``.
 
     Lines of earlier loads stay, and lines that are already stored are not
-    added again, so a load may come in parts, late or twice.  Returns the
-    clean table read back, columns in declared order.
+    added again, so a load may come in parts, late or twice.  Copies of a line
+    agree in every column, so only stored lines from the dates of the load are
+    read.  Returns the clean table read back, columns in declared order.
     """
     clean, quarantine = split_txn_lines(raw)
     stored = read_if_written(spark, f"{target}/clean")
     if stored is not None:
-        clean = clean.join(stored.select("line_id"), "line_id", "left_anti")
+        accepted = raw.where(txn_rejection_reason().isNull())
+        years = [r[0] for r in accepted.select("fiscal_year_nbr").distinct().collect()]
+        same = stored.where(F.col("fiscal_year_nbr").isin(years) & in_dates_of(accepted))
+        clean = clean.join(same.select("line_id"), "line_id", "left_anti")
     rejected = read_if_written(spark, f"{target}/quarantine")
     if rejected is not None:
-        quarantine = quarantine.exceptAll(rejected.select(*quarantine.columns))
+        quarantine = quarantine.exceptAll(rejected.where(in_dates_of(quarantine)).select(*quarantine.columns))
     clean.write.mode("append").partitionBy("fiscal_year_nbr").parquet(f"{target}/clean")
     quarantine.write.mode("append").parquet(f"{target}/quarantine")
     cols = [f.name for f in tables.TXN_LINES.fields]

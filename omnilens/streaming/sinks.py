@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omnilens.session import read_if_written
+from omnilens.sources.ingest import in_dates_of
 
 Fold = dict[str, Callable[[Column], Column]]
 
@@ -57,13 +58,18 @@ def batch_deltas(root: str, summarise: Callable[[DataFrame], DataFrame]) -> Call
 
 
 def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
-    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``."""
+    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``.
+
+    Repeats agree in ``visit_date``, so only stored rows from the dates of the
+    batch are read; Parquet skips the files and row groups of other dates.
+    """
     once = batch.dropDuplicates(keys)
     stored = read_if_written(batch.sparkSession, path)
     if stored is None:
         return once
     # A replayed batch must not meet what its first run has written.
-    before = stored.where(F.col("batch") < batch_id).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    before = stored.where((F.col("batch") < batch_id) & in_dates_of(batch))
+    before = before.select(*[F.col(k).alias(f"_{k}") for k in keys])
     same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     return once.join(before, same, "left_anti")
 
@@ -76,7 +82,9 @@ def first_sighting_deltas(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{root}/{_SEEN}/batch={batch_id}"
+        batch.persist()
         unseen(batch, f"{root}/{_SEEN}", keys, batch_id).write.mode("overwrite").parquet(path)
+        batch.unpersist()
         write_delta(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
 
     return write_batch
