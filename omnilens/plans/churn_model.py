@@ -4,7 +4,7 @@ A customer is *active* at a cutoff date when it placed a DOTCOM order in the
 365 days up to it, and *churns* when it places none in the 365 days after.
 Features describe the customer's history up to the cutoff:
 
-* ``recency_days``, ``tenure_days`` - days since the last and the first order
+* ``recency_days``, ``tenure_days`` - days since the last and the first order (by the customer base, if earlier)
 * ``orders``, ``orders_last_year``  - distinct orders, all time and last 365 days
 * ``avg_order_value``, ``avg_basket_units`` - per order, over all orders
 * ``pickup_share``   - share of orders fulfilled by pickup (service 8 or 11)
@@ -14,8 +14,8 @@ Features describe the customer's history up to the cutoff:
 
 ``churn_reason_model`` fits a logistic regression at ``as_of - 365`` days (so
 the outcome year is fully observed) and reports, per feature, the
-standardised coefficient, its odds ratio and the churn rate in the top and
-bottom quartile of the feature.  ``churn_propensity`` trains the same model
+standardised coefficient, its odds ratio and the churn of the customers who
+are low and high in the feature.  ``churn_propensity`` trains the same model
 and scores the customers active at ``as_of``.
 
 Everything is one row per customer, built with hash aggregations; Spark ML
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import order_key
 from omnilens.operators import distinct_lines
+from omnilens.session import ensure_checkpoint_dir
 from omnilens.sources import tables
 
 FEATURES = [
@@ -55,8 +56,13 @@ FEATURES = [
 HORIZON = 365
 
 
-def customer_features(txn: DataFrame, cutoff: dt.date, channel: str = "DOTCOM") -> DataFrame:
-    """One row per customer active at ``cutoff`` with the feature columns."""
+def customer_features(txn: DataFrame, base: DataFrame, cutoff: dt.date, channel: str = "DOTCOM") -> DataFrame:
+    """One row per customer active at ``cutoff`` with the feature columns.
+
+    Tenure starts with the first purchase in ``base`` (the channel customer
+    base), which reaches further back than the lines; customers whom it lacks
+    start with their first line.  Nothing later than ``cutoff`` is used.
+    """
     rows = txn.where(
         F.col("channel").isin(channel, "OG")
         & F.col("ugc_id").isNotNull()
@@ -92,10 +98,13 @@ def customer_features(txn: DataFrame, cutoff: dt.date, channel: str = "DOTCOM")
         "also_og", F.lit(1.0)
     )
     active = per.where(F.col("orders_last_year") > 0)
-    return active.join(og, "ugc_id", "left").select(
+    joined = base.where((F.col("channel") == channel) & (F.col("fp_dt") <= F.lit(cutoff))).groupBy("ugc_id").agg(
+        F.min("fp_dt").alias("joined")
+    )
+    return active.join(og, "ugc_id", "left").join(joined, "ugc_id", "left").select(
         "ugc_id",
         F.datediff(F.lit(cutoff), "last_order").cast("double").alias("recency_days"),
-        F.datediff(F.lit(cutoff), "first_order").cast("double").alias("tenure_days"),
+        F.datediff(F.lit(cutoff), F.least("first_order", "joined")).cast("double").alias("tenure_days"),
         "orders",
         "orders_last_year",
         "avg_order_value",
@@ -107,9 +116,12 @@ def customer_features(txn: DataFrame, cutoff: dt.date, channel: str = "DOTCOM")
     )
 
 
-def labelled_customers(txn: DataFrame, cutoff: dt.date, channel: str = "DOTCOM") -> DataFrame:
-    """Features at ``cutoff`` plus ``churned`` = 1 with no order in the next 365 days."""
-    features = customer_features(txn, cutoff, channel)
+def labelled_customers(txn: DataFrame, base: DataFrame, cutoff: dt.date, channel: str = "DOTCOM") -> DataFrame:
+    """Features at ``cutoff`` plus ``churned`` = 1 with no order in the next 365 days.
+
+    The table is stored once, because fitting reads it many times.
+    """
+    features = customer_features(txn, base, cutoff, channel)
     later = (
         txn.where(
             (F.col("channel") == channel)
@@ -120,9 +132,11 @@ def labelled_customers(txn: DataFrame, cutoff: dt.date, channel: str = "DOTCOM")
         .distinct()
         .withColumn("stayed", F.lit(1))
     )
-    return features.join(later, "ugc_id", "left").withColumn(
+    labelled = features.join(later, "ugc_id", "left").withColumn(
         "churned", F.when(F.col("stayed").isNull(), 1.0).otherwise(0.0)
     ).drop("stayed")
+    ensure_checkpoint_dir(txn.sparkSession)
+    return _filled(labelled).checkpoint()
 
 
 def churn_pipeline() -> Pipeline:
@@ -140,70 +154,61 @@ def _filled(df: DataFrame) -> DataFrame:
     return df.fillna(0.0, subset=FEATURES)
 
 
-def fit_churn_model(txn: DataFrame, as_of: dt.date, channel: str = "DOTCOM") -> PipelineModel:
-    """Model trained on customers active one year before ``as_of``."""
-    train = _filled(labelled_customers(txn, as_of - dt.timedelta(days=HORIZON), channel))
-    return churn_pipeline().fit(train)
+def churn_by_trait(data: DataFrame) -> DataFrame:
+    """Churn of the customers who are low and high in each feature of ``data``.
+
+    Low and high are the bottom and top quarter.  Where most customers share
+    one value, so that the quarters meet, that value is set against the larger
+    ones, or against the smaller ones if none is larger.
+    """
+    long = data.unpivot(["churned"], FEATURES, "feature", "value")
+    limits = long.groupBy("feature").agg(
+        F.percentile_approx("value", [0.25, 0.75], 10_000).alias("q"), F.max("value").alias("most")
+    )
+    low, top = F.col("q")[0], F.col("q")[1]
+    value = F.col("value")
+    meet = low == top
+    is_low = F.when(meet & (F.col("most") == top), value < low).otherwise(value <= low)
+    is_high = F.when(meet & (F.col("most") > top), value > top).otherwise(value >= top)
+    return long.join(F.broadcast(limits), "feature").groupBy("feature").agg(
+        F.count_if(is_low).alias("customers_low"),
+        F.max(F.when(is_low, value)).alias("low_up_to"),
+        F.avg(F.when(is_low, F.col("churned"))).alias("churn_rate_low"),
+        F.count_if(is_high).alias("customers_high"),
+        F.min(F.when(is_high, value)).alias("high_from"),
+        F.avg(F.when(is_high, F.col("churned"))).alias("churn_rate_high"),
+    )
 
 
 def churn_reason_model(
-    txn: DataFrame, as_of: str | dt.date = "2018-03-31", channel: str = "DOTCOM"
+    txn: DataFrame, base: DataFrame, as_of: str | dt.date = "2018-03-31", channel: str = "DOTCOM"
 ) -> DataFrame:
-    """Per feature: standardised coefficient, odds ratio and churn rate by quartile."""
-    as_of = cal.as_date(as_of)
-    cutoff = as_of - dt.timedelta(days=HORIZON)
-    data = _filled(labelled_customers(txn, cutoff, channel))
-    model = churn_pipeline().fit(data)
-    coefficients = model.stages[-1].coefficients.toArray().tolist()
-    spark = txn.sparkSession
-    coef = spark.createDataFrame(
-        list(zip(FEATURES, [float(c) for c in coefficients])), "feature string, coefficient double"
-    )
-    quartiles = data.agg(
-        *[F.percentile_approx(f, [0.25, 0.75], 10_000).alias(f) for f in FEATURES]
+    """Per feature: its weight in a churn model, and the churn of customers low and high in it.
+
+    ``coefficient`` and ``odds_ratio`` are per standard deviation, with all
+    other features equal; the churn rates compare customers as they are.
+    """
+    data = labelled_customers(txn, base, cal.as_date(as_of) - dt.timedelta(days=HORIZON), channel)
+    weights = churn_pipeline().fit(data).stages[-1].coefficients.toArray().tolist()
+    coefficients = txn.sparkSession.createDataFrame(
+        list(zip(FEATURES, weights, strict=True)), "feature string, coefficient double"
     )
-    rates = data.crossJoin(F.broadcast(quartiles.select(*[F.col(f).alias(f"q_{f}") for f in FEATURES])))
-    agg = rates.agg(
-        *[
-            F.avg(F.when(F.col(f) >= F.col(f"q_{f}")[1], F.col("churned"))).alias(f"hi_{f}")
-            for f in FEATURES
-        ],
-        *[
-            F.avg(F.when(F.col(f) <= F.col(f"q_{f}")[0], F.col("churned"))).alias(f"lo_{f}")
-            for f in FEATURES
-        ],
-    )
-    per_feature = agg.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("feature"),
-                        F.col(f"hi_{f}").alias("churn_rate_top_quartile"),
-                        F.col(f"lo_{f}").alias("churn_rate_bottom_quartile"),
-                    )
-                    for f in FEATURES
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
-    return coef.join(per_feature, "feature").select(
-        "feature",
-        "coefficient",
-        F.exp("coefficient").alias("odds_ratio"),
-        F.when(F.col("coefficient") > 0, "raises churn").otherwise("lowers churn").alias("direction"),
-        "churn_rate_top_quartile",
-        "churn_rate_bottom_quartile",
+    direction = F.when(F.col("coefficient") > 0, "raises churn").otherwise("lowers churn")
+    return coefficients.withColumns({"odds_ratio": F.exp("coefficient"), "direction": direction}).join(
+        churn_by_trait(data), "feature"
     )
 
 
 def churn_propensity(
-    txn: DataFrame, as_of: str | dt.date = "2018-03-31", channel: str = "DOTCOM"
+    txn: DataFrame, base: DataFrame, as_of: str | dt.date = "2018-03-31", channel: str = "DOTCOM"
 ) -> DataFrame:
-    """Chance of a year without a purchase for each customer active at ``as_of``."""
+    """Chance of a year without a purchase for each customer active at ``as_of``.
+
+    The model learns from the customers active one year before.
+    """
     as_of = cal.as_date(as_of)
-    model = fit_churn_model(txn, as_of, channel)
-    current = _filled(customer_features(txn, as_of, channel))
+    model = churn_pipeline().fit(labelled_customers(txn, base, as_of - dt.timedelta(days=HORIZON), channel))
+    current = _filled(customer_features(txn, base, as_of, channel))
     scored = model.transform(current)
     return scored.select(
         "ugc_id",
@@ -213,10 +218,12 @@ def churn_propensity(
     )
 
 
-def held_out_auc(txn: DataFrame, as_of: str | dt.date = "2018-03-31", channel: str = "DOTCOM") -> float:
+def held_out_auc(
+    txn: DataFrame, base: DataFrame, as_of: str | dt.date = "2018-03-31", channel: str = "DOTCOM"
+) -> float:
     """Area under ROC on a fifth of the customers held out of training."""
     cutoff = cal.as_date(as_of) - dt.timedelta(days=HORIZON)
-    data = _filled(labelled_customers(txn, cutoff, channel))
+    data = labelled_customers(txn, base, cutoff, channel)
     fold = F.pmod(F.xxhash64("ugc_id"), F.lit(5))
     train, test = data.where(fold != 0), data.where(fold == 0)
     model = churn_pipeline().fit(train)
@@ -225,8 +232,8 @@ def held_out_auc(txn: DataFrame, as_of: str | dt.date = "2018-03-31", channel: s
 
 
 def churn_reason_model_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn_reason_model(tables.txn_lines(spark, tables_dir))
+    return churn_reason_model(tables.txn_lines(spark, tables_dir), tables.channel_base(spark, tables_dir))
 
 
 def churn_propensity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return churn_propensity(tables.txn_lines(spark, tables_dir))
+    return churn_propensity(tables.txn_lines(spark, tables_dir), tables.channel_base(spark, tables_dir))
