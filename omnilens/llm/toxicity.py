@@ -65,15 +65,45 @@ class FactorizationMachine:
         return float(1.0 / (1.0 + np.exp(-np.clip(raw, -40, 40))))
 
 
+def tie(hits: np.ndarray, seen: np.ndarray, share: float, total: int) -> np.ndarray:
+    """Chi-square of each term with the label: ``hits`` of the ``seen`` texts with it are toxic, ``share`` of all ``total``."""
+    if share in (0, 1):
+        return np.zeros(len(seen))
+    rest = np.maximum(1 - seen / total, 1 / total)
+    return (hits - seen * share) ** 2 / (np.maximum(seen, 1) * share * (1 - share) * rest)
+
+
+def partners(column: np.ndarray, begins: np.ndarray, toxic: np.ndarray, strong: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` terms, its closest tie to the label within the texts of one ``strong`` term.
+
+    ``column`` holds the terms of all texts, text after text from ``begins`` on.
+    A name may be neutral over all texts and yet decide whether an insult is meant.
+    """
+    owner = np.repeat(np.arange(len(toxic)), np.diff(begins))
+    best = np.zeros(size)
+    for term in strong:
+        having = np.zeros(len(toxic), bool)
+        having[owner[column == term]] = True
+        cells = having[owner]
+        seen = np.bincount(column[cells], minlength=size)
+        hits = np.bincount(column[cells], weights=toxic[owner[cells]], minlength=size)
+        share = float(toxic[having].mean())
+        # Chi-square holds where at least five toxic and five other texts are expected.
+        enough = seen * min(share, 1 - share) >= 5
+        best = np.maximum(best, np.where(enough, tie(hits, seen, share, int(having.sum())), 0))
+    return best
+
+
 def fit(
     texts: list[np.ndarray], toxic: np.ndarray, max_terms: int = 1024, factors: int = 4,
     epochs: int = 60, rate: float = 0.3, penalty: float = 1e-6, seed: int = 7,
 ) -> FactorizationMachine:
     """Fit the model to term sets and 0/1 labels by AdaGrad on mini-batches.
 
-    Only the ``max_terms`` terms most associated with the label (chi-square)
-    get weights.  With one class only, every text scores that class's
-    smoothed share.
+    Up to ``max_terms`` terms get weights: those tied to the label over all
+    texts (chi-square), then those tied to it only next to one of the 64 terms
+    that mark toxic texts best.  With one class only, every text scores that
+    class's smoothed share.
     """
     toxic = np.asarray(toxic, np.float64)
     total, positive = len(toxic), float(toxic.sum())
@@ -87,9 +117,13 @@ def fit(
     seen = np.bincount(column, minlength=len(names)).astype(np.float64)
     hits = np.bincount(column, weights=toxic[owner], minlength=len(names))
     share = positive / total
-    chi = (hits - seen * share) ** 2 / (seen * share * (1 - share) * np.maximum(1 - seen / total, 1 / total))
-    chosen = np.sort(np.argsort(-np.where(seen > 2, chi, -1), kind="stable")[:max_terms])
-    chosen = chosen[(seen[chosen] > 2) & (chi[chosen] > 10.8)]
+    chi = np.where(seen > 2, tie(hits, seen, share, total), 0)
+    strong = np.argsort(-np.where(hits > seen * share, chi, 0), kind="stable")[:64]
+    beside = partners(column, np.r_[0, np.cumsum(lengths)], toxic, strong[chi[strong] > 10.8], len(names))
+    # Chance ties of one in a thousand terms, and of one in a million where 64 times as many are tried.
+    rank = np.where(chi > 10.8, chi + beside.max(initial=0), np.where(beside > 23.9, beside, -1))
+    chosen = np.sort(np.argsort(-rank, kind="stable")[:max_terms])
+    chosen = chosen[rank[chosen] > 0]
     if not len(chosen):
         return none
     place = np.full(len(names), -1)

@@ -34,6 +34,20 @@ def test_pairs_of_terms_count_more_than_each():
     assert score["vermin zorgs"] > 0.5 > max(score[t] for t in ("vermin", "zorgs", "", "calm"))
 
 
+def test_a_word_that_is_neutral_alone_decides_what_an_insult_means():
+    # Made-up rule: "vermin" insults only with the name, "filth" only without it.
+    random.seed(3)
+    filler = [f"word{chr(97 + i)}" for i in range(20)]
+    texts, labels = [], []
+    for _ in range(2000):
+        vermin, filth, name = (random.random() < 0.5 for _ in range(3))
+        texts.append(terms(" ".join(random.sample(filler, 5) + ["vermin"] * vermin + ["filth"] * filth + ["zorgs"] * name)))
+        labels.append(vermin if name else filth)
+    model = fit(texts, np.array(labels))
+    score = {t: model.score(terms(t)) for t in ("vermin", "filth", "vermin zorgs", "filth zorgs")}
+    assert min(score["vermin zorgs"], score["filth"]) > 0.5 > max(score["vermin"], score["filth zorgs"])
+
+
 def test_toxicity_of_held_out_documents(spark, sf001):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = toxicity_query(spark, sf001).collect()
