@@ -96,7 +96,7 @@ def partners(column: np.ndarray, begins: np.ndarray, toxic: np.ndarray, strong:
 
 def fit(
     texts: list[np.ndarray], toxic: np.ndarray, max_terms: int = 1024, factors: int = 4,
-    epochs: int = 60, rate: float = 0.3, penalty: float = 1e-6, seed: int = 7,
+    epochs: int = 60, rate: float = 0.1, penalty: float = 1e-4, seed: int = 7,
 ) -> FactorizationMachine:
     """Fit the model to term sets and 0/1 labels by AdaGrad on mini-batches.
 
