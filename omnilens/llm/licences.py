@@ -3,7 +3,8 @@
 Every text is split into normalised sentences.  Those that occur in a known
 licence become that sentence's number, and the resulting sequence of numbers is
 matched against the licences' own sequences, longest first, so that a licence
-whose sentences begin another one does not shadow it.  All of it is column
+whose sentences begin another one does not shadow it.  Tags with SPDX
+identifiers are read as expressions.  All of it is column
 expressions in one narrow pass over the texts.
 """
 
@@ -52,6 +53,16 @@ GNU_GRANTS = (
 )
 APACHE_TERMS = "You may not use this file except in compliance with the License"
 MOZILLA_TERMS = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+ZLIB_GRANT = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+    "and redistribute it freely, subject to the following restrictions"
+)
+BOOST_GRANT = (
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and "
+    "transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software "
+    "is furnished to do so, all subject to the following"
+)
 UNLICENSE = "This is free and unencumbered software released into the public domain"
 
 NAMES = {
@@ -62,9 +73,14 @@ NAMES = {
     "ISC": ["ISC License"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License - v 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
@@ -76,7 +92,19 @@ NOTICES = ["{}", "Released under the {}", "Licensed under the {}", "Licensed und
            "This work is licensed under a {}", "Distributed under the {}", "This project is licensed under the {}", "Released under {}"]
 
 
-def gnu_grants(licence: str, version: int) -> list[list[str]]:
+# How the full texts begin: the title with its date.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+}
+
+
+def gnu_grants(licence: str, version: float) -> list[list[str]]:
     """The notice of a GNU licence in its older and newer punctuation."""
     return [[grant.format(what, licence, version)] for grant in GNU_GRANTS for what in ("program", "library")]
 
@@ -89,13 +117,25 @@ TEXTS = {
     "0BSD": [[ZERO_BSD_GRANT]],
     "GPL-2.0": gnu_grants("GNU General Public License", 2),
     "GPL-3.0": gnu_grants("GNU General Public License", 3),
+    "LGPL-2.1": gnu_grants("GNU Lesser General Public License", 2.1),
     "LGPL-3.0": gnu_grants("GNU Lesser General Public License", 3),
     "AGPL-3.0": gnu_grants("GNU Affero General Public License", 3),
     "Apache-2.0": [["Licensed under the Apache License, Version 2.0 (the \"License\")", APACHE_TERMS]],
     "MPL-2.0": [[MOZILLA_TERMS]],
+    "Zlib": [[ZLIB_GRANT]],
+    "BSL-1.0": [[BOOST_GRANT]],
     "Unlicense": [[UNLICENSE]],
 }
 
+# A tag such as "SPDX-License-Identifier: (MIT OR Apache-2.0)" or "license = 'GPL-3.0-only'" in
+# lower case: licences joined by and, or, with.
+IDS = {k.lower(): k for k in {**NAMES, **TEXTS}}
+VERSIONS = r"(?:-only|-or-later|\+)?"
+TAG = (
+    r"licen[cs]e(?:-identifier)?[\"']?\s*[:=]\s*[\"']?(\(*(?:" + "|".join(map(re.escape, IDS)) + ")" + VERSIONS
+    + r"(?![a-z0-9-])\)*(?:\s+(?:and|or|with)\s+\(*[a-z0-9.+-]+\)*)*)"
+)
+
 # Texts are read twice: with wrapped lines joined, and line by line.  The point
 # of "v. 2.0" ends no sentence, and a line of comment marks counts as blank.
 STOP = r"(?<!\bv)[.!?;]+\s+"
@@ -119,10 +159,18 @@ def licence_rules() -> list[tuple[str, list[str]]]:
     """All ways to write each licence, as normalised sentences, the longest first."""
     rules = [(k, [s for passage in way for s in sentences(passage)]) for k, ways in TEXTS.items() for way in ways]
     rules += [(k, sentences(notice.format(name))) for k, names in NAMES.items() for name in names for notice in NOTICES]
-    rules += [(k, [normal(f"SPDX-License-Identifier: {k}")]) for k in {**NAMES, **TEXTS}]
+    rules += [(k, sentences(title)) for k, title in TITLES.items()]
     return sorted(rules, key=lambda r: (-len(r[1]), r[0]))
 
 
+def tagged(text: Column) -> Column:
+    """Licences named by the tags of a text."""
+    tags = F.regexp_extract_all(F.lower(text), F.lit(TAG), F.lit(1))
+    names = F.transform(F.split(F.array_join(tags, " "), r"[\s()]+"), lambda s: F.regexp_replace(s, VERSIONS + r"\.?$", ""))
+    ids = F.create_map(*[F.lit(x) for pair in IDS.items() for x in pair])
+    return F.transform(F.filter(names, lambda s: s.isin(list(IDS))), lambda s: ids[s])
+
+
 def _recognised(text: Column, ends: str, numbers: dict[str, int], rules: list[tuple[str, str]]) -> Column:
     """Licences found in a text that is split at ``ends``."""
     known = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])
@@ -146,7 +194,8 @@ def licences(docs: DataFrame) -> DataFrame:
     """Licences that the texts of ``docs`` (``doc_id``, ``text``) state.
 
     One row per row of ``docs`` that holds a licence: ``doc_id`` and
-    ``licences``, the distinct SPDX identifiers in alphabetical order.  Case,
+    ``licences``, the distinct SPDX identifiers in alphabetical order, without
+    ``-only`` or ``-or-later``; tags may join several.  Case,
     punctuation and spacing make no difference.  Null and empty texts hold
     none; repeated rows each keep their row; other columns are ignored.
     """
@@ -156,8 +205,8 @@ def licences(docs: DataFrame) -> DataFrame:
     low = F.lower("text")
     hinted = docs.where(F.exists(F.array(*[F.contains(low, F.lit(h)) for h in HINTS]), lambda x: x))
     text = F.col("text")
-    both = F.concat(*[_recognised(text, ends, numbers, ways) for ends in (SENTENCE_END, LINE_END)])
-    return hinted.select("doc_id", F.array_sort(F.array_distinct(both)).alias("licences")).where(F.size("licences") > 0)
+    found = F.concat(tagged(text), *[_recognised(text, ends, numbers, ways) for ends in (SENTENCE_END, LINE_END)])
+    return hinted.select("doc_id", F.array_sort(F.array_distinct(found)).alias("licences")).where(F.size("licences") > 0)
 
 
 def licences_query(spark: SparkSession, sf_dir: str) -> DataFrame:

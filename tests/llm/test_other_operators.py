@@ -179,7 +179,7 @@ def test_standard_headers_of_licences(spark):
         "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
         "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
         "GPL-2.0": gnu.format(";", "", ";", 2), "GPL-3.0": gnu.format(":", "", ",", 3),
-        "LGPL-3.0": gnu.format(":", "Lesser ", ",", 3), "AGPL-3.0": gnu.format(":", "Affero ", ",", 3),
+        "LGPL-2.1": gnu.format(";", "Lesser ", ";", 2.1), "LGPL-3.0": gnu.format(":", "Lesser ", ",", 3), "AGPL-3.0": gnu.format(":", "Affero ", ",", 3),
         "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.\n"
         "You may obtain a copy of the License at",
         "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
@@ -190,3 +190,21 @@ def test_standard_headers_of_licences(spark):
     texts = [*headers.values(), *("# Copyright Someone\n#\n# " + h.replace("\n", "\n# ") for h in headers.values())]
     found = {r.doc_id: r.licences for r in licences(frame(spark, texts)).collect()}
     assert [found.get(i) for i in range(len(texts))] == [[k] for k in headers] * 2
+
+
+def test_full_texts_and_tags_of_licences(spark):
+    texts = {
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0"],
+        "\n                                 Apache License\n                           Version 2.0, January 2004\n"
+        "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE": ["Apache-2.0"],
+        "This software is provided 'as-is', without any express or implied warranty.\n\nPermission is granted to anyone to use this software for any\n"
+        "purpose, including commercial applications, and to alter it and\nredistribute it freely, subject to the following restrictions:\n\n1. The": ["Zlib"],
+        "/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC */": ["Apache-2.0", "ISC", "MIT"],
+        "# SPDX-License-Identifier: GPL-3.0-only\nx = 1": ["GPL-3.0"], 'license = "LGPL-2.1-or-later"': ["LGPL-2.1"],
+        "SPDX-License-Identifier: GPL-2.0+ WITH Classpath-exception-2.0.": ["GPL-2.0"], "License: MIT-style": None,
+        "a licence: mitten and yarn": None, "SPDX-License-Identifier: MIT\nand so on or else": ["MIT"],
+    }
+    rows = licences(frame(spark, [*texts, *texts])).collect()
+    assert {r.doc_id: r.licences for r in rows} == {i: v for i, v in enumerate([*texts.values()] * 2) if v}
+    assert licences(frame(spark, [])).count() == 0
+    assert [r.licences for r in licences(frame(spark, ["word " * 200_000 + ".\nMIT License"])).collect()] == [["MIT"]]
