@@ -256,8 +256,10 @@ def without_repeats(docs: DataFrame, width: int = 5, percent: int = 80, min_word
         pairs = zip(texts.to_pylist(), cuts.to_pylist(), strict=True)
         return pa.array([without(t, [(c["start"], c["length"]) for c in some]) if t and some else t for t, some in pairs], pa.string())
 
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_of"]), "left")
-    return joined.withColumn("text", cut("text", "_cuts")).select(*docs.columns)
+    # Rows travel as one column, so that theirs may have any names.
+    joined = docs.select(F.struct("*").alias("row")).join(spans, F.col("row.doc_id").eqNullSafe(F.col("_of")), "left")
+    row = F.col("row")
+    return joined.select(*[(cut(row["text"], F.col("_cuts")) if c == "text" else row[c]).alias(c) for c in docs.columns])
 
 
 def repeated_paragraphs_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -109,3 +109,10 @@ def test_passages_across_short_lines_and_inside_long_ones(spark):
     cut = {r.doc_id: r.text for r in without_repeats(docs).collect()}
     assert [cut[i] for i in (0, 2, 4, 5)] == [texts[i] for i in (0, 2, 4, 5)]
     assert cut[1] == "" and 64 <= len(cut[3].split()) <= 74
+
+
+def test_texts_lose_repeats_whatever_their_other_columns(spark):
+    line = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, line, 7, "a"), (2, f"{line}\nown end", 8, "b"), (3, None, 9, "c")], "doc_id long, text string, _of long, _cuts string")
+    found = {r.doc_id: (r.text, r["_of"], r["_cuts"]) for r in without_repeats(docs).collect()}
+    assert found == {1: (line, 7, "a"), 2: ("own end", 8, "b"), 3: (None, 9, "c")}
