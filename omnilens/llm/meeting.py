@@ -25,6 +25,8 @@ from omnilens.llm.words import mix, shingle_sets
 SMALL_BUCKET = 8
 # Entries that one task sorts in memory.
 ENTRIES_PER_SHARD = 2_000_000
+# Pairs that a task judges together, which bounds its memory beside the entries.
+PAIRS_AT_ONCE = 250_000
 
 
 def set_key(members: np.ndarray) -> int:
@@ -111,7 +113,8 @@ def _meet(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordB
             continue
         base, room = starts[for_step], counts[for_step] - step
         i = np.repeat(base, room) + np.arange(room.sum()) - np.repeat(np.cumsum(room) - room, room)
-        keep(i, i + step)
+        for at in range(0, len(i), PAIRS_AT_ONCE):
+            keep(i[at : at + PAIRS_AT_ONCE], i[at : at + PAIRS_AT_ONCE] + step)
     crowded = []
     for start, count in zip(starts[counts > SMALL_BUCKET], counts[counts > SMALL_BUCKET], strict=True):
         members = np.arange(start, start + count)
