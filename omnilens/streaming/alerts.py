@@ -1,102 +1,34 @@
 """Alerts on online customers who have gone a year without an order.
 
-The stream keeps a few order dates per customer and one timer.  Event time is
-the day of the visit, and the watermark trails it by the longest delay of a
-delivery, so a timer set to the end of the quiet year fires when no late line
-can cancel the alert any more, whether or not the customer ever returns.
-Alerts go to a Parquet table whose log makes them appear once, also after a
-restart.
+Orders less than a year apart form one session of their customer, and a
+session that ends is a quiet year.  Event time is the day of the visit, and the
+watermark trails it by the longest delay of a delivery, so a session ends when
+no late line can prolong it any more, whether or not the customer ever returns.
+The state holds one row per open session.  Alerts go to a Parquet table whose
+log makes them appear once, also after a restart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from omnilens.functions import calendar as cal
 from omnilens.streaming.sources import txn_stream
 
-DAY_MS = 86_400_000
-EPOCH = dt.date(1970, 1, 1)
 ALERT = "ugc_id long, last_order_date date, alert_date date"
 STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def quiet_since(days: list[int], quiet: int) -> list[int]:
-    """Days of ``days`` (sorted) with no other one less than ``quiet`` days later."""
-    return [d for d, n in zip(days, days[1:] + [None], strict=True) if n is None or n - d >= quiet]
-
-
-def still_needed(days: set[int], settled: int, quiet: int) -> list[int]:
-    """The order days of a customer that can still matter, oldest first.
-
-    Those are the days not followed by another within ``quiet`` days, and the
-    days after ``settled``, which a late line may yet precede.
-    """
-    order = sorted(days)
-    return sorted({*quiet_since(order, quiet), *(d for d in order if d > settled)})
-
-
-class QuietCustomers(StatefulProcessor):
-    """Per customer: order days since 1970 that are still needed, and a timer for the next alert."""
-
-    def __init__(self, quiet: int) -> None:
-        self.quiet = quiet
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.days = handle.getValueState("days", "days array<int>")
-
-    def _keep(self, days: list[int]) -> None:
-        """Store ``days`` and set the only timer to the first alert that they may give."""
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        if days:
-            self.days.update((days,))
-            self.handle.registerTimer((quiet_since(days, self.quiet)[0] + self.quiet) * DAY_MS)
-        else:
-            self.days.clear()
-
-    def _held(self) -> list[int]:
-        return list(self.days.get()[0]) if self.days.exists() else []
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        held = self._held()
-        settled = timerValues.getCurrentWatermarkInMs() // DAY_MS
-        days = still_needed({*held, *(r["day"] for r in rows)}, settled, self.quiet)
-        if days != held:
-            self._keep(days)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        settled = timerValues.getCurrentWatermarkInMs() // DAY_MS
-        held = still_needed(set(self._held()), settled, self.quiet)
-        due = [d for d in held if d + self.quiet <= settled]
-        self._keep([d for d in held if d not in due])
-        for day in due:
-            last = EPOCH + dt.timedelta(days=day)
-            yield Row(ugc_id=key[0], last_order_date=last, alert_date=last + dt.timedelta(days=self.quiet))
-
-    def close(self) -> None:
-        pass
-
-
 def order_days(lines: DataFrame) -> DataFrame:
-    """(ugc_id, day, visited) of online lines, repeats within an Arrow batch removed before the shuffle."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(["ugc_id", "day"]).aggregate([]).to_batches()
-
+    """(ugc_id, visit_date, visited) of online lines; ``visited`` is the start of the day."""
     own = lines.where((F.col("channel") == "DOTCOM") & F.col("ugc_id").isNotNull() & F.col("visit_date").isNotNull())
-    days = own.select("ugc_id", F.unix_date("visit_date").alias("day")).mapInArrow(distinct, "ugc_id long, day int")
-    return days.withColumn("visited", F.timestamp_seconds(F.col("day").cast("long") * 86_400))
+    start = F.timestamp_seconds(F.unix_date("visit_date").cast("long") * 86_400)
+    return own.select("ugc_id", "visit_date", start.alias("visited"))
 
 
 def start_inactivity_alerts(
@@ -117,12 +49,13 @@ def start_inactivity_alerts(
     gets another.
     """
     seen = order_days(txn_stream(spark, landing, files_per_batch)).withWatermark("visited", f"{days_late} days")
-    alerts = seen.groupBy("ugc_id").transformWithState(
-        statefulProcessor=QuietCustomers(days), outputStructType=ALERT, outputMode="Append", timeMode="EventTime"
-    )
+    # Half a day short of ``days``: an order exactly ``days`` days later opens a new session.
+    session = F.session_window("visited", f"{24 * days - 12} hours")
+    last = seen.groupBy("ugc_id", session).agg(F.max("visit_date").alias("last_order_date"))
+    alerts = last.select("ugc_id", "last_order_date", F.date_add("last_order_date", days).alias("alert_date"))
     writer = alerts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    # Timers need this state store; a query keeps the settings it was started with.
+    # Keeps the state out of the heap; a query keeps the settings it was started with.
     before = spark.conf.get(STORE_SETTING, None)
     spark.conf.set(STORE_SETTING, STORE)
     try:

@@ -39,3 +39,11 @@ def test_alerts_come_once_and_without_another_line_of_the_customer(spark, batche
     expected = [(1, 0), (3, 5)]
     assert sorted((r["ugc_id"], (r["last_order_date"] - FIRST).days) for r in found) == expected
     assert all((r["alert_date"] - r["last_order_date"]).days == 365 for r in found)
+
+
+def test_state_holds_one_row_per_customer_however_often_they_order(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    _land(spark, f"{work}/landing", [(c, d, "DOTCOM") for c in (1, 2, 3) for d in range(0, 700, 50)])
+    query = alerts.start_inactivity_alerts(spark, f"{work}/landing", f"{work}/out", f"{work}/progress")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
