@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnilens.functions import calendar as cal
-from omnilens.operators import distinct_lines, distinct_scans, first_by, left_join_spread_nulls
+from omnilens.operators import distinct_lines, distinct_scans, first_by
 from omnilens.sources import tables
 from omnilens.sources.store_report import LOAD_STORE_REPORT_SQL, report_stores
 
@@ -272,9 +272,10 @@ def tag_preferred_store(
     """Every distinct line plus ``preferred_store`` of its ``individual_id``.
 
     The preference counts distinct STORE visits over the last ``days`` days,
-    ties to the lowest store number.  Lines without ``individual_id`` (all
-    online lines) are spread over the join by a salt instead of meeting in
-    the one task a null key hashes to.
+    ties to the lowest store number.  Whole lines are shuffled once, by their
+    id: copies are removed there, and the store found for each line id, a
+    narrow table, is brought to them.  So neither a busy customer nor the many
+    lines without a customer meet in one task.
     """
     start, end = cal.rolling_bounds(as_of, days)
     store_rows = txn.where(
@@ -293,8 +294,10 @@ def tag_preferred_store(
         per, ["individual_id"], [-F.col("num_visits"), F.col("store_nbr")], ["store_nbr"]
     ).withColumnRenamed("store_nbr", "preferred_store")
     cols = [f.name for f in tables.TXN_LINES.fields]
-    tagged = left_join_spread_nulls(distinct_lines(txn), pref, "individual_id", "line_id")
-    return tagged.select(*cols, "preferred_store")
+    key = ["line_id", "individual_id"]
+    found = txn.select(*key).join(pref, "individual_id").groupBy(*key).agg(F.max("preferred_store").alias("preferred_store"))
+    lines = txn.select(*cols).repartition(*key).distinct()
+    return lines.join(found, key, "left").select(*cols, "preferred_store")
 
 
 def tag_preferred_store_query(spark: SparkSession, tables_dir: str) -> DataFrame:

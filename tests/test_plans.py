@@ -1,6 +1,8 @@
 """Physical plans: filters reach the Parquet scan, scans read only needed
 columns, and customer-level jobs never funnel rows into a single partition."""
 
+import re
+
 import pytest
 
 from omnilens.plans import churn, cohorts, customers, products, revenue, stores
@@ -86,3 +88,18 @@ def test_orders_are_not_gathered_before_removing_copies(spark, sf001, capsys):
     text = plan_text(orders.build_orders_query(spark, sf001), capsys)
     assert "REPARTITION_BY_COL" not in text
     assert "SortAggregate" not in text
+
+
+def _widths_of_shuffles(df, capsys) -> list[int]:
+    """Columns that each shuffle of the plan moves."""
+    return [int(n) for n in re.findall(r"\(\d+\) Exchange\nInput \[(\d+)\]", plan_text(df, capsys))]
+
+
+def test_tagging_shuffles_whole_lines_once(spark, sf0001, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        widths = _widths_of_shuffles(stores.tag_preferred_store_query(spark, sf0001), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(w >= 20 for w in widths) == 1
