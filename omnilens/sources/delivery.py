@@ -20,7 +20,7 @@ from omnilens.functions.keys import order_key
 from omnilens.plans.orders import build_orders
 from omnilens.session import read_if_written, run_folder
 from omnilens.sources import tables
-from omnilens.sources.ingest import split_txn_lines
+from omnilens.sources.ingest import split_txn_lines, txn_rejection_reason
 
 ORDER = ["channel", "visit_date", "order_key"]
 
@@ -53,7 +53,8 @@ def apply_delivery(spark: SparkSession, delivery: DataFrame, root: str) -> DataF
     rejected.write.mode("append").parquet(f"{root}/quarantine")
 
     # At most one value per month of history.
-    months = [r[0] for r in clean.select(cal.month_start("visit_date")).distinct().collect()]
+    accepted = delivery.where(txn_rejection_reason().isNull())
+    months = [r[0] for r in accepted.select(cal.month_start("visit_date")).distinct().collect()]
     stored = read_if_written(spark, f"{root}/lines")
     new = clean
     if stored is not None:

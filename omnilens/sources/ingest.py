@@ -63,7 +63,8 @@ def split_txn_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = [f.name for f in tables.TXN_LINES.fields]
     marked = raw.select(*cols).withColumn("reason", txn_rejection_reason())
     quarantine = marked.where(F.col("reason").isNotNull())
-    clean = marked.where(F.col("reason").isNull()).drop("reason").distinct()
+    # Shuffled before copies are removed: a task then holds one shuffle partition, not all lines of its input.
+    clean = marked.where(F.col("reason").isNull()).drop("reason").repartition("line_id").distinct()
     return clean, quarantine
 
 

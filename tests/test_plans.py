@@ -6,6 +6,8 @@ import re
 import pytest
 
 from omnilens.plans import churn, cohorts, customers, products, revenue, stores
+from omnilens.sources import tables
+from omnilens.sources.ingest import split_txn_lines
 
 
 def plan_text(df, capsys) -> str:
@@ -103,3 +105,10 @@ def test_tagging_shuffles_whole_lines_once(spark, sf0001, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sum(w >= 20 for w in widths) == 1
+
+
+def test_loads_are_shuffled_before_copies_are_removed(spark, sf0001, capsys):
+    clean, _ = split_txn_lines(tables.txn_lines(spark, sf0001))
+    clean.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("HashAggregate")
