@@ -28,8 +28,7 @@ CHANNELS = ("DOTCOM", "OG", "STORE")
 
 def _reasons(checks: list[tuple[Column, str]]) -> Column:
     """All failed rule names joined by '; ', or null when the row passes."""
-    parts = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for bad, name in checks]))
-    return F.when(F.size(parts) > 0, F.array_join(parts, "; "))
+    return F.nullif(F.concat_ws("; ", *[F.when(bad, F.lit(name)) for bad, name in checks]), F.lit(""))
 
 
 def txn_rejection_reason() -> Column:

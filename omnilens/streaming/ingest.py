@@ -24,15 +24,13 @@ COLUMNS = [f.name for f in tables.TXN_LINES.fields]
 
 def _write_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted = batch.where(F.col("reason").isNull()).select(*COLUMNS)
-        clean = unseen(accepted, f"{target}/clean", ["line_id"], batch_id)
-        rejected = batch.where(F.col("reason").isNotNull())
+        reason = txn_rejection_reason()
+        clean = unseen(batch.where(reason.isNull()), f"{target}/clean", ["line_id"], batch_id)
+        rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
         clean.write.mode("overwrite").partitionBy("fiscal_year_nbr").parquet(
             f"{target}/clean/batch={batch_id}"
         )
         rejected.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
-        batch.unpersist()
 
     return write
 
@@ -46,8 +44,7 @@ def start_stream_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream from ``landing`` into ``target/clean`` and ``target/quarantine``."""
-    stream = txn_stream(spark, landing, files_per_batch).withColumn("reason", txn_rejection_reason())
-    writer = stream.writeStream.foreachBatch(_write_batch(target)).option(
+    writer = txn_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_write_batch(target)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -23,9 +23,8 @@ so a replay rewrites the same output instead of adding to it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omnilens.session import read_if_written
@@ -36,6 +35,8 @@ Fold = dict[str, Callable[[Column], Column]]
 _BATCHES = "batches"
 _SNAPSHOTS = "snapshots"
 _SEEN = "seen"
+_STORED = "_stored"
+_PLACE = "_place"
 
 
 def _write_partition(df: DataFrame, path: str, column: str, value: int) -> None:
@@ -57,21 +58,27 @@ def batch_deltas(root: str, summarise: Callable[[DataFrame], DataFrame]) -> Call
     return write_batch
 
 
-def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
-    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``.
+def _beside_stored(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Rows of ``batch`` and the keys in earlier ``batch=<id>`` folders of ``path``, marked ``_stored``; equal keys meet.
 
     Repeats agree in ``visit_date``, so only stored rows from the dates of the
     batch are read; Parquet skips the files and row groups of other dates.
     """
-    once = batch.dropDuplicates(keys)
+    rows = batch.withColumn(_STORED, F.lit(False))
     stored = read_if_written(batch.sparkSession, path)
-    if stored is None:
-        return once
-    # A replayed batch must not meet what its first run has written.
-    before = stored.where((F.col("batch") < batch_id) & in_dates_of(batch))
-    before = before.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    return once.join(before, same, "left_anti")
+    if stored is not None:
+        # A replayed batch must not meet what its first run has written.
+        before = stored.where((F.col("batch") < batch_id) & in_dates_of(batch)).select(*keys)
+        rows = rows.unionByName(before.withColumn(_STORED, F.lit(True)), allowMissingColumns=True)
+    # Shuffled before copies are removed: a task then holds one shuffle partition, not all rows of its input.
+    return rows.repartition(*keys)
+
+
+def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(_STORED).desc()))
+    first = _beside_stored(batch, path, keys, batch_id).withColumn(_PLACE, place).where(F.col(_PLACE) == 1)
+    return first.where(~F.col(_STORED)).select(*batch.columns)
 
 
 def first_sighting_deltas(
@@ -82,9 +89,7 @@ def first_sighting_deltas(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{root}/{_SEEN}/batch={batch_id}"
-        batch.persist()
         unseen(batch, f"{root}/{_SEEN}", keys, batch_id).write.mode("overwrite").parquet(path)
-        batch.unpersist()
         write_delta(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
 
     return write_batch

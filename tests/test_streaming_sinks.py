@@ -74,3 +74,20 @@ def test_lines_that_land_long_out_of_order_are_kept_once(spark, sf0001):
             start(spark, f"{folder}/landing", root, f"{root}-progress", files).awaitTermination()
             found.append(sorted(map(tuple, read(spark, root).collect()), key=str))
         assert found[0] == found[1] and found[0]
+
+
+def _second_batch(spark, find):
+    """What ``find`` keeps of three rows, of which one was stored before and two are copies; and its plan."""
+    path, day = tempfile.mkdtemp(prefix="run-"), dt.date(2017, 5, 1)
+    schema = "line_id long, visit_date date, qty long"
+    spark.createDataFrame([(1, day, 5), (2, day, 6)], schema).write.parquet(f"{path}/batch=0")
+    batch = spark.createDataFrame([(2, day, 6), (3, day, 7), (3, day, 7)], schema)
+    found = find(batch, path, ["line_id"], 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return [(r.line_id, r.qty) for r in found.collect()], plan
+
+
+def test_repeated_lines_are_found_in_one_shuffle(spark):
+    rows, plan = _second_batch(spark, sinks.unseen)
+    assert rows == [(3, 7)]
+    assert plan.count("Exchange") == 1
