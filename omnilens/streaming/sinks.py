@@ -81,6 +81,13 @@ def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataF
     return first.where(~F.col(_STORED)).select(*batch.columns)
 
 
+def _unseen_numbers(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+    """``unseen`` for rows with only numbers beside their keys, which are grouped without a sort."""
+    numbers = [F.first(c).alias(c) for c in batch.columns if c not in keys]
+    once = _beside_stored(batch, path, keys, batch_id).groupBy(*keys).agg(F.max(_STORED).alias(_STORED), *numbers)
+    return once.where(~F.col(_STORED)).select(*batch.columns)
+
+
 def first_sighting_deltas(
     root: str, keys: list[str], summarise: Callable[[DataFrame], DataFrame]
 ) -> Callable[[DataFrame, int], None]:
@@ -89,7 +96,7 @@ def first_sighting_deltas(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{root}/{_SEEN}/batch={batch_id}"
-        unseen(batch, f"{root}/{_SEEN}", keys, batch_id).write.mode("overwrite").parquet(path)
+        _unseen_numbers(batch, f"{root}/{_SEEN}", keys, batch_id).write.mode("overwrite").parquet(path)
         write_delta(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
 
     return write_batch

@@ -91,3 +91,9 @@ def test_repeated_lines_are_found_in_one_shuffle(spark):
     rows, plan = _second_batch(spark, sinks.unseen)
     assert rows == [(3, 7)]
     assert plan.count("Exchange") == 1
+
+
+def test_repeated_sightings_are_found_in_one_shuffle_without_a_sort(spark):
+    rows, plan = _second_batch(spark, sinks._unseen_numbers)
+    assert rows == [(3, 7)]
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
