@@ -46,6 +46,25 @@ def sketch(members: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def set_keys(members: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """:func:`set_key` of several sets, none empty, that follow each other in ``members``."""
+    if not len(sizes):
+        return np.empty(0, np.int64)
+    own = mix(members + np.repeat(sizes, sizes).astype(np.uint64))
+    return np.add.reduceat(own, np.cumsum(sizes) - sizes).astype(np.int64)
+
+
+def set_sketches(members: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """:func:`sketch` of several sets that follow each other in ``members``."""
+    places = np.array([max(64, 1 << (2 * n - 1).bit_length()) for n in sizes.tolist()], np.int64)
+    ends = np.cumsum(places)
+    own = (members & np.repeat(places - 1, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(ends - places, sizes)
+    odd = np.bincount(own, minlength=places.sum()) & 1
+    bits = np.packbits(odd.astype(np.uint8), bitorder="little")
+    offsets = np.r_[0, ends // 8].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(bits)])
+
+
 def folded(sketches: Sequence[bytes]) -> np.ndarray:
     """Sketches of different lengths, folded to the shortest, one row each."""
     least = min(map(len, sketches))

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omnilens.llm.meeting import ENTRIES_PER_SHARD, blocks, entries_of, group_similar, set_key, sketch
+from omnilens.llm.meeting import ENTRIES_PER_SHARD, ENTRY, blocks, group_similar, set_keys, set_sketches
 from omnilens.llm.stored import stored
-from omnilens.llm.words import mix, runs, shingles, slices, word_hashes, word_places
+from omnilens.llm.words import line_places, mix, runs, shingles, slices, word_hashes, word_places
 
 # Shorter paragraphs recur by nature: headings, list items, licence lines.
 MIN_WORDS = 40
@@ -70,90 +70,121 @@ def joined_lines(counts: list[int], min_words: int) -> list[tuple[int, int]]:
     return found
 
 
-def paragraphs(texts: pa.Array, min_words: int) -> tuple[list, list, list, list, list]:
-    """Rows, starts, lengths, bodies and word hashes of the paragraphs of a column."""
-    rows, starts, lengths, bodies, spans = [], [], [], [], []
-    found, bounds = word_hashes(texts)
-    begins, _ = word_places(texts)
-    for i, text in enumerate(texts.to_pylist()):
-        if bounds[i + 1] - bounds[i] < min_words:
-            continue
-        edges = np.cumsum([0, *(len(line) + 1 for line in text.split("\n"))])
-        words = bounds[i] + np.searchsorted(begins[bounds[i] : bounds[i + 1]], edges)
-        counts = np.diff(words).tolist()
-        for first, end in joined_lines(counts, min_words):
-            while not counts[end - 1]:
+def paragraphs(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, starts and ends in characters, and first and end words of the paragraphs of a column."""
+    begins, ends, words, held = line_places(texts)
+    counts, rows, first, last = np.diff(words).tolist(), [], [], []
+    lines = held.tolist()
+    for i in np.flatnonzero(np.diff(words[held]) >= min_words).tolist():
+        for start, end in joined_lines(counts[lines[i] : lines[i + 1]], min_words):
+            while not counts[lines[i] + end - 1]:
                 end -= 1
             rows.append(i)
-            starts.append(int(edges[first]))
-            lengths.append(int(edges[end] - edges[first]) - 1)
-            bodies.append(text[edges[first] : edges[end] - 1])
-            spans.append(found[words[first] : words[end]])
-    return rows, starts, lengths, bodies, spans
-
-
-def chosen(marks: np.ndarray) -> np.ndarray:
-    """Places of the smallest of every ``WINDOW`` successive values."""
-    if len(marks) < WINDOW:
+            first.append(lines[i] + start)
+            last.append(lines[i] + end - 1)
+    first, last = np.array(first, np.int64), np.array(last, np.int64)
+    return np.array(rows, np.int64), begins[first], ends[last], words[first], words[last + 1]
+
+
+def shingle_sets_of(found: np.ndarray, first: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each span of words, one set after the other, and the size of each set."""
+    count = np.maximum(end - first - width + 1, 1)
+    starts = np.cumsum(count) - count
+    every = shingles(found, width)
+    members = every[np.minimum(np.repeat(first - starts, count) + np.arange(count.sum()), len(every) - 1)]
+    for i in np.flatnonzero(end - first < width):
+        members[starts[i]] = shingles(found[first[i] : end[i]], width)[0]
+    for start, stop in zip(starts.tolist(), (starts + count).tolist(), strict=True):
+        members[start:stop].sort()
+    new = np.r_[True, members[1:] != members[:-1]][: len(members)]
+    new[starts] = True
+    return members[new], np.add.reduceat(new, starts, dtype=np.int64) if len(starts) else count
+
+
+def chosen(marks: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places of the smallest of every ``WINDOW`` successive values that end before ``ends`` of their first."""
+    n = len(marks) - WINDOW + 1
+    if n < 1:
         return np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(marks, WINDOW)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-
-
-def passages(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, starts, lengths and hashes of the chosen runs of ``min_words`` words of a column."""
-    found, bounds = word_hashes(texts)
+    least, place = marks[:n].copy(), np.zeros(n, np.int64)
+    for step in range(1, WINDOW):
+        less = marks[step : step + n] < least
+        np.copyto(least, marks[step : step + n], where=less)
+        place[less] = step
+    picked = np.zeros(len(marks), np.bool_)
+    picked[(np.arange(n) + place)[np.arange(n) + WINDOW <= ends[:n]]] = True
+    return np.flatnonzero(picked)
+
+
+def passages(texts: pa.Array, found: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, starts, lengths and hashes of the chosen runs of ``min_words`` words of a column with the words ``found``."""
     begins, ends = word_places(texts)
     marks = runs(found, min_words)
-    at = [bounds[i] + chosen(marks[bounds[i] : max(bounds[i], bounds[i + 1] - min_words + 1)]) for i in range(len(texts))]
-    row = np.repeat(np.arange(len(at)), [len(x) for x in at])
-    at = np.concatenate([np.empty(0, np.int64), *at])
-    return row, begins[at], ends[at + min_words - 1] - begins[at], marks[at].astype(np.int64)
+    at = chosen(marks, np.repeat(bounds[1:] - min_words + 1, np.diff(bounds)))
+    return np.searchsorted(bounds, at, "right") - 1, begins[at], ends[at + min_words - 1] - begins[at], marks[at].astype(np.int64)
 
 
-def band_buckets(members: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One bucket number per band of the MinHash signature of a shingle set."""
+def band_buckets(members: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One bucket number per band of the MinHash signatures of the sets that begin at ``starts``, a row for each set."""
     seeds = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
-    lowest = (members[None, :] * seeds[:, None]).min(axis=1).reshape(bands, rows)
-    places = mix(np.arange(bands * rows, dtype=np.uint64).reshape(bands, rows) + np.uint64(77))
-    return mix((mix(lowest ^ places)).sum(axis=1, dtype=np.uint64))
+    places = mix(np.arange(bands * rows, dtype=np.uint64) + np.uint64(77))
+    out = np.zeros((len(starts), bands), np.uint64)
+    for k, (seed, place) in enumerate(zip(seeds, places, strict=True)):
+        out[:, k // rows] += mix(np.minimum.reduceat(members * seed, starts) ^ place)
+    return mix(out)
+
 
+def _occurrences(batches: Iterator[pa.RecordBatch], width: int, min_words: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """Paragraphs with their sketches, and passages with the start of the paragraph that holds them.
 
-def _occurrences(batches: Iterator[pa.RecordBatch], width: int, min_words: int) -> Iterator[pa.RecordBatch]:
-    """Paragraphs with their sketches, and passages with the start of the paragraph that holds them."""
-    names = ["doc_id", "start", "length", "set_key", "sketch", "inside"]
+    ``filed`` of a paragraph holds the parity and the size of its set and its
+    bucket numbers, by which it is compared with others.
+    """
+    names = ["doc_id", "start", "length", "set_key", "sketch", "filed", "inside"]
     for batch in slices(batches, 1):
-        row, start, length, _, spans = paragraphs(batch.column(1), min_words)
-        sets = [np.unique(shingles(s, width)) for s in spans]
-        places = [pa.array(x, pa.int64()) for x in (start, length, [set_key(s) for s in sets])]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row, pa.int64())), *places, pa.array([sketch(s) for s in sets], pa.binary()), pa.nulls(len(row), pa.int64())],
-            names=names,
-        )
-        of, at, size, keys = passages(batch.column(1), min_words)
+        ids, texts = batch.column(0), batch.column(1)
+        found, bounds = word_hashes(texts)
+        row, start, stop, first, end = paragraphs(texts, min_words)
+        if len(row):
+            members, sizes = shingle_sets_of(found, first, end, width)
+            begins = np.cumsum(sizes) - sizes
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (members & np.uint64(63)), begins)
+            filed = np.column_stack([parity, sizes.astype(np.uint64), band_buckets(members, begins, bands, rows)])
+            places = [pa.array(x) for x in (start, stop - start, set_keys(members, sizes))]
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(row)), *places, set_sketches(members, sizes), pa.array([x.tobytes() for x in filed], pa.binary()), pa.nulls(len(row), pa.int64())],
+                names=names,
+            )
+        of, at, size, keys = passages(texts, found, bounds, min_words)
         # Rows and starts in one number, so that one search serves all texts.
         far = np.int64(1) << np.int64(32)
-        held = np.r_[np.int64(-1), np.array(row, np.int64) * far + np.array(start, np.int64)]
-        last = np.r_[np.int64(-1), held[1:] + np.array(length, np.int64)]
+        held = np.r_[np.int64(-1), row * far + start]
+        last = np.r_[np.int64(-1), row * far + stop]
         holder = np.searchsorted(held, of * far + at, "right") - 1
         outside = of * far + at + size > last[holder]
+        none = pa.nulls(len(of), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(of)), pa.array(at), pa.array(size), pa.array(keys), pa.nulls(len(of), pa.binary()), pa.array(held[holder] % far, mask=outside)],
+            [ids.take(pa.array(of)), pa.array(at), pa.array(size), pa.array(keys), none, none, pa.array(held[holder] % far, mask=outside)],
             names=names,
         )
 
 
-def _file(batches: Iterator[pa.RecordBatch], width: int, min_words: int, bands: int, rows: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _file(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of entries of the paragraphs (``set_key``, ``filed``), one entry for each of their buckets."""
     held, waiting, known = [], 0, set()
-    for batch in slices(batches):
-        for span in paragraphs(batch.column(0), min_words)[4]:
-            members = np.unique(shingles(span, width))
-            key = set_key(members)
-            if key in known:
-                continue
-            known.add(key)
-            held.append(entries_of(members, band_buckets(members, bands, rows)))
-            waiting += bands
+    for batch in batches:
+        keys, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+        new = [i for key, i in zip(keys.tolist(), first.tolist(), strict=True) if key not in known]
+        if not new:
+            continue
+        known.update(keys.tolist())
+        batch = batch.take(pa.array(new))
+        filed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(len(new), -1)
+        entries = np.empty((len(new), filed.shape[1] - 2), ENTRY)
+        entries["key"], entries["bucket"] = batch.column(0).to_numpy()[:, None], filed[:, 2:]
+        entries["parity"], entries["size"] = filed[:, :1], filed[:, 1:2]
+        held.append(entries.ravel())
+        waiting += entries.size
         if waiting >= ENTRIES_PER_SHARD:
             yield blocks(held, shards)
             held, waiting, known = [], 0, set()
@@ -196,18 +227,19 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
     docs = docs.select("doc_id", "text")
     bands, rows = tuned(percent)
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shape = "doc_id long, start long, length long, set_key long, sketch binary, inside long"
-    every = stored(docs.mapInArrow(partial(_occurrences, width=width, min_words=min_words), shape), "paragraphs")
+    shape = "doc_id long, start long, length long, set_key long, sketch binary, filed binary, inside long"
+    every = stored(docs.mapInArrow(partial(_occurrences, width=width, min_words=min_words, bands=bands, rows=rows), shape), "paragraphs")
     found = every.where("sketch is not null").drop("inside")
-    filed = docs.select("text").mapInArrow(
-        partial(_file, width=width, min_words=min_words, bands=bands, rows=rows, shards=shards), "shard long, entries binary"
-    )
+    filed = found.select("set_key", "filed").mapInArrow(partial(_file, shards=shards), "shard long, entries binary")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            _, _, _, body, spans = paragraphs(batch.column(0), min_words)
-            keys = [set_key(np.unique(shingles(s, width))) for s in spans]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(body, pa.string())], names=["set_key", "body"])
+            row, start, stop, first, end = paragraphs(batch.column(0), min_words)
+            if len(row):
+                keys = set_keys(*shingle_sets_of(word_hashes(batch.column(0))[0], first, end, width))
+                texts = batch.column(0).to_pylist()
+                body = [texts[i][a:b] for i, a, b in zip(row.tolist(), start.tolist(), stop.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(body, pa.string())], names=["set_key", "body"])
 
     def bodies(wanted: DataFrame) -> DataFrame:
         holders = found.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("holder"))
@@ -224,7 +256,7 @@ def repeated_paragraphs(docs: DataFrame, width: int = 5, percent: int = 80, min_
         "doc_id", "start", "length", "component_id", (~here.eqNullSafe(F.col("first"))).alias("removed")
     )
     known = stored(known, "known")
-    return known.unionByName(_repeated_passages(every.where("sketch is null").drop("sketch"), known))
+    return known.unionByName(_repeated_passages(every.where("sketch is null").drop("sketch", "filed"), known))
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:

@@ -109,19 +109,51 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.searchsorted(np.concatenate(places), bounds)
 
 
-def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Characters of its text at which each word of a column begins and ends, in the order of :func:`word_hashes`."""
-    body, bounds = _buffers(texts)
+def _word_edges(body: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes at which each word of a column begins and ends, in the order of :func:`word_hashes`."""
     solid, edge = ~SPACE[body], np.zeros(len(body) + 1, np.bool_)
     edge[bounds] = True
     begins, stops = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1] | edge[1:-1]
     stops[:-1] &= ~solid[1:] | edge[1:-1]
-    first, last = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def _characters(body: np.ndarray, bounds: np.ndarray, row: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
+    """Places in ``body`` as characters of the text in ``row``."""
     # Bytes that continue a character do not count.
-    letters = np.r_[0, np.cumsum((body & 0xC0) != 0x80)]
-    before = letters[bounds[np.searchsorted(bounds, first, "right") - 1]]
-    return letters[first] - before, letters[last] - before
+    more = np.flatnonzero((body & 0xC0) == 0x80)
+    before = (bounds - np.searchsorted(more, bounds))[row]
+    return [at - np.searchsorted(more, at) - before for at in places]
+
+
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of its text at which each word of a column begins and ends, in the order of :func:`word_hashes`."""
+    body, bounds = _buffers(texts)
+    first, last = _word_edges(body, bounds)
+    begins, ends = _characters(body, bounds, np.searchsorted(bounds, first, "right") - 1, first, last)
+    return begins, ends
+
+
+def line_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of its text at which each line of a column begins and ends, its first word, and each row's lines.
+
+    Line ``k`` holds the words from ``words[k]`` to ``words[k + 1]``, and row
+    ``i`` the lines from ``held[i]`` to ``held[i + 1]``.
+    """
+    body, bounds = _buffers(texts)
+    breaks = np.flatnonzero(body == 10)
+    of = np.searchsorted(bounds, breaks, "right") - 1
+    lines = np.bincount(of, minlength=len(texts)) + 1
+    held = np.r_[0, np.cumsum(lines)]
+    first, last = np.empty(held[-1], np.int64), np.empty(held[-1], np.int64)
+    first[held[:-1]], last[held[1:] - 1] = bounds[:-1], bounds[1:]
+    # Each break ends one line and begins the next of its row.
+    ended = np.arange(len(breaks)) + of
+    last[ended], first[ended + 1] = breaks, breaks + 1
+    begins, ends = _characters(body, bounds, np.repeat(np.arange(len(texts)), lines), first, last)
+    known, _ = _word_edges(body, bounds)
+    return begins, ends, np.r_[np.searchsorted(known, first), len(known)], held
 
 
 def runs(word_hashes: np.ndarray, width: int) -> np.ndarray:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from omnilens.llm import meeting, paragraphs, words
 from omnilens.llm.jaccard_join import similar_groups
 from omnilens.llm.paragraphs import repeated_paragraphs, without_repeats
 
@@ -116,3 +119,21 @@ def test_texts_lose_repeats_whatever_their_other_columns(spark):
     docs = spark.createDataFrame([(1, line, 7, "a"), (2, f"{line}\nown end", 8, "b"), (3, None, 9, "c")], "doc_id long, text string, _of long, _cuts string")
     found = {r.doc_id: (r.text, r["_of"], r["_cuts"]) for r in without_repeats(docs).collect()}
     assert found == {1: (line, 7, "a"), 2: ("own end", 8, "b"), 3: (None, 9, "c")}
+
+
+def test_a_column_is_hashed_in_as_many_steps_however_many_paragraphs_it_has(monkeypatch):
+    steps = []
+    for module in (paragraphs, meeting, words):
+        monkeypatch.setattr(module, "mix", lambda x, real=words.mix: steps.append(1) or real(x))
+    random.seed(5)
+    lines = [" ".join(f"w{random.randrange(900)}" for _ in range(random.randint(40, 70))) for _ in range(300)]
+    taken = []
+    for some in (lines[:3], lines):
+        steps.clear()
+        batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["\n".join(some)])], names=["doc_id", "text"])
+        found = next(paragraphs._occurrences(iter([batch]), 5, 40, 14, 4))
+        taken.append(len(steps))
+        sets = [np.unique(words.shingles(words.word_hashes(pa.array([x]))[0], 5)) for x in some]
+        assert found["set_key"].to_pylist() == [meeting.set_key(x) for x in sets]
+        assert found["sketch"].to_pylist() == [meeting.sketch(x) for x in sets]
+    assert taken[0] == taken[1]
