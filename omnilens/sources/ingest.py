@@ -67,9 +67,12 @@ def split_txn_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def in_dates_of(load: DataFrame) -> Column:
-    """Condition on stored rows: a ``visit_date`` between the first and last of ``load``, or none."""
-    first, last = load.agg(F.min("visit_date"), F.max("visit_date")).first()
+def in_dates_of(load: DataFrame, dates: tuple | None = None) -> Column:
+    """Condition on stored rows: a ``visit_date`` between the first and last of ``load``, or none.
+
+    A caller that knows these two ``dates`` gives them, and ``load`` is not read for them.
+    """
+    first, last = dates or load.agg(F.min("visit_date"), F.max("visit_date")).first()
     day = F.col("visit_date")
     return day.isNull() if first is None else day.between(F.lit(first), F.lit(last)) | day.isNull()
 

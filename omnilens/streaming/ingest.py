@@ -10,7 +10,7 @@ checkpoint, so stopping and restarting at any point gives the same final table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,12 +25,17 @@ COLUMNS = [f.name for f in tables.TXN_LINES.fields]
 def _write_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         reason = txn_rejection_reason()
-        clean = unseen(batch.where(reason.isNull()), f"{target}/clean", ["line_id"], batch_id)
-        rejected = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        dates, day = Observation(), F.when(F.col("reason").isNull(), F.col("visit_date"))
+        # Each pass over a batch reads its landed files again, so the pass for the rejected rows also finds
+        # the first and last date of the accepted ones.
+        marked = batch.withColumn("reason", reason).observe(dates, F.min(day).alias("first"), F.max(day).alias("last"))
+        rejected = marked.where(F.col("reason").isNotNull())
+        rejected.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
+        span = (dates.get["first"], dates.get["last"])
+        clean = unseen(batch.where(reason.isNull()), f"{target}/clean", ["line_id"], batch_id, span)
         clean.write.mode("overwrite").partitionBy("fiscal_year_nbr").parquet(
             f"{target}/clean/batch={batch_id}"
         )
-        rejected.write.mode("overwrite").parquet(f"{target}/quarantine/batch={batch_id}")
 
     return write
 

@@ -58,7 +58,7 @@ def batch_deltas(root: str, summarise: Callable[[DataFrame], DataFrame]) -> Call
     return write_batch
 
 
-def _beside_stored(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
+def _beside_stored(batch: DataFrame, path: str, keys: list[str], batch_id: int, dates: tuple | None = None) -> DataFrame:
     """Rows of ``batch`` and the keys in earlier ``batch=<id>`` folders of ``path``, marked ``_stored``; equal keys meet.
 
     Repeats agree in ``visit_date``, so only stored rows from the dates of the
@@ -68,16 +68,19 @@ def _beside_stored(batch: DataFrame, path: str, keys: list[str], batch_id: int)
     stored = read_if_written(batch.sparkSession, path)
     if stored is not None:
         # A replayed batch must not meet what its first run has written.
-        before = stored.where((F.col("batch") < batch_id) & in_dates_of(batch)).select(*keys)
+        before = stored.where((F.col("batch") < batch_id) & in_dates_of(batch, dates)).select(*keys)
         rows = rows.unionByName(before.withColumn(_STORED, F.lit(True)), allowMissingColumns=True)
     # Shuffled before copies are removed: a task then holds one shuffle partition, not all rows of its input.
     return rows.repartition(*keys)
 
 
-def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> DataFrame:
-    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``."""
+def unseen(batch: DataFrame, path: str, keys: list[str], batch_id: int, dates: tuple | None = None) -> DataFrame:
+    """Rows of ``batch``, one per key, whose keys are in no earlier ``batch=<id>`` folder of ``path``.
+
+    ``dates`` are the first and last ``visit_date`` of ``batch`` where they are known already.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(_STORED).desc()))
-    first = _beside_stored(batch, path, keys, batch_id).withColumn(_PLACE, place).where(F.col(_PLACE) == 1)
+    first = _beside_stored(batch, path, keys, batch_id, dates).withColumn(_PLACE, place).where(F.col(_PLACE) == 1)
     return first.where(~F.col(_STORED)).select(*batch.columns)
 
 

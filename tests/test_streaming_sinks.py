@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from omnilens.sources import tables
 from omnilens.sources.ingest import split_txn_lines
 from omnilens.streaming import aggregates, ingest, sinks
+from tests import rows as R
 
 
 def _batch(spark, rows):
@@ -97,3 +98,31 @@ def test_repeated_sightings_are_found_in_one_shuffle_without_a_sort(spark):
     rows, plan = _second_batch(spark, sinks._unseen_numbers)
     assert rows == [(3, 7)]
     assert plan.count("Exchange") == 1 and "Sort" not in plan
+
+
+def test_ingest_reads_a_micro_batch_twice_and_keeps_each_line_once(spark):
+    target, read = tempfile.mkdtemp(prefix="run-"), spark.sparkContext.accumulator(0)
+    write = ingest._write_batch(target)
+
+    def counted(lines):
+        def seen(row):
+            read.add(1)
+            return row
+
+        return spark.createDataFrame(R.txn(spark, lines).rdd.map(seen), tables.TXN_LINES)
+
+    write(counted([{"line_id": 1, "visit_date": "2018-01-05"}, {"line_id": 2, "visit_date": "2018-03-01"}]), 0)
+    read.value = 0
+    second = [
+        {"line_id": 1, "visit_date": "2018-01-05"},  # stored before
+        {"line_id": 3, "visit_date": "2018-01-20"},
+        {"line_id": 3, "visit_date": "2018-01-20"},
+        {"line_id": 4, "visit_date": "2010-01-01", "channel": "PHONE"},
+    ]
+    write(counted(second), 1)
+    assert read.value == 2 * len(second)
+    write(counted([{"line_id": 5, "channel": None}]), 2)  # nothing to accept
+    write(spark.createDataFrame([], tables.TXN_LINES), 3)
+    assert sorted(r.line_id for r in ingest.read_clean(spark, target).collect()) == [1, 2, 3]
+    rejected = spark.read.parquet(f"{target}/quarantine").select("batch", "line_id", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(1, 4, "unknown channel"), (2, 5, "channel is null")]
