Merchandise hierarchy: shuffle the lines once instead of three times

Symptom: build_merchandise_hierarchy wrote 248 MB of shuffle over an input of 82 MB.
Evidence: places, totals and the spellings of each level come from the same counts, but each join drops other null names early, so Spark could not share the work: it read, de-duplicated and shuffled all lines three times (9,906,609 rows read for 3,302,003 lines).
Fix: the lines are counted once per spelled place, and these counts, which grow with the catalogue and not with the lines, are checkpointed before the places and spellings are chosen from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 497 -> 237 s, shuffle 2.48 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2114 -> 794 s, shuffle 14.88 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 1.34 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 560 -> 232 s, shuffle 2.48 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.22 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from omnilens.functions import calendar as cal
 from omnilens.functions.keys import ONLINE_CHANNELS, order_key
 from omnilens.operators import distinct_lines, first_by
-from omnilens.session import run_folder
+from omnilens.session import ensure_checkpoint_dir, run_folder
 from omnilens.sources import tables
 
 LEVELS = ["subcat", "cat", "dept"]
@@ -36,8 +36,13 @@ def merchandise_hierarchy(txn: DataFrame) -> DataFrame:
     subcategory's place is the one most of its lines have, ties going to the
     lowest level number, then to department and category in code-point order;
     each name is shown in the spelling of most lines.
+
+    This is an action: it checkpoints how many lines there are of each spelled place.
     """
+    ensure_checkpoint_dir(txn.sparkSession)
     lines = distinct_lines(txn, [*LEVELS, "mdse_l0"]).groupBy(*LEVELS, "mdse_l0").count()
+    # Places, totals and spellings all come from these few rows; without the checkpoint each would read and shuffle all lines.
+    lines = lines.checkpoint()
     lines = lines.select(*[trimmed(c).alias(c) for c in LEVELS], *[F.lower(trimmed(c)).alias(f"_{c}") for c in LEVELS], "mdse_l0", "count")
     places = lines.groupBy("_subcat", "_cat", "_dept", "mdse_l0").agg(F.sum("count").alias("n"))
     best = first_by(places, ["_subcat"], [-F.col("n"), F.col("mdse_l0"), F.col("_dept"), F.col("_cat")], ["_cat", "_dept", "mdse_l0", "n"])

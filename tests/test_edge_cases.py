@@ -2,7 +2,8 @@
 
 from decimal import Decimal
 
-from omnilens.plans import churn, cohorts, customers, products, revenue, stores
+from omnilens.plans import churn, cohorts, customers, merchandise, products, revenue, stores
+from omnilens.sources import tables
 from omnilens.sources.store_report import parse_store_report
 from tests import rows as R
 
@@ -274,3 +275,30 @@ def test_same_day_orders_follow_each_other_after_zero_days(spark):
     assert collect(out, "txn_number", "orders", "reordered_share", "within_30_share", "within_90_share") == [
         (1, 2, 0.5, 0.5, 0.5), (2, 1, 1.0, 0.0, 1.0), (3, 1, 0.0, 0.0, 0.0)
     ]
+
+
+def test_hierarchy_reads_the_lines_once_and_leaves_out_places_without_a_name(spark):
+    made = [
+        {"line_id": 1, "subcat": "Pans", "cat": "Kitchen"},
+        {"line_id": 1, "subcat": "Pans", "cat": "Kitchen"},  # delivered twice
+        {"line_id": 2, "subcat": " pans", "cat": "KITCHEN"},
+        {"line_id": 3, "subcat": "Pans", "cat": "Kitchen"},
+        {"line_id": 4, "subcat": "Pans", "cat": None},
+        {"line_id": 5, "subcat": "Pots", "cat": None},
+        {"line_id": 6, "subcat": None, "cat": "kitchen"},
+        {"line_id": 7, "subcat": None, "cat": "kitchen"},
+        {"line_id": 8, "subcat": "Lids", "cat": "kitchen", "dept": None},
+        {"line_id": 9, "subcat": "", "cat": "KITCHEN", "dept": " home "},
+    ]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(R.txn(spark, made).rdd.map(seen), tables.TXN_LINES)
+    got = sorted(map(tuple, merchandise.merchandise_hierarchy(lines).collect()))
+    # Lines without a subcategory still count for the spelling of their category.
+    assert got == [("", "kitchen", "HOME", 50000, 1, 0), ("Pans", "kitchen", "HOME", 50000, 4, 1)]
+    assert read.value == len(made)
+    assert merchandise.merchandise_hierarchy(lines.where("false")).count() == 0
