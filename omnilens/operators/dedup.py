@@ -35,7 +35,7 @@ def distinct_scans(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return distinct_by(df, "scan_id", columns)
 
 
-def distinct_lines_within(df: DataFrame, group: list, columns: list[str]) -> DataFrame:
+def distinct_lines_within(df: DataFrame, group: list, columns: list) -> DataFrame:
     """Repeated lines removed, keeping ``group`` keys for a later aggregation by them.
 
     ``group`` are columns (or named expressions) of the unit the caller will

@@ -14,18 +14,18 @@ def build_orders(txn: DataFrame) -> DataFrame:
     """One row per (channel, visit_date, order_key) with customer, store and totals.
 
     ``order_key`` is the order number, or the visit number where it is null;
-    store visits reuse numbers on other days, hence the date in the key.  The
-    key has at most a few dozen lines, so the lines are shuffled once by it,
-    de-duplicated and summed in place; the work stays balanced even for a
-    customer or store with very many orders.
+    store visits reuse numbers on other days, hence the date in the key.  Lines
+    are shuffled by the whole row to remove copies and summed before the shuffle
+    by order, so the work stays balanced even if very many lines share an order
+    number.
     """
     lines = distinct_lines_within(
         txn,
         ["channel", "visit_date", order_key().alias("order_key")],
-        ["ugc_id", "individual_id", "store_nbr", "qty", "total_auth_amount"],
+        [cust_id().alias("cust_id"), "store_nbr", "qty", "total_auth_amount"],
     )
     return lines.groupBy("channel", "visit_date", "order_key").agg(
-        F.max(cust_id()).alias("cust_id"),
+        F.max("cust_id").alias("cust_id"),
         F.max("store_nbr").alias("store_nbr"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty").cast("bigint").alias("units"),

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from omnilens.plans import churn, cohorts, customers, merchandise, products, revenue, stores
+from omnilens.plans import churn, cohorts, customers, merchandise, orders, products, revenue, stores
 from omnilens.sources import tables
 from omnilens.sources.store_report import parse_store_report
 from tests import rows as R
@@ -302,3 +302,21 @@ def test_hierarchy_reads_the_lines_once_and_leaves_out_places_without_a_name(spa
     assert got == [("", "kitchen", "HOME", 50000, 1, 0), ("Pans", "kitchen", "HOME", 50000, 4, 1)]
     assert read.value == len(made)
     assert merchandise.merchandise_hierarchy(lines.where("false")).count() == 0
+
+
+def test_orders_shuffle_one_customer_id_and_count_copies_once(spark):
+    t = R.txn(spark, [
+        {"line_id": 1, "ugc_id": 7, "individual_id": 3, "group_order_nbr": 1, "qty": 2},
+        {"line_id": 1, "ugc_id": 7, "individual_id": 3, "group_order_nbr": 1, "qty": 2},  # delivered twice
+        {"line_id": 2, "ugc_id": None, "individual_id": 9, "group_order_nbr": 1, "qty": -1},
+        {"line_id": 3, "ugc_id": None, "group_order_nbr": None, "visit_nbr": 1, "visit_date": "2018-03-02"},
+        {"line_id": 4, "channel": "STORE", "individual_id": 4, "visit_nbr": 1, "store_nbr": 5, "qty": 0},
+    ])
+    out = orders.build_orders(t)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 2 and not any("individual_id" in line for line in shuffled)
+    assert collect(out, "channel", "lines", "units", "order_key", "cust_id", "store_nbr") == [
+        ("DOTCOM", 1, 1, 1, None, None), ("DOTCOM", 2, 1, 1, 9, None), ("STORE", 1, 0, 1, 4, 5)
+    ]
+    assert orders.build_orders(t.where("false")).count() == 0
